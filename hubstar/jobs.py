@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hubstar.plans import warehouse
+from hubstar.plans import activity, current, estimates, history, links, quality, triage, warehouse
 from hubstar.sources.exports import (
     read_export_manifests, read_issues, read_pull_requests, read_raw_exports, table_path,
 )
@@ -98,3 +98,169 @@ def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dimension_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dimension ids whose embedded copies disagree."""
     return warehouse.dimension_key_conflicts(pull_requests(spark, tables_dir))
+
+
+# Current state and analytics.
+
+# A fixed past instant for the point-in-time snapshot job.
+DEFAULT_SNAPSHOT_AS_OF = "2025-01-01T00:00:00Z"
+
+
+def latest_pull_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current state of every PR."""
+    return current.latest_pull_requests(pull_requests(spark, tables_dir))
+
+
+def latest_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current state of every issue."""
+    return current.latest_issues(issues(spark, tables_dir))
+
+
+def snapshot_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every PR as known at a fixed past instant."""
+    return current.snapshot_as_of(pull_requests(spark, tables_dir), DEFAULT_SNAPSHOT_AS_OF)
+
+
+def unlabelled_pull_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PRs whose current copy has no label."""
+    return current.unlabelled_pull_requests(pull_requests(spark, tables_dir))
+
+
+def prs_per_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.prs_per_label(pull_requests(spark, tables_dir))
+
+
+def label_merge_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.label_merge_stats(pull_requests(spark, tables_dir))
+
+
+def milestone_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.milestone_progress(pull_requests(spark, tables_dir))
+
+
+def milestone_pr_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.milestone_pr_summary(pull_requests(spark, tables_dir))
+
+
+def time_to_merge_by_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.time_to_merge_by_repo(pull_requests(spark, tables_dir))
+
+
+def pr_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.pr_size_distribution(pull_requests(spark, tables_dir))
+
+
+def stale_open_pull_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.stale_open_pull_requests(pull_requests(spark, tables_dir))
+
+
+def review_requests_per_reviewer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.review_requests_per_reviewer(pull_requests(spark, tables_dir))
+
+
+def team_review_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.team_review_load(pull_requests(spark, tables_dir))
+
+
+def author_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.author_monthly_activity(pull_requests(spark, tables_dir))
+
+
+def weekly_merge_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.weekly_merge_throughput(pull_requests(spark, tables_dir))
+
+
+def label_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.label_cooccurrence(pull_requests(spark, tables_dir))
+
+
+def top_labels_per_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.top_labels_per_repo(pull_requests(spark, tables_dir))
+
+
+def bot_share_by_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.bot_share_by_repo(pull_requests(spark, tables_dir))
+
+
+def new_contributors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.new_contributors(pull_requests(spark, tables_dir))
+
+
+def reviewer_author_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.reviewer_author_pairs(pull_requests(spark, tables_dir))
+
+
+def open_backlog_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.open_backlog_daily(pull_requests(spark, tables_dir))
+
+
+def issue_reactions_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.issue_reactions_summary(issues(spark, tables_dir))
+
+
+def issue_closure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.issue_closure_reasons(issues(spark, tables_dir))
+
+
+def unmatched_issue_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return links.unmatched_issue_links(issues(spark, tables_dir), pull_requests(spark, tables_dir))
+
+
+def pr_issue_link_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return links.pr_issue_link_coverage(pull_requests(spark, tables_dir), issues(spark, tables_dir))
+
+
+def body_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return links.body_references(pull_requests(spark, tables_dir), issues(spark, tables_dir))
+
+
+def closing_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return links.closing_lead_time(pull_requests(spark, tables_dir), issues(spark, tables_dir))
+
+
+def linked_work_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return links.linked_work_components(pull_requests(spark, tables_dir), issues(spark, tables_dir))
+
+
+def issue_reference_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return links.issue_reference_rank(pull_requests(spark, tables_dir), issues(spark, tables_dir))
+
+
+def label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.label_history(pull_requests(spark, tables_dir))
+
+
+def milestone_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.milestone_history(pull_requests(spark, tables_dir))
+
+
+def pr_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.pr_version_changes(pull_requests(spark, tables_dir))
+
+
+def draft_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.draft_conversions(pull_requests(spark, tables_dir))
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quality_report(pull_requests(spark, tables_dir), issues(spark, tables_dir))
+
+
+def approx_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_authors(pull_requests(spark, tables_dir), issues(spark, tables_dir))
+
+
+def approx_time_to_merge_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_time_to_merge_quantiles(pull_requests(spark, tables_dir))
+
+
+def approx_label_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_label_heavy_hitters(pull_requests(spark, tables_dir))
+
+
+def near_duplicate_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return triage.near_duplicate_issues(issues(spark, tables_dir))
+
+
+def sample_pull_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return triage.sample_pull_requests(pull_requests(spark, tables_dir))
