@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hubstar.plans import activity, current, estimates, history, links, quality, triage, warehouse
+from hubstar.plans import (
+    activity, current, estimates, history, landing, links, quality, triage, warehouse,
+)
+from hubstar.session import work_dir
 from hubstar.sources.exports import (
     read_export_manifests, read_issues, read_pull_requests, read_raw_exports, table_path,
 )
@@ -264,3 +267,68 @@ def near_duplicate_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_pull_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return triage.sample_pull_requests(pull_requests(spark, tables_dir))
+
+
+# Landing raw deliveries.
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Publish ``df`` as Parquet at ``path`` and continue from the written table."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def land_raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land raw lines as typed Parquet per entity plus a quarantine table; counts per outcome."""
+    return landing.land_raw_exports(raw_exports(spark, tables_dir), work_dir(spark, "landed"))
+
+
+def parse_pull_request_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed PR records landed from raw lines, written with all 48 fields."""
+    landed = landing.landed_records(landing.classify(raw_exports(spark, tables_dir)), "pull_request")
+    return landing.parsed_pull_requests(_write_and_read(landed, work_dir(spark, "landed-pull-requests")))
+
+
+def parse_issue_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed issue records landed from raw lines, written with all 31 fields."""
+    landed = landing.landed_records(landing.classify(raw_exports(spark, tables_dir)), "issue")
+    return landing.parsed_issues(_write_and_read(landed, work_dir(spark, "landed-issues")))
+
+
+def quarantine_bad_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines that cannot be landed, with reasons, written to their own table."""
+    bad = landing.quarantined_lines(landing.classify(raw_exports(spark, tables_dir)))
+    return _write_and_read(bad, work_dir(spark, "quarantine"))
+
+
+def infer_export_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed versus declared JSON types per entity and field path."""
+    return landing.infer_export_schema(raw_exports(spark, tables_dir))
+
+
+def export_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifests against received lines per delivered file."""
+    return landing.export_file_reconciliation(raw_exports(spark, tables_dir),
+                                              export_manifests(spark, tables_dir))
+
+
+def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late records per entity and receipt day."""
+    return landing.late_arrivals_report(raw_exports(spark, tables_dir))
+
+
+def _upsert(spark: SparkSession, tables_dir: str, entity: str, exported: DataFrame) -> DataFrame:
+    landed = landing.landed_records(landing.classify(raw_exports(spark, tables_dir)), entity)
+    current_rows = landing.current_rows(landing.upsert_candidates(exported, landed, entity), entity)
+    return _write_and_read(current_rows, work_dir(spark, f"current-{entity}s"))
+
+
+def upsert_current_pull_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current PR table merged from the nested export and raw deliveries."""
+    table = _upsert(spark, tables_dir, "pull_request", pull_requests(spark, tables_dir))
+    return landing.current_pull_request_view(table)
+
+
+def upsert_current_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current issue table merged from the nested export and raw deliveries."""
+    table = _upsert(spark, tables_dir, "issue", issues(spark, tables_dir))
+    return landing.current_issue_view(table)
