@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hubstar.plans import (
-    activity, current, estimates, history, landing, links, quality, triage, warehouse,
+    activity, current, estimates, history, landing, links, publish, quality, triage, warehouse,
 )
 from hubstar.session import work_dir
+from hubstar.streaming import raw_stream
 from hubstar.sources.exports import (
     read_export_manifests, read_issues, read_pull_requests, read_raw_exports, table_path,
 )
@@ -332,3 +333,83 @@ def upsert_current_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current issue table merged from the nested export and raw deliveries."""
     table = _upsert(spark, tables_dir, "issue", issues(spark, tables_dir))
     return landing.current_issue_view(table)
+
+
+# Publishing.
+
+# Run date of the published snapshots written by these jobs.
+RUN_DATE = "2026-10-01"
+
+
+def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the fact and dimensions as a dated Parquet snapshot in a fresh root."""
+    return publish.build_warehouse(pull_requests(spark, tables_dir), issues(spark, tables_dir),
+                                   work_dir(spark, "warehouse"), RUN_DATE)
+
+
+def republish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish a dated snapshot twice in overwrite mode; one copy per table, marked complete."""
+    prs, iss = pull_requests(spark, tables_dir), issues(spark, tables_dir)
+    root = work_dir(spark, "warehouse")
+    publish.republish_snapshot(prs, iss, root, RUN_DATE)
+    return publish.republish_snapshot(prs, iss, root, RUN_DATE)
+
+
+def register_catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the tables to a fresh catalog database placed in the shared folder."""
+    location = work_dir(spark, "catalog")
+    database = "hubstar_" + location.rsplit("-", 1)[-1]
+    return publish.register_catalog_tables(pull_requests(spark, tables_dir), issues(spark, tables_dir),
+                                           database, location)
+
+
+def snapshot_sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish a snapshot, register it as SQL views and answer the label question by SQL."""
+    root = work_dir(spark, "warehouse")
+    publish.build_warehouse(pull_requests(spark, tables_dir), issues(spark, tables_dir), root, RUN_DATE)
+    return publish.snapshot_label_question(spark, root, RUN_DATE)
+
+
+# Streaming over raw deliveries.
+
+RAW_FILE = "raw_exports.parquet"
+
+
+def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw_stream.raw_stream(spark, tables_dir, RAW_FILE)
+
+
+def stream_land_raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land raw lines as a checkpointed stream; counts per entity and outcome."""
+    out = work_dir(spark, "stream-landed")
+    raw_stream.stream_land_raw_exports(_stream(spark, tables_dir), out, f"{out}/_checkpoint")
+    return raw_stream.landed_counts(spark, out)
+
+
+def stream_dedup_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct raw lines from the stream with first receipt time and copy counts."""
+    out = work_dir(spark, "stream-dedup")
+    raw_stream.stream_dedup_exports(_stream(spark, tables_dir), out, f"{out}/_checkpoint")
+    return raw_stream.deduplicated_lines(spark, out)
+
+
+def stream_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct PRs per label id over the raw stream."""
+    out = work_dir(spark, "stream-label-counts")
+    raw_stream.stream_label_counts(_stream(spark, tables_dir), out, f"{out}/_checkpoint")
+    return raw_stream.current_label_counts(spark, out)
+
+
+def stream_upsert_current_pull_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current PR table kept up to date from the raw stream."""
+    out = work_dir(spark, "stream-current-prs")
+    raw_stream.stream_upsert_current_pull_requests(
+        _stream(spark, tables_dir), pull_requests(spark, tables_dir), out, f"{out}/_checkpoint")
+    return landing.current_pull_request_view(raw_stream.current_pull_requests(spark, out))
+
+
+def stream_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly PR update counts from the raw stream with a one-day lateness limit."""
+    out = work_dir(spark, "stream-hourly")
+    raw_stream.stream_hourly_activity(_stream(spark, tables_dir), out, f"{out}/_checkpoint")
+    return raw_stream.hourly_activity(spark, out)

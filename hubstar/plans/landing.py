@@ -253,15 +253,24 @@ def late_arrivals_report(raw: DataFrame) -> DataFrame:
 
 # Upserts.
 
+def export_candidates(exported: DataFrame, entity: str) -> DataFrame:
+    """Nested export rows as upsert candidates (no receipt provenance)."""
+    names = [f.name for f in schemas.entity_schema(entity).fields]
+    return exported.select(F.lit("export").alias("source"), F.lit(None).cast("timestamp").alias("received_at"),
+                           F.lit(None).cast("bigint").alias("line_no"), F.lit(None).cast("int").alias("element"),
+                           *[F.col(f"`{n}`") for n in names])
+
+
+def raw_candidates(landed: DataFrame, entity: str) -> DataFrame:
+    """Landed raw records as upsert candidates."""
+    names = [f.name for f in schemas.entity_schema(entity).fields]
+    return landed.select(F.lit("raw").alias("source"), "received_at", "line_no", "element",
+                         *[F.col(f"`{n}`") for n in names])
+
+
 def upsert_candidates(exported: DataFrame, landed: DataFrame, entity: str) -> DataFrame:
     """Nested export rows and landed raw records in one frame with the upsert ordering columns."""
-    names = [f.name for f in schemas.entity_schema(entity).fields]
-    nested = exported.select(F.lit("export").alias("source"), F.lit(None).cast("timestamp").alias("received_at"),
-                             F.lit(None).cast("bigint").alias("line_no"), F.lit(None).cast("int").alias("element"),
-                             *[F.col(f"`{n}`") for n in names])
-    raw = landed.select(F.lit("raw").alias("source"), "received_at", "line_no", "element",
-                        *[F.col(f"`{n}`") for n in names])
-    return nested.unionByName(raw)
+    return export_candidates(exported, entity).unionByName(raw_candidates(landed, entity))
 
 
 def current_rows(candidates: DataFrame, entity: str) -> DataFrame:
