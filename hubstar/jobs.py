@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hubstar.plans import (
-    activity, current, estimates, history, landing, links, publish, quality, triage, warehouse,
+    activity, current, estimates, history, landing, links, models, publish, quality, triage,
+    warehouse,
 )
 from hubstar.session import work_dir
 from hubstar.streaming import raw_stream
@@ -413,3 +414,15 @@ def stream_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "stream-hourly")
     raw_stream.stream_hourly_activity(_stream(spark, tables_dir), out, f"{out}/_checkpoint")
     return raw_stream.hourly_activity(spark, out)
+
+
+# Models.
+
+def merge_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge probability of held-out closed PRs."""
+    return models.merge_outcome_model(pull_requests(spark, tables_dir))
+
+
+def label_suggestion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top three label suggestions for held-out labelled PRs."""
+    return models.label_suggestion_model(pull_requests(spark, tables_dir))
