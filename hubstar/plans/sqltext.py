@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hubstar import schemas
+
 
 def ts(col: str) -> str:
     """DuckDB: parse an export timestamp to a UTC instant, null when invalid."""
@@ -28,16 +30,13 @@ def latest(table: str, extra_order: str = "") -> str:
             f"QUALIFY row_number() OVER (PARTITION BY id ORDER BY {order}) = 1)")
 
 
-PR_TIE_ORDER = ("url DESC NULLS LAST, node_id DESC NULLS LAST, state DESC NULLS LAST, "
-                "title DESC NULLS LAST, body DESC NULLS LAST, closed_at DESC NULLS LAST, "
-                "merged_at DESC NULLS LAST")
-ISSUE_TIE_ORDER = ("node_id DESC NULLS LAST, url DESC NULLS LAST, title DESC NULLS LAST, "
-                   "state DESC NULLS LAST, comments DESC NULLS LAST, closed_at DESC NULLS LAST")
+def _tie_order(columns: list[str]) -> str:
+    return ", ".join(f'"{c}" DESC NULLS LAST' for c in columns)
 
 
 def latest_prs() -> str:
-    return latest("pull_requests", PR_TIE_ORDER)
+    return latest("pull_requests", _tie_order(schemas.PULL_REQUEST_COLUMNS))
 
 
 def latest_issues() -> str:
-    return latest("issues", ISSUE_TIE_ORDER)
+    return latest("issues", _tie_order(schemas.ISSUE_COLUMNS))
