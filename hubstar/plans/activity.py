@@ -296,8 +296,9 @@ def reviewer_author_pairs(prs: DataFrame) -> DataFrame:
 def open_backlog_daily(prs: DataFrame) -> DataFrame:
     """Open PRs per repository and day, from the repo's first PR date to the last update date.
 
-    A PR is open from its creation date up to the day before its closing date.
-    Each PR contributes +1 on its creation day and -1 on its closing day;
+    A PR is open from its creation date up to the day before its closing date
+    (unparseable closing dates count as still open). Each PR contributes +1 on
+    its creation day and -1 on its closing day;
     a running sum over a per-repo calendar of days gives the backlog, so the
     work is one aggregate of deltas plus a window over days, never a join of
     every PR against every day.
@@ -306,8 +307,10 @@ def open_backlog_daily(prs: DataFrame) -> DataFrame:
     latest = _latest_pr_facts(prs).where(F.col("created_ts").isNotNull())
     latest = latest.select("repo", utc_date_of_text("created_text").alias("opened"),
                            utc_date_of_text("closed_text").alias("closed"))
-    opens = latest.select("repo", F.col("opened").alias("day"), F.lit(1).alias("delta"))
-    closes = latest.where(F.col("closed").isNotNull() & (F.col("closed") > F.col("opened"))).select(
+    # A PR closed on or before its creation day is never open and contributes nothing.
+    ever_open = latest.where(F.col("closed").isNull() | (F.col("closed") > F.col("opened")))
+    opens = ever_open.select("repo", F.col("opened").alias("day"), F.lit(1).alias("delta"))
+    closes = ever_open.where(F.col("closed").isNotNull()).select(
         "repo", F.col("closed").alias("day"), F.lit(-1).alias("delta"))
     deltas = opens.unionByName(closes).groupBy("repo", "day").agg(F.sum("delta").alias("delta"))
     end = end_date.first()["end_date"]
