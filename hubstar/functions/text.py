@@ -29,15 +29,17 @@ def issue_references(body: str | Column) -> Column:
     """Array of structs (keyword, repo, number) for each reference in a body, in order.
 
     ``keyword`` is '' when the reference is not closing and ``repo`` is ''
-    when no owner/name was given. Runs as three JVM regex scans over the whole
-    text; the arrays line up because the pattern is the same.
+    when no owner/name was given. The whole text is scanned once by the JVM
+    regex engine; each (short) match is then split into its groups.
     """
     body = F.col(body) if isinstance(body, str) else body
-    text = F.coalesce(body, F.lit(""))
-    kw = F.regexp_extract_all(text, F.lit(REFERENCE_PATTERN), 1)
-    repo = F.regexp_extract_all(text, F.lit(REFERENCE_PATTERN), 2)
-    num = F.regexp_extract_all(text, F.lit(REFERENCE_PATTERN), 3)
-    return F.arrays_zip(kw.alias("keyword"), repo.alias("repo"), num.alias("number"))
+    matches = F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(REFERENCE_PATTERN), 0)
+    anchored = "^" + REFERENCE_PATTERN
+    return F.transform(matches, lambda m: F.struct(
+        F.regexp_extract(m, anchored, 1).alias("keyword"),
+        F.regexp_extract(m, anchored, 2).alias("repo"),
+        F.regexp_extract(m, anchored, 3).alias("number"),
+    ))
 
 
 WORD_PATTERN = r"[^\W_]+"

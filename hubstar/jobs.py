@@ -14,6 +14,7 @@ from hubstar.plans import (
     activity, current, estimates, history, landing, links, models, publish, quality, triage,
     warehouse,
 )
+from hubstar.operators.partitioning import spread
 from hubstar.session import work_dir
 from hubstar.streaming import raw_stream
 from hubstar.sources.exports import (
@@ -279,6 +280,11 @@ def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _classified_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines classified and typed, spread over the cores first when the log has few splits."""
+    return landing.classify(spread(raw_exports(spark, tables_dir)))
+
+
 def land_raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land raw lines as typed Parquet per entity plus a quarantine table; counts per outcome."""
     return landing.land_raw_exports(raw_exports(spark, tables_dir), work_dir(spark, "landed"))
@@ -286,19 +292,19 @@ def land_raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_pull_request_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed PR records landed from raw lines, written with all 48 fields."""
-    landed = landing.landed_records(landing.classify(raw_exports(spark, tables_dir)), "pull_request")
+    landed = landing.landed_records(_classified_raw(spark, tables_dir), "pull_request")
     return landing.parsed_pull_requests(_write_and_read(landed, work_dir(spark, "landed-pull-requests")))
 
 
 def parse_issue_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed issue records landed from raw lines, written with all 31 fields."""
-    landed = landing.landed_records(landing.classify(raw_exports(spark, tables_dir)), "issue")
+    landed = landing.landed_records(_classified_raw(spark, tables_dir), "issue")
     return landing.parsed_issues(_write_and_read(landed, work_dir(spark, "landed-issues")))
 
 
 def quarantine_bad_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines that cannot be landed, with reasons, written to their own table."""
-    bad = landing.quarantined_lines(landing.classify(raw_exports(spark, tables_dir)))
+    bad = landing.quarantined_lines(_classified_raw(spark, tables_dir))
     return _write_and_read(bad, work_dir(spark, "quarantine"))
 
 
@@ -319,7 +325,7 @@ def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _upsert(spark: SparkSession, tables_dir: str, entity: str, exported: DataFrame) -> DataFrame:
-    landed = landing.landed_records(landing.classify(raw_exports(spark, tables_dir)), entity)
+    landed = landing.landed_records(_classified_raw(spark, tables_dir), entity)
     current_rows = landing.current_rows(landing.upsert_candidates(exported, landed, entity), entity)
     return _write_and_read(current_rows, work_dir(spark, f"current-{entity}s"))
 

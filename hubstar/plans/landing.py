@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from hubstar import schemas
 from hubstar.functions.timestamps import hours_between, parse_utc, utc_date_of_timestamp
 from hubstar.operators.latest import latest_per_key
+from hubstar.operators.partitioning import spread
 
 ENTITIES = ("pull_request", "issue")
 CORRUPT = "_corrupt_record"
@@ -47,38 +48,62 @@ def _typed(elements: Column, entity: str) -> Column:
 
 
 def classify(raw: DataFrame) -> DataFrame:
-    """Raw lines with ``reason`` (null when landable) and typed ``pr_records`` / ``issue_records``."""
+    """Raw lines with ``reason`` (null when landable) and typed ``pr_records`` / ``issue_records``.
+
+    Validity is one Jackson pass over ``[payload]`` (a single JSON value
+    parses to exactly one element; trailing text after it does not), the
+    shape comes from the first non-blank character, and the typed parse runs
+    per record with a corrupt-record column. Arrays, the rare case, are
+    checked element by element through the VARIANT type.
+    """
     p = F.col("payload")
-    parsed = F.try_parse_json(p)
-    kind = F.schema_of_variant(parsed)
-    is_object = kind.startswith("OBJECT")
-    is_array = kind.startswith("ARRAY")
-    elements = F.when(is_object, F.array(p)).when(is_array, F.from_json(p, "array<string>"))
-    c = raw.select(*raw.columns, parsed.isNull().alias("_invalid"), is_object.alias("_obj"),
-                   is_array.alias("_arr"), elements.alias("_elements"))
-    all_objects = F.forall("_elements", lambda x: x.isNotNull() & F.ltrim(x).startswith("{"))
-    record_shape = F.col("_obj") | (F.col("_arr") & (F.size("_elements") > 0) & all_objects)
+    strict = {"allowSingleQuotes": "false"}
+    wrapped = F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<string>", strict)
+    first = F.regexp_extract(p, r"^\s*(\S)", 1)
+    c = raw.select(*raw.columns, (wrapped.isNotNull() & (F.size(wrapped) == 1)).alias("_valid"),
+                   first.alias("_first"))
+    is_object = F.col("_valid") & (F.col("_first") == "{")
+    is_array = F.col("_valid") & (F.col("_first") == "[")
+    items = F.try_variant_get(F.try_parse_json(p), "$", "array<variant>")
+    array_of_objects = (F.size(items) > 0) & F.forall(
+        items, lambda x: F.coalesce(F.schema_of_variant(x).startswith("OBJECT"), F.lit(False)))
+    record_shape = is_object | (is_array & F.coalesce(array_of_objects, F.lit(False)))
+    c = c.withColumn("_shape", record_shape)
+    elements = F.when(is_object, F.array(p)).when(is_array, F.from_json(p, "array<string>", strict))
     entity = F.col("entity")
-    c = c.withColumn("pr_records", F.when(record_shape & (entity == "pull_request"),
-                                          _typed(F.col("_elements"), "pull_request")))
-    c = c.withColumn("issue_records", F.when(record_shape & (entity == "issue"),
-                                             _typed(F.col("_elements"), "issue")))
+    c = c.withColumn("_elements", F.when(F.col("_shape"), elements))
+    c = c.withColumn("pr_records", F.when(entity == "pull_request", _typed(F.col("_elements"), "pull_request")))
+    c = c.withColumn("issue_records", F.when(entity == "issue", _typed(F.col("_elements"), "issue")))
     bad = (F.exists("pr_records", lambda r: r[CORRUPT].isNotNull())
            | F.exists("issue_records", lambda r: r[CORRUPT].isNotNull()))
     reason = (F.when(p.isNull(), "null")
               .when(p.rlike(r"^\s*$"), "empty")
-              .when(F.col("_invalid"), "malformed")
-              .when(~record_shape, "not_record")
+              .when(~F.col("_valid"), "malformed")
+              .when(~F.col("_shape"), "not_record")
               .when(~entity.isin(*ENTITIES), "unknown_entity")
               .when(F.coalesce(bad, F.lit(False)), "bad_type"))
-    return c.withColumn("reason", reason).drop("_invalid", "_obj", "_arr", "_elements")
+    return c.withColumn("reason", reason).drop("_valid", "_first", "_shape", "_elements")
+
+
+def _after_parse(df: DataFrame, keep: Column, cols: list) -> DataFrame:
+    """Rows of ``df`` where ``keep`` holds, decided after the parse has run once.
+
+    A plain filter on parse results would be pushed below the projection that
+    parses, repeating every JSON parse inside the filter condition. A
+    condition on a generator's output cannot move below the generator, so
+    each payload is parsed exactly once.
+    """
+    g = df.select(*cols, F.explode_outer(F.when(keep, F.array(F.lit(True)))).alias("_keep"))
+    return g.where(F.col("_keep")).drop("_keep")
 
 
 def landed_records(classified: DataFrame, entity: str) -> DataFrame:
     """One typed row per landed record of ``entity``: provenance columns then all schema fields."""
     col = "pr_records" if entity == "pull_request" else "issue_records"
-    ok = classified.where(F.col("reason").isNull() & (F.col("entity") == entity))
-    rows = ok.select("file_path", "line_no", "received_at", F.posexplode(col).alias("pos", "r"))
+    ok = F.col("reason").isNull() & (F.col("entity") == entity)
+    rows = classified.select("file_path", "line_no", "received_at",
+                             F.posexplode_outer(F.when(ok, F.col(col))).alias("pos", "r"))
+    rows = rows.where(F.col("pos").isNotNull())
     names = [f.name for f in schemas.entity_schema(entity).fields]
     return rows.select("file_path", "line_no", (F.col("pos") + 1).cast("int").alias("element"),
                        "received_at", *[F.col(f"r.`{n}`").alias(n) for n in names])
@@ -86,8 +111,8 @@ def landed_records(classified: DataFrame, entity: str) -> DataFrame:
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:
     """Every raw line that cannot be landed, with its reason; repeats kept."""
-    bad = classified.where(F.col("reason").isNotNull())
-    return bad.select("file_path", "line_no", "entity", "received_at", "reason", "payload")
+    cols = ["file_path", "line_no", "entity", "received_at", "reason", "payload"]
+    return _after_parse(classified, F.col("reason").isNotNull(), cols)
 
 
 def landing_counts(classified: DataFrame) -> DataFrame:
@@ -124,7 +149,7 @@ def land_raw_exports(raw: DataFrame, out_root: str) -> DataFrame:
     plus every schema field) and ``<out_root>/quarantine``. The parsed lines
     are persisted for the three writes so each payload is parsed once.
     """
-    classified = classify(raw).persist()
+    classified = classify(spread(raw)).persist()
     try:
         landed_records(classified, "pull_request").write.mode("overwrite").parquet(f"{out_root}/pull_requests")
         landed_records(classified, "issue").write.mode("overwrite").parquet(f"{out_root}/issues")
@@ -237,11 +262,11 @@ def export_file_reconciliation(raw: DataFrame, manifests: DataFrame) -> DataFram
 
 def late_arrivals_report(raw: DataFrame) -> DataFrame:
     """Per entity and UTC receipt day: records, late ones (> 24 h after updated_at), unparseable."""
-    c = classify(raw)
-    recs = c.where(F.col("reason").isNull()).select(
-        "entity", "received_at",
-        F.explode(F.coalesce(F.col("pr_records.updated_at"), F.col("issue_records.updated_at")))
-        .alias("updated_at"))
+    c = classify(spread(raw))
+    times = F.coalesce(F.col("pr_records.updated_at"), F.col("issue_records.updated_at"))
+    recs = c.select("entity", "received_at", F.posexplode_outer(
+        F.when(F.col("reason").isNull(), times)).alias("pos", "updated_at"))
+    recs = recs.where(F.col("pos").isNotNull())
     ts = parse_utc("updated_at")
     lag = hours_between(ts, F.col("received_at"))
     return recs.groupBy("entity", utc_date_of_timestamp("received_at").alias("received_day")).agg(

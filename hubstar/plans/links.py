@@ -15,6 +15,7 @@ from hubstar.functions.timestamps import hours_between, parse_utc
 from hubstar.functions.urls import repo_of
 from hubstar.operators.graph import connected_components, stationary_rank
 from hubstar.plans import sqltext as sq
+from hubstar.operators.partitioning import spread
 from hubstar.plans.current import latest_copies
 
 PR_KIND = "pull_request"
@@ -57,8 +58,8 @@ def pr_issue_link_coverage(prs: DataFrame, issues: DataFrame) -> DataFrame:
 
 def body_references(prs: DataFrame, issues: DataFrame) -> DataFrame:
     """Issue references in every PR and issue body, resolved to the smallest matching issue id."""
-    sources = prs.select(F.lit(PR_KIND).alias("source_kind"), "id", "url", "body").unionByName(
-        issues.select(F.lit(ISSUE_KIND).alias("source_kind"), "id", "url", "body"))
+    sources = spread(prs.select(F.lit(PR_KIND).alias("source_kind"), "id", "url", "body").unionByName(
+        issues.select(F.lit(ISSUE_KIND).alias("source_kind"), "id", "url", "body")))
     refs = sources.select(
         "source_kind", F.col("id").alias("source_id"), repo_of("url").alias("source_repo"),
         F.explode(issue_references("body")).alias("r"))
