@@ -432,3 +432,8 @@ def merge_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_suggestion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three label suggestions for held-out labelled PRs."""
     return models.label_suggestion_model(pull_requests(spark, tables_dir))
+
+
+def repo_health_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One health row per repository."""
+    return activity.repo_health_scorecard(pull_requests(spark, tables_dir), issues(spark, tables_dir))

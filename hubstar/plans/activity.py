@@ -22,6 +22,7 @@ from hubstar.functions.timestamps import (
 from hubstar.functions.urls import repo_of
 from hubstar.plans import sqltext as sq
 from hubstar.plans.current import as_instant, latest_copies
+from hubstar.plans.links import pr_issue_link_coverage
 from hubstar.plans.warehouse import dim_labels_latest, dim_milestones_latest
 
 
@@ -434,3 +435,30 @@ FROM {sq.latest_issues()}
 WHERE pull_request IS NULL AND state = 'closed' AND {sq.ts('closed_at')} IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def repo_health_scorecard(prs: DataFrame, issues: DataFrame, idle_days: int = 30) -> DataFrame:
+    """One health row per repository: open work, merge speed, issue linking, labelling, staleness.
+
+    Each part is a per-repo aggregate (a few rows per repository); they are
+    combined with joins on the repository name.
+    """
+    latest = _latest_pr_facts(prs)
+    per_pr = latest.groupBy("repo").agg(
+        _count_if(F.col("state") == "open").alias("open_prs"),
+        (_count_if(F.col("labels").isNull() | (F.size("labels") == 0)) / F.count(F.lit(1)))
+        .alias("unlabelled_share"),
+        F.median(F.when(F.col("merged") & F.col("created_ts").isNotNull() & F.col("merged_ts").isNotNull(),
+                        hours_between("created_ts", "merged_ts"))).alias("median_hours_to_merge"),
+    )
+    plain = latest_copies(issues).where(F.col("pull_request").isNull() & (F.col("state") == "open"))
+    open_issues = plain.groupBy(repo_of("url").alias("repo")).agg(F.count(F.lit(1)).alias("open_issues"))
+    stale = stale_open_pull_requests(prs, idle_days=idle_days).groupBy("repo").agg(
+        F.count(F.lit(1)).alias("stale_open"))
+    coverage = pr_issue_link_coverage(prs, issues).select("repo", F.col("share").alias("link_share"))
+    out = coverage.join(per_pr, "repo", "left").join(open_issues, "repo", "left").join(stale, "repo", "left")
+    return out.select(
+        "repo", F.coalesce("open_prs", F.lit(0)).cast("bigint").alias("open_prs"),
+        F.coalesce("open_issues", F.lit(0)).cast("bigint").alias("open_issues"),
+        "median_hours_to_merge", "link_share", "unlabelled_share",
+        F.coalesce("stale_open", F.lit(0)).cast("bigint").alias("stale_open"))

@@ -351,3 +351,39 @@ def test_near_duplicates_against_all_pairs(spark, small):
     got = {(r["issue_a"], r["issue_b"]): r["jaccard"] for r in jobs.near_duplicate_issues(spark, small).collect()}
     assert set(got) <= set(want) and len(got) >= 0.9 * len(want)
     assert all(math.isclose(got[k], want[k]) for k in got)
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_repo_health_scorecard(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    prs, latest = brute.all_prs(folder), brute.latest_prs(folder)
+    as_of = max(t for t in (ts(p["updated_at"]) for p in prs) if t)
+    issue_urls = {(i["pull_request"] or {}).get("url") for i in brute.all_issues(folder)}
+    ids, linked = collections.defaultdict(set), collections.defaultdict(set)
+    for p in prs:
+        ids[repo(p["url"])].add(p["id"])
+        if p["url"] in issue_urls:
+            linked[repo(p["url"])].add(p["id"])
+    want = {r: [0, 0, [], len(linked[r]) / len(ids[r]), 0, 0, 0] for r in ids}
+    for p in latest:
+        w = want[repo(p["url"])]
+        w[0] += p["state"] == "open"
+        c, m = ts(p["created_at"]), ts(p["merged_at"])
+        if p["merged"] and c and m:
+            w[2].append(hours(c, m))
+        w[5] += not p["labels"]
+        w[6] += 1
+        u = ts(p["updated_at"])
+        w[4] += bool(p["state"] == "open" and u and (as_of - u) > dt.timedelta(days=30))
+    for i in brute.latest_issues(folder):
+        if i["pull_request"] is None and i["state"] == "open" and repo(i["url"]) in want:
+            want[repo(i["url"])][1] += 1
+    got = {r["repo"]: r for r in jobs.repo_health_scorecard(spark, folder).collect()}
+    assert set(got) == set(want)
+    for r, w in want.items():
+        g = got[r]
+        hs = sorted(w[2])
+        med = None if not hs else (hs[len(hs) // 2] if len(hs) % 2 else (hs[len(hs) // 2 - 1] + hs[len(hs) // 2]) / 2)
+        assert (g["open_prs"], g["open_issues"], g["stale_open"]) == (w[0], w[1], w[4])
+        assert math.isclose(g["link_share"], w[3]) and math.isclose(g["unlabelled_share"], w[5] / w[6])
+        assert (g["median_hours_to_merge"] is None and med is None) or math.isclose(g["median_hours_to_merge"], med)
