@@ -100,3 +100,18 @@ def test_timestamps_parse_strictly(spark):
     got = [r[0] for r in df.select(F.unix_micros(parse_utc("s"))).collect()]
     assert got[0] == 1706691600000000 and got[1] == 1706691600500000
     assert got[2:] == [None] * 6
+
+
+def test_salted_hot_keys_give_the_same_fact(case):
+    prs, issues = case
+    plain = wh.fact_pr_issues(prs, issues, keep_unlabelled=True)
+    salted = wh.fact_pr_issues(prs, issues, keep_unlabelled=True, hot_rows=1)
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_salted_hot_keys_on_tables(spark, small):
+    prs = spark.read.parquet(f"{small}/pull_requests.parquet")
+    issues = spark.read.parquet(f"{small}/issues.parquet")
+    plain = wh.fact_pr_issues(prs, issues)
+    salted = wh.fact_pr_issues(prs, issues, hot_rows=1)
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
