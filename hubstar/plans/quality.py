@@ -25,10 +25,14 @@ def _row(check: str, value: Column) -> list[Column]:
 def _table_checks(df: DataFrame, prefix: str) -> DataFrame:
     """Row count, null ids, duplicate rows and duplicate ids in one aggregate.
 
-    Grouping by the whole row first gives each distinct row with its
-    multiplicity; one aggregate over those groups yields every count.
+    Grouping by a row fingerprint first gives each distinct row with its
+    multiplicity; one aggregate over those groups yields every count. The
+    fingerprint is the SHA-256 of the row's JSON form (field names make null
+    positions explicit), so the shuffle carries 32-byte keys instead of whole
+    records with their bodies.
     """
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])), 256)
+    groups = df.groupBy(fingerprint.alias("__row"), F.col("id")).agg(F.count(F.lit(1)).alias("__n"))
     counts = groups.agg(
         F.sum("__n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
