@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hubstar import schemas
 from hubstar.functions.timestamps import parse_utc
 from hubstar.functions.urls import repo_of
+from hubstar.operators import series
 from hubstar.plans import sqltext as sq
 
 
@@ -30,21 +31,19 @@ def label_history(prs: DataFrame) -> DataFrame:
 
     Observations are sorted by time, then by version; consecutive equal
     versions form one run. Identical observations are collapsed first (a
-    partial aggregate), so a popular label contributes one row per distinct
-    (time, version), not one per PR copy.
+    partial aggregate), and the ordered steps run per label and UTC day
+    (``hubstar.operators.series``), so a label seen on a third of all PR
+    copies is still spread over many tasks.
     """
     version = ["name", "color", "description", "is_default"]
     obs = label_observations(prs).distinct()
-    order = Window.partitionBy("label_id").orderBy("ts", *[F.col(c).asc_nulls_first() for c in version])
-    prev = F.lag(F.struct(*version)).over(order)
-    marked = obs.withColumn("starts_run", prev.isNull() | ~F.struct(*version).eqNullSafe(prev))
-    runs = marked.where("starts_run").drop("starts_run")
-    w = Window.partitionBy("label_id").orderBy("ts", *[F.col(c).asc_nulls_first() for c in version])
-    runs = runs.select(
-        "label_id", F.row_number().over(w).cast("int").alias("version_no"), *version,
-        F.col("ts").alias("valid_from"), F.lead("ts").over(w).alias("valid_to"),
-    )
-    return runs.withColumn("is_current", F.col("valid_to").isNull())
+    v = F.struct(*[F.col(c) for c in version])
+    marked = series.previous_value(obs, "label_id", "ts", version, v, "__prev")
+    runs = marked.where(F.col("__prev").isNull() | ~v.eqNullSafe(F.col("__prev"))).drop("__prev")
+    runs = series.row_number(runs, "label_id", "ts", version, "version_no")
+    runs = series.next_time(runs, "label_id", "ts", version, "valid_to")
+    return runs.select("label_id", "version_no", *version, F.col("ts").alias("valid_from"), "valid_to",
+                       F.col("valid_to").isNull().alias("is_current"))
 
 
 def milestone_history(prs: DataFrame) -> DataFrame:
@@ -61,30 +60,34 @@ def milestone_history(prs: DataFrame) -> DataFrame:
         F.max((F.col("value.state") == "closed").cast("int")).alias("any_closed"),
         F.min("value.state").alias("min_state"),
     )
-    w = Window.partitionBy("milestone_id").orderBy("updated_at")
+    per = series.next_time(per, "milestone_id", "updated_at", [], "valid_to")
     return per.select(
         "milestone_id", "updated_at",
         F.col("copies").cast("bigint").alias("copies"),
         "closed_issues", "open_issues",
         F.when(F.col("any_closed") == 1, F.lit("closed")).otherwise(F.col("min_state")).alias("state"),
-        F.lead("updated_at").over(w).alias("valid_to"),
+        "valid_to",
     )
 
 
 def pr_version_changes(prs: DataFrame) -> DataFrame:
-    """Top-level fields that changed between consecutive distinct export copies of each PR."""
+    """Top-level fields that changed between consecutive distinct export copies of each PR.
+
+    Copies are ordered by parsed updated_at (unparseable first), then by the
+    whole row; the ordering runs per PR and UTC day, so a PR with very many
+    copies is not sorted in one task.
+    """
     cols = schemas.PULL_REQUEST_COLUMNS
     distinct = prs.select(*[F.col(f"`{c}`") for c in cols]).distinct()
-    row = F.struct(parse_utc("updated_at").alias("__ts"), *[F.col(f"`{c}`") for c in cols])
-    keyed = distinct.select("id", row.alias("r"))
-    w = Window.partitionBy("id").orderBy("r")
-    pairs = keyed.select("id", F.lag("r").over(w).alias("a"), F.col("r").alias("b"))
-    pairs = pairs.where(F.col("a").isNotNull())
+    keyed = distinct.withColumn("__ts", parse_utc("updated_at"))
+    row = F.struct(*[F.col(f"`{c}`") for c in cols])
+    paired = series.previous_value(keyed, "id", "__ts", [f"`{c}`" for c in cols], row, "__prev")
+    paired = paired.where(F.col("__prev").isNotNull())
     changed = F.array_compact(F.array(*[
-        F.when(~F.col(f"a.`{c}`").eqNullSafe(F.col(f"b.`{c}`")), F.lit(c)) for c in cols]))
-    return pairs.select("id", F.col("a.updated_at").alias("from_updated_at"),
-                        F.col("b.updated_at").alias("to_updated_at"),
-                        F.array_sort(changed).alias("changed"))
+        F.when(~F.col(f"__prev.`{c}`").eqNullSafe(F.col(f"`{c}`")), F.lit(c)) for c in cols]))
+    return paired.select("id", F.col("__prev.updated_at").alias("from_updated_at"),
+                         F.col("updated_at").alias("to_updated_at"),
+                         F.array_sort(changed).alias("changed"))
 
 
 def draft_conversions(prs: DataFrame) -> DataFrame:

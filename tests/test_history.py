@@ -101,3 +101,25 @@ def test_unmatched_links_and_draft_conversions_shape(spark, request, tables):
     for r in got:
         assert r["slash_only"] == (r["pull_request_url"].endswith("/") and r["pull_request_url"][:-1] in pr_urls)
         assert r["repo"] == repo(r["pull_request_url"]) or r["repo"] is not None
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_pr_version_changes_exact_where_times_differ(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    rows = collections.defaultdict(dict)
+    for p in brute.all_prs(folder):
+        rows[p["id"]][repr(sorted(p.items()))] = p
+    want, clear_ids = [], set()
+    for pid, copies in rows.items():
+        copies = list(copies.values())
+        times = [ts(c["updated_at"]) for c in copies]
+        if len(set(times)) < len(times):
+            continue
+        clear_ids.add(pid)
+        ordered = sorted(copies, key=lambda c: (ts(c["updated_at"]) is not None, ts(c["updated_at"]) or 0))
+        for a, b in zip(ordered, ordered[1:]):
+            changed = sorted(k for k in schemas.PULL_REQUEST_COLUMNS if a[k] != b[k])
+            want.append((pid, a["updated_at"], b["updated_at"], tuple(changed)))
+    got = [(r["id"], r["from_updated_at"], r["to_updated_at"], tuple(r["changed"]))
+           for r in jobs.pr_version_changes(spark, folder).collect() if r["id"] in clear_ids]
+    assert sorted(got) == sorted(want)
