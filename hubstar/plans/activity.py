@@ -5,7 +5,8 @@ then aggregate by label, milestone, repository, author, week or day. Every
 aggregate is a partial (map-side) plus final hash aggregate; windows only run
 over already-aggregated rows (per repo and week, per repo and day), whose size
 is bounded by the calendar, not by the data. Exact medians and nearest-rank
-percentiles use Spark's exact ``percentile``/``percentile_disc`` aggregates.
+percentiles come from ``hubstar.operators.ranks``, which orders only the one
+sketch bucket that holds each requested rank.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from hubstar.functions.timestamps import (
     week_monday,
 )
 from hubstar.functions.urls import repo_of
+from hubstar.operators.ranks import medians, nearest_rank_percentiles
 from hubstar.plans import sqltext as sq
 from hubstar.plans.current import as_instant, latest_copies
 from hubstar.plans.links import pr_issue_link_coverage
@@ -35,11 +37,6 @@ def _sum0(c: str | Column) -> Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast("bigint")
 
 
-def _nearest_rank(col: str, pct: float) -> Column:
-    """Smallest value v with at least pct of the group's values <= v."""
-    return F.expr(f"percentile_disc({pct}) WITHIN GROUP (ORDER BY {col})")
-
-
 def _latest_pr_facts(prs: DataFrame) -> DataFrame:
     """Latest PR copies with the derived columns the analytics share."""
     latest = latest_copies(prs)
@@ -82,12 +79,14 @@ def label_merge_stats(prs: DataFrame) -> DataFrame:
         F.when(F.col("merged") & F.col("created_ts").isNotNull() & F.col("merged_ts").isNotNull(),
                hours_between("created_ts", "merged_ts")).alias("hours"),
     )
-    return per.groupBy("label_id").agg(
+    stats = per.groupBy("label_id").agg(
         F.count(F.lit(1)).alias("closed_prs"),
         _count_if(F.col("merged")).alias("merged_prs"),
         (_count_if(F.col("merged")) / F.count(F.lit(1))).alias("merge_rate"),
-        F.median("hours").alias("median_hours_to_merge"),
     )
+    med = medians(per, "label_id", "hours", "median_hours_to_merge")
+    return stats.join(med, "label_id", "left").select(
+        "label_id", "closed_prs", "merged_prs", "merge_rate", "median_hours_to_merge")
 
 
 def max_updated_at(prs: DataFrame) -> DataFrame:
@@ -145,12 +144,11 @@ def _merged_hours(prs: DataFrame) -> DataFrame:
 
 def time_to_merge_by_repo(prs: DataFrame) -> DataFrame:
     """Exact count, mean and nearest-rank p50/p90 of hours to merge per repository."""
-    return _merged_hours(prs).groupBy("repo").agg(
-        F.count(F.lit(1)).alias("merged_prs"),
-        F.avg("hours").alias("mean_hours"),
-        _nearest_rank("hours", 0.5).alias("p50_hours"),
-        _nearest_rank("hours", 0.9).alias("p90_hours"),
-    )
+    hours = _merged_hours(prs)
+    stats = hours.groupBy("repo").agg(F.count(F.lit(1)).alias("merged_prs"), F.avg("hours").alias("mean_hours"))
+    pct = nearest_rank_percentiles(hours, "repo", "hours", [50, 90]).select(
+        "repo", F.col("p50").alias("p50_hours"), F.col("p90").alias("p90_hours"))
+    return stats.join(pct, "repo").select("repo", "merged_prs", "mean_hours", "p50_hours", "p90_hours")
 
 
 def pr_size_distribution(prs: DataFrame) -> DataFrame:
@@ -448,9 +446,8 @@ def repo_health_scorecard(prs: DataFrame, issues: DataFrame, idle_days: int = 30
         _count_if(F.col("state") == "open").alias("open_prs"),
         (_count_if(F.col("labels").isNull() | (F.size("labels") == 0)) / F.count(F.lit(1)))
         .alias("unlabelled_share"),
-        F.median(F.when(F.col("merged") & F.col("created_ts").isNotNull() & F.col("merged_ts").isNotNull(),
-                        hours_between("created_ts", "merged_ts"))).alias("median_hours_to_merge"),
     )
+    per_pr = per_pr.join(medians(_merged_hours(prs), "repo", "hours", "median_hours_to_merge"), "repo", "left")
     plain = latest_copies(issues).where(F.col("pull_request").isNull() & (F.col("state") == "open"))
     open_issues = plain.groupBy(repo_of("url").alias("repo")).agg(F.count(F.lit(1)).alias("open_issues"))
     stale = stale_open_pull_requests(prs, idle_days=idle_days).groupBy("repo").agg(

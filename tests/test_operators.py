@@ -125,3 +125,28 @@ def test_similar_set_pairs_find_true_pairs(spark):
     for k, j in got.items():
         assert math.isclose(j, want[k])
     assert (5000, 5001) in got
+
+
+def test_exact_ranks_with_hot_group_and_ties(spark):
+    from hubstar.operators.ranks import medians, nearest_rank_percentiles, values_at_ranks
+    rnd = random.Random(9)
+    rows = [("hot", float(rnd.randint(0, 300))) for _ in range(4000)]
+    rows += [("small", float(x)) for x in (5, 1, 3, 3)] + [("one", 7.5), ("one", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    by = {}
+    for g, v in rows:
+        if v is not None:
+            by.setdefault(g, []).append(v)
+    for g in by:
+        by[g].sort()
+    targets = spark.createDataFrame(
+        [(g, f"r{r}", r) for g, xs in by.items() for r in sorted({1, len(xs), (len(xs) + 1) // 2})],
+        "g string, name string, rank long")
+    for buckets in (4, 64):
+        got = {(r["g"], r["name"]): r["v"] for r in values_at_ranks(df, "g", "v", targets, buckets=buckets).collect()}
+        assert got == {(g, f"r{r}"): xs[r - 1] for g, xs in by.items() for r in {1, len(xs), (len(xs) + 1) // 2}}
+    pct = {r["g"]: (r["p50"], r["p90"]) for r in nearest_rank_percentiles(df, "g", "v", [50, 90]).collect()}
+    assert pct == {g: (xs[math.ceil(0.5 * len(xs)) - 1], xs[math.ceil(0.9 * len(xs)) - 1]) for g, xs in by.items()}
+    med = {r["g"]: r["median"] for r in medians(df, "g", "v").collect()}
+    assert med == {g: (xs[len(xs) // 2] if len(xs) % 2 else (xs[len(xs) // 2 - 1] + xs[len(xs) // 2]) / 2)
+                   for g, xs in by.items()}
