@@ -2,8 +2,9 @@
 
 Vertices are long ids; edges are (src, dst) pairs. Each iteration is a few
 joins and partial-aggregating group-bys, and every iteration's result is
-checkpointed to the session's shared checkpoint folder, so lineage stays
-short and a lost executor only costs the current iteration.
+written as a table in the session's shared checkpoint folder and read back,
+so lineage stays short, each round is computed once, and a lost executor
+only costs the current iteration.
 
 * ``connected_components``: the alternating large-star / small-star
   algorithm of Kiveris et al., "Connected Components in MapReduce and
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubstar.session import checkpoint_dir
+from hubstar.session import materialize
 
 
 def _normalised(edges: DataFrame) -> DataFrame:
@@ -52,11 +53,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
     ``vertices`` has a long column ``vertex``; ``edges`` has long ``src`` and ``dst``.
     """
-    checkpoint_dir(vertices.sparkSession)
-    e = _normalised(edges).checkpoint()
+    e = materialize(_normalised(edges), "components-edges")
     count = e.count()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
+        nxt = materialize(_small_star(_large_star(e)), "components-edges")
         n = nxt.count()
         if n == count and nxt.exceptAll(e).isEmpty():
             e = nxt
@@ -77,18 +77,17 @@ def stationary_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85
     vertices with out-edges), then rank = y / sum(y). Iteration stops when the
     largest relative change is below ``tolerance``.
     """
-    checkpoint_dir(vertices.sparkSession)
     e = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     weighted = e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
-    weighted = weighted.checkpoint()
-    y = vertices.select("vertex", F.lit(1.0).alias("y")).checkpoint()
+    weighted = materialize(weighted, "rank-edges")
+    y = materialize(vertices.select("vertex", F.lit(1.0).alias("y")), "rank-values")
     for _ in range(max_rounds):
         flow = weighted.join(y.withColumnRenamed("vertex", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("w") * F.col("y")).alias("inflow"))
         nxt = y.select("vertex").join(flow.withColumnRenamed("dst", "vertex"), "vertex", "left").select(
             "vertex", (F.lit(1.0) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("y"))
-        nxt = nxt.checkpoint()
+        nxt = materialize(nxt, "rank-values")
         change = nxt.join(y.withColumnRenamed("y", "old"), "vertex").agg(
             F.max(F.abs(F.col("y") - F.col("old")) / F.col("y")).alias("c")).first()["c"]
         y = nxt

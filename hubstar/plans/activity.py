@@ -21,10 +21,11 @@ from hubstar.functions.timestamps import (
     week_monday,
 )
 from hubstar.functions.urls import repo_of
-from hubstar.operators.ranks import medians, nearest_rank_percentiles
+from hubstar.operators.ranks import group_values, medians, nearest_rank_percentiles
 from hubstar.plans import sqltext as sq
 from hubstar.plans.current import as_instant, latest_copies
 from hubstar.plans.links import pr_issue_link_coverage
+from hubstar.session import materialize
 from hubstar.plans.warehouse import dim_labels_latest, dim_milestones_latest
 
 
@@ -79,12 +80,14 @@ def label_merge_stats(prs: DataFrame) -> DataFrame:
         F.when(F.col("merged") & F.col("created_ts").isNotNull() & F.col("merged_ts").isNotNull(),
                hours_between("created_ts", "merged_ts")).alias("hours"),
     )
+    per = materialize(per, "label-merge-hours")
     stats = per.groupBy("label_id").agg(
         F.count(F.lit(1)).alias("closed_prs"),
         _count_if(F.col("merged")).alias("merged_prs"),
         (_count_if(F.col("merged")) / F.count(F.lit(1))).alias("merge_rate"),
     )
-    med = medians(per, "label_id", "hours", "median_hours_to_merge")
+    med = medians(per.where(F.col("hours").isNotNull()), "label_id", "hours", "median_hours_to_merge",
+                  materialized=True)
     return stats.join(med, "label_id", "left").select(
         "label_id", "closed_prs", "merged_prs", "merge_rate", "median_hours_to_merge")
 
@@ -144,10 +147,11 @@ def _merged_hours(prs: DataFrame) -> DataFrame:
 
 def time_to_merge_by_repo(prs: DataFrame) -> DataFrame:
     """Exact count, mean and nearest-rank p50/p90 of hours to merge per repository."""
-    hours = _merged_hours(prs)
-    stats = hours.groupBy("repo").agg(F.count(F.lit(1)).alias("merged_prs"), F.avg("hours").alias("mean_hours"))
-    pct = nearest_rank_percentiles(hours, "repo", "hours", [50, 90]).select(
-        "repo", F.col("p50").alias("p50_hours"), F.col("p90").alias("p90_hours"))
+    pairs = group_values(_merged_hours(prs), "repo", "hours")
+    stats = pairs.groupBy(F.col("g").alias("repo")).agg(
+        F.count(F.lit(1)).alias("merged_prs"), F.avg("v").alias("mean_hours"))
+    pct = nearest_rank_percentiles(pairs, "g", "v", [50, 90], materialized=True).select(
+        F.col("g").alias("repo"), F.col("p50").alias("p50_hours"), F.col("p90").alias("p90_hours"))
     return stats.join(pct, "repo").select("repo", "merged_prs", "mean_hours", "p50_hours", "p90_hours")
 
 
@@ -165,14 +169,17 @@ def stale_open_pull_requests(prs: DataFrame, as_of: str | dt.datetime | None = N
                              idle_days: int = 30) -> DataFrame:
     """Open PRs idle for more than ``idle_days`` days before ``as_of``, oldest first."""
     now = _instant_or_latest(prs, as_of)
-    latest = _latest_pr_facts(prs)
+    return _stale(_latest_pr_facts(prs), now, idle_days).orderBy(F.desc("days_idle"), "id")
+
+
+def _stale(latest: DataFrame, now: Column, idle_days: int) -> DataFrame:
     idle_us = F.unix_micros(now) - F.unix_micros("updated_ts")
     stale = latest.where((F.col("state") == "open") & F.col("updated_ts").isNotNull()
                          & (idle_us > F.lit(idle_days * MICROS_PER_DAY)))
     return stale.select(
         "id", "repo", "number", "author_login", "draft",
         F.floor(idle_us / F.lit(MICROS_PER_DAY)).cast("bigint").alias("days_idle"),
-    ).orderBy(F.desc("days_idle"), "id")
+    )
 
 
 def review_requests_per_reviewer(prs: DataFrame) -> DataFrame:
@@ -438,20 +445,23 @@ GROUP BY 1, 2
 def repo_health_scorecard(prs: DataFrame, issues: DataFrame, idle_days: int = 30) -> DataFrame:
     """One health row per repository: open work, merge speed, issue linking, labelling, staleness.
 
-    Each part is a per-repo aggregate (a few rows per repository); they are
-    combined with joins on the repository name.
+    The latest PR copies are computed once and written; each part is
+    then a per-repo aggregate (a few rows per repository), combined with
+    joins on the repository name.
     """
-    latest = _latest_pr_facts(prs)
+    now = _instant_or_latest(prs, None)
+    latest = materialize(_latest_pr_facts(prs), "latest-pr-facts")
     per_pr = latest.groupBy("repo").agg(
         _count_if(F.col("state") == "open").alias("open_prs"),
         (_count_if(F.col("labels").isNull() | (F.size("labels") == 0)) / F.count(F.lit(1)))
         .alias("unlabelled_share"),
     )
-    per_pr = per_pr.join(medians(_merged_hours(prs), "repo", "hours", "median_hours_to_merge"), "repo", "left")
+    merged = latest.where(F.col("merged") & F.col("created_ts").isNotNull() & F.col("merged_ts").isNotNull())
+    hours = merged.select("repo", hours_between("created_ts", "merged_ts").alias("hours"))
+    per_pr = per_pr.join(medians(hours, "repo", "hours", "median_hours_to_merge"), "repo", "left")
     plain = latest_copies(issues).where(F.col("pull_request").isNull() & (F.col("state") == "open"))
     open_issues = plain.groupBy(repo_of("url").alias("repo")).agg(F.count(F.lit(1)).alias("open_issues"))
-    stale = stale_open_pull_requests(prs, idle_days=idle_days).groupBy("repo").agg(
-        F.count(F.lit(1)).alias("stale_open"))
+    stale = _stale(latest, now, idle_days).groupBy("repo").agg(F.count(F.lit(1)).alias("stale_open"))
     coverage = pr_issue_link_coverage(prs, issues).select("repo", F.col("share").alias("link_share"))
     out = coverage.join(per_pr, "repo", "left").join(open_issues, "repo", "left").join(stale, "repo", "left")
     return out.select(

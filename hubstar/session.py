@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every hubstar session wants: adaptive execution re-plans joins and
 # shuffle sizes from runtime statistics, and UTC keeps date arithmetic on
@@ -59,3 +59,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     there; nothing in it is ever reused by a later run.
     """
     return f"{checkpoint_dir(spark)}/hubstar/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder of the shared checkpoint folder and read it back.
+
+    This cuts lineage like a checkpoint but computes ``df`` only once (a
+    reliable RDD checkpoint recomputes its input to write it), and the result
+    survives lost executors because it lives on shared storage.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -142,11 +142,14 @@ def test_exact_ranks_with_hot_group_and_ties(spark):
     targets = spark.createDataFrame(
         [(g, f"r{r}", r) for g, xs in by.items() for r in sorted({1, len(xs), (len(xs) + 1) // 2})],
         "g string, name string, rank long")
-    for buckets in (4, 64):
-        got = {(r["g"], r["name"]): r["v"] for r in values_at_ranks(df, "g", "v", targets, buckets=buckets).collect()}
+    for buckets, limit in ((4, 0), (64, 0), (64, 100)):
+        got = {(r["g"], r["name"]): r["v"]
+               for r in values_at_ranks(df, "g", "v", targets, buckets=buckets, direct_limit=limit).collect()}
         assert got == {(g, f"r{r}"): xs[r - 1] for g, xs in by.items() for r in {1, len(xs), (len(xs) + 1) // 2}}
-    pct = {r["g"]: (r["p50"], r["p90"]) for r in nearest_rank_percentiles(df, "g", "v", [50, 90]).collect()}
-    assert pct == {g: (xs[math.ceil(0.5 * len(xs)) - 1], xs[math.ceil(0.9 * len(xs)) - 1]) for g, xs in by.items()}
-    med = {r["g"]: r["median"] for r in medians(df, "g", "v").collect()}
-    assert med == {g: (xs[len(xs) // 2] if len(xs) % 2 else (xs[len(xs) // 2 - 1] + xs[len(xs) // 2]) / 2)
-                   for g, xs in by.items()}
+    for limit in (1_000_000, 10, 0):
+        pct = {r["g"]: (r["p50"], r["p90"])
+               for r in nearest_rank_percentiles(df, "g", "v", [50, 90], direct_limit=limit).collect()}
+        assert pct == {g: (xs[math.ceil(0.5 * len(xs)) - 1], xs[math.ceil(0.9 * len(xs)) - 1]) for g, xs in by.items()}
+        med = {r["g"]: r["median"] for r in medians(df, "g", "v", direct_limit=limit).collect()}
+        assert med == {g: (xs[len(xs) // 2] if len(xs) % 2 else (xs[len(xs) // 2 - 1] + xs[len(xs) // 2]) / 2)
+                       for g, xs in by.items()}
