@@ -47,6 +47,16 @@ def _typed(elements: Column, entity: str) -> Column:
     return F.transform(elements, lambda x: F.from_json(x, schema, _JSON_OPTIONS))
 
 
+def is_valid_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value: one Jackson pass over ``[text]``.
+
+    Wrapping makes any single value parse to a one-element array, while
+    trailing text or a second value fails or yields more elements.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return wrapped.isNotNull() & (F.size(wrapped) == 1)
+
+
 def classify(raw: DataFrame) -> DataFrame:
     """Raw lines with ``reason`` (null when landable) and typed ``pr_records`` / ``issue_records``.
 
@@ -58,10 +68,8 @@ def classify(raw: DataFrame) -> DataFrame:
     """
     p = F.col("payload")
     strict = {"allowSingleQuotes": "false"}
-    wrapped = F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<string>", strict)
     first = F.regexp_extract(p, r"^\s*(\S)", 1)
-    c = raw.select(*raw.columns, (wrapped.isNotNull() & (F.size(wrapped) == 1)).alias("_valid"),
-                   first.alias("_first"))
+    c = raw.select(*raw.columns, is_valid_json(p).alias("_valid"), first.alias("_first"))
     is_object = F.col("_valid") & (F.col("_first") == "{")
     is_array = F.col("_valid") & (F.col("_first") == "[")
     items = F.try_variant_get(F.try_parse_json(p), "$", "array<variant>")
@@ -187,7 +195,7 @@ def infer_export_schema(raw: DataFrame, max_depth: int = 32) -> DataFrame:
     so the number of rounds is the nesting depth of the data.
     """
     spark = raw.sparkSession
-    v = F.try_parse_json("payload")
+    v = F.when(is_valid_json(F.col("payload")), F.try_parse_json("payload"))
     docs = raw.select("entity", v.alias("v")).where(F.col("v").isNotNull())
     top = docs.select("entity", F.explode_outer(F.when(
         F.schema_of_variant("v").startswith("ARRAY"), F.try_variant_get("v", "$", "array<variant>"))
