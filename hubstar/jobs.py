@@ -233,7 +233,8 @@ def issue_reference_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.label_history(pull_requests(spark, tables_dir))
+    """Label versions, written as an extendable history table in a fresh folder."""
+    return history.extend_label_history(pull_requests(spark, tables_dir), work_dir(spark, "label-history"))
 
 
 def milestone_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ collapse repeated observations with partial aggregates, then order the
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +37,12 @@ def label_history(prs: DataFrame) -> DataFrame:
     (``hubstar.operators.series``), so a label seen on a third of all PR
     copies is still spread over many tasks.
     """
+    return runs_from_observations(label_observations(prs).distinct())
+
+
+def runs_from_observations(obs: DataFrame) -> DataFrame:
+    """Label history rows from distinct (label_id, ts, name, color, description, is_default) observations."""
     version = ["name", "color", "description", "is_default"]
-    obs = label_observations(prs).distinct()
     v = F.struct(*[F.col(c) for c in version])
     marked = series.previous_value(obs, "label_id", "ts", version, v, "__prev")
     runs = marked.where(F.col("__prev").isNull() | ~v.eqNullSafe(F.col("__prev"))).drop("__prev")
@@ -46,6 +52,39 @@ def label_history(prs: DataFrame) -> DataFrame:
                        F.col("valid_to").isNull().alias("is_current"))
 
 
+def extend_label_history(prs: DataFrame, root: str) -> DataFrame:
+    """Extend the stored label history under ``root`` with the observations in ``prs``.
+
+    ``<root>/observations`` is an append-only table of distinct label
+    observations: each run appends only those not stored yet (an anti-join),
+    so rerunning with the same exports adds nothing. The history is derived
+    from all stored observations and written as a new version under
+    ``<root>/history`` (earlier versions stay readable); late
+    copies (older than the current version) therefore land in the right run
+    instead of being appended after it.
+    """
+    spark = prs.sparkSession
+    obs_path = f"{root.rstrip('/')}/observations"
+    new = label_observations(prs).distinct()
+    try:
+        stored = spark.read.schema(new.schema).parquet(obs_path)
+        stored.limit(1).collect()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        stored = None
+    if stored is not None:
+        key = ["label_id", "ts", "name", "color", "description", "is_default"]
+        cond = [new[c].eqNullSafe(stored[c]) for c in key]
+        new = new.join(stored, cond, "left_anti")
+    new.write.mode("append").parquet(obs_path)
+    observations = spark.read.schema(new.schema).parquet(obs_path)
+    history = runs_from_observations(observations)
+    path = f"{root.rstrip('/')}/history/version={uuid.uuid4().hex}"
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
 def milestone_history(prs: DataFrame) -> DataFrame:
     """Milestone counters and state at each distinct milestone update time seen in PRs."""
     m = prs.select("milestone").where(F.col("milestone.id").isNotNull())

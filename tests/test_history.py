@@ -123,3 +123,20 @@ def test_pr_version_changes_exact_where_times_differ(spark, request, tables):
     got = [(r["id"], r["from_updated_at"], r["to_updated_at"], tuple(r["changed"]))
            for r in jobs.pr_version_changes(spark, folder).collect() if r["id"] in clear_ids]
     assert sorted(got) == sorted(want)
+
+
+def test_label_history_table_extends(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+    from hubstar.plans import history
+    prs = spark.read.parquet(f"{small}/pull_requests.parquet")
+    cut = "2024-01-01T00:00:00Z"
+    early = prs.where(F.col("updated_at") < cut)
+    root = str(tmp_path / "labels")
+    first = history.extend_label_history(early, root)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, history.label_history(early).collect()))
+    # A later run with every copy (old ones included) extends to the full history.
+    full = history.extend_label_history(prs, root)
+    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, history.label_history(prs).collect()))
+    again = history.extend_label_history(prs, root)
+    assert again.count() == full.count()
+    assert spark.read.parquet(f"{root}/observations").count() == history.label_observations(prs).distinct().count()
