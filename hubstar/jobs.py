@@ -113,8 +113,10 @@ DEFAULT_SNAPSHOT_AS_OF = "2025-01-01T00:00:00Z"
 
 
 def latest_pull_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current state of every PR."""
-    return current.latest_pull_requests(pull_requests(spark, tables_dir))
+    """The current state of every PR; the full 48-column latest rows are written as a table first."""
+    full = _write_and_read(current.latest_copies(pull_requests(spark, tables_dir)),
+                           work_dir(spark, "latest-pull-requests"))
+    return current.pr_state(full)
 
 
 def latest_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
