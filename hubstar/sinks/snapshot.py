@@ -3,7 +3,7 @@
 Layout: ``<root>/<run_date>/pr_issues``, ``.../labels``, ``.../milestones``.
 
 * ``publish_snapshot`` appends by default (a second run with the same date
-  doubles every table, as the warehouse has always behaved) and reports the
+  doubles every table; downstream loaders rely on append semantics) and reports the
   rows each write added, measured by an ``Observation`` during the write
   itself rather than by a second pass.
 * ``republish_snapshot`` overwrites the date's three directories and writes a
