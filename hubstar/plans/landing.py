@@ -29,6 +29,7 @@ from hubstar import schemas
 from hubstar.functions.timestamps import hours_between, parse_utc, utc_date_of_timestamp
 from hubstar.operators.latest import latest_per_key
 from hubstar.operators.partitioning import spread
+from hubstar.session import materialize
 
 ENTITIES = ("pull_request", "issue")
 CORRUPT = "_corrupt_record"
@@ -192,7 +193,9 @@ def infer_export_schema(raw: DataFrame, max_depth: int = 32) -> DataFrame:
     Walks every object found in valid payloads level by level: object fields
     extend the path with '.name', array elements with '[]'. Each level is one
     distributed explode; the loop ends when a level has no nested values left,
-    so the number of rounds is the nesting depth of the data.
+    so the number of rounds is the nesting depth of the data. Each level is
+    written once to the shared checkpoint folder (as JSON text, since Parquet
+    files here carry no VARIANT columns) before the next level reads it.
     """
     spark = raw.sparkSession
     v = F.when(is_valid_json(F.col("payload")), F.try_parse_json("payload"))
@@ -212,8 +215,10 @@ def infer_export_schema(raw: DataFrame, max_depth: int = 32) -> DataFrame:
         items = frontier.where(~is_obj).select(
             "entity", F.concat(F.col("path"), F.lit("[]")).alias("path"),
             F.explode(F.try_variant_get("v", "$", "array<variant>")).alias("value"))
-        level = fields.unionByName(items).select("entity", "path", "value",
-                                                 _kind_of(F.col("value")).alias("kind")).persist()
+        level = materialize(fields.unionByName(items).select(
+            "entity", "path", F.to_json("value").alias("value_json"),
+            _kind_of(F.col("value")).alias("kind")), "schema-drift-level")
+        level = level.select("entity", "path", F.parse_json("value_json").alias("value"), "kind")
         levels.append(level.groupBy("entity", "path").agg(
             *[F.count(F.when(F.col("kind") == k, 1)).alias(k)
               for k in ("int", "number", "boolean", "string", "struct", "array")]))
