@@ -8,6 +8,8 @@ spread over ``ceil(count / hot_rows)`` salt values and each matching left row
 is repeated once per salt, so no task receives more than about ``hot_rows``
 right rows of one key. Every other key takes the ordinary join. A hot key
 always has matches, so its inner join gives exactly the left-join rows.
+When the count finds no hot key -- the usual case -- the plain join is
+returned and no salting stages are planned.
 
 The hot-key table has at most (right rows / ``hot_rows``) entries, which is
 the size bound that makes broadcasting it safe.
@@ -26,8 +28,11 @@ def left_join_salting_hot_keys(left: DataFrame, right: DataFrame, left_key: str,
     """``left`` left-outer-joined to ``right`` on ``left_key == right_key``; columns of both, left first."""
     counts = right.where(F.col(right_key).isNotNull()).groupBy(F.col(right_key).alias("__hot_key")).agg(
         F.count(F.lit(1)).alias("__n"))
-    hot = F.broadcast(counts.where(F.col("__n") > hot_rows).select(
-        "__hot_key", F.ceil(F.col("__n") / F.lit(hot_rows)).cast("int").alias("__salts")))
+    hot_keys = counts.where(F.col("__n") > hot_rows).select(
+        "__hot_key", F.ceil(F.col("__n") / F.lit(hot_rows)).cast("int").alias("__salts"))
+    if hot_keys.isEmpty():
+        return left.join(right, left[left_key] == right[right_key], "left")
+    hot = F.broadcast(hot_keys)
 
     lt = left.join(hot, left[left_key] == hot["__hot_key"], "left")
     rt = right.join(hot, right[right_key] == hot["__hot_key"], "left")
