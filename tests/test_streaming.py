@@ -4,6 +4,7 @@ ends with the same result as the batch job over the whole table."""
 from __future__ import annotations
 
 import glob
+import os
 import shutil
 
 import pytest
@@ -96,3 +97,29 @@ def test_hourly_activity_counts_updates(spark, split_raw, tmp_path):
     total = raw_stream.hourly_activity(spark, out).agg(F.sum("updates")).first()[0]
     landed = landing.landed_records(landing.classify(raw), "pull_request")
     assert total == landed.where(parse_utc("updated_at").isNotNull()).count()
+
+
+def test_hourly_activity_drops_records_behind_the_watermark(spark, tmp_path):
+    import datetime as dt
+    schema = "file_path string, line_no bigint, entity string, received_at timestamp, payload string"
+    recv = dt.datetime(2026, 11, 1, 12, 0)
+    # Invented PR updates: three in one hour, then one record three days older arriving later.
+    first = [("f1", i, "pull_request", recv, f'{{"id": {i}, "updated_at": "2026-11-01T10:0{i}:00Z"}}')
+             for i in range(1, 4)]
+    late = [("f2", 1, "pull_request", recv, '{"id": 9, "updated_at": "2026-10-29T10:00:00Z"}')]
+    folder = tmp_path / "raw"
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(str(folder / "a"))
+    spark.createDataFrame(late, schema).coalesce(1).write.parquet(str(folder / "b"))
+    flat = tmp_path / "flat"
+    flat.mkdir()
+    for i, name in enumerate(("a", "b")):
+        for f in glob.glob(str(folder / name / "*.parquet")):
+            target = flat / f"raw-{i}.parquet"
+            shutil.copy(f, target)
+            # The file stream reads files in modification-time order: the late file comes second.
+            os.utime(target, (1_700_000_000 + i * 100, 1_700_000_000 + i * 100))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream = raw_stream.raw_stream(spark, str(flat), "*.parquet", max_files_per_trigger=1)
+    raw_stream.stream_hourly_activity(stream, out, ckpt, lateness="24 hours")
+    rows = {r["window_start"]: r["updates"] for r in raw_stream.hourly_activity(spark, out).collect()}
+    assert rows == {dt.datetime(2026, 11, 1, 10, 0): 3}
