@@ -89,26 +89,26 @@ def stretches(texts: list[bytes], length: int = LENGTH, gram: int = GRAM) -> tup
 def repeated_places(pieces: list[bytes], order: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """The places, in the joined ``pieces``, of windows that a piece of smaller ``order`` also has.
 
-    Suffixes are ranked by their first 8, 16, ... and at last ``length`` bytes.
-    Among those that agree so far, documents ascend; so the previous smaller
-    position of a suffix lies in its run, unless the suffix is in the run's
-    first document, and the next smaller one always lies beyond the run.
+    Suffixes are sorted by their first ``length`` bytes, eight at a time. Among
+    those that agree so far, documents ascend; so the previous smaller position
+    of a suffix lies in its run, unless the suffix is in the run's first
+    document, and the next smaller one always lies beyond the run.
     """
     data = np.frombuffer(b"".join(pieces), np.uint8)
     sizes = np.array([len(p) for p in pieces])
-    ranks = np.unique(_words(data), return_inverse=True)[1]
-    known = 8
-    while known < length:
-        step = min(known, length - known)
-        both = ranks[:-step] * np.int64(len(data)) + ranks[step:]
-        ranks, known = np.unique(both, return_inverse=True)[1], known + step
-    piece = np.repeat(np.arange(len(pieces)), sizes)[:len(ranks)]
-    places = np.flatnonzero(np.arange(len(ranks)) + length <= np.cumsum(sizes)[piece])
-    rank, first = ranks[places], order[piece[places]]
-    suffixes = np.lexsort((first, rank))
-    rank, first = rank[suffixes], first[suffixes]
-    heads = np.flatnonzero(np.append(True, rank[1:] != rank[:-1]))
-    smallest = np.repeat(first[heads], np.diff(np.append(heads, len(rank))))
+    windows = np.maximum(sizes - length + 1, 0)
+    piece = np.repeat(np.arange(len(pieces)), windows)
+    places = np.arange(len(piece)) - (np.cumsum(windows) - windows)[piece] + (np.cumsum(sizes) - sizes)[piece]
+    words = _words(data)
+    keys = [words[places + at] for at in (*range(0, length - 8, 8), length - 8)]
+    suffixes = np.lexsort((order[piece], *keys[::-1]))
+    new = np.zeros(len(places), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= np.diff(key[suffixes]) != 0
+    first = order[piece[suffixes]]
+    heads = np.flatnonzero(new)
+    smallest = np.repeat(first[heads], np.diff(np.append(heads, len(first))))
     return np.sort(places[suffixes[first > smallest]])
 
 
