@@ -19,14 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from hubstar.llm.batches import slices, text_column
-from hubstar.llm.tokens import PIECE, REMEMBERED, PieceEncoder, share_tokenizer, tokenizer_path
+from hubstar.llm.tokens import PIECE, REMEMBERED, PieceEncoder, encoder, share_tokenizer, tokenizer_path
 
 #: Entries of the broadcast table, and items that each sketch tracks to find them.
 FREQUENT, TRACKED = 10_000, 100_000
 
-_missed: dict[str, int] = {}
-_tokenizers: dict[int, PieceEncoder] = {}
-
 
 def frequent_pieces(docs: DataFrame, text: str = "text") -> list[str]:
     """The most frequent words of all texts, each with the space before it, from a sketch of bounded size."""
@@ -51,23 +48,14 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024, text: str =
         {p: len(ids) for p, ids in zip(pieces, frequent.encode(pieces), strict=True) if PIECE.fullmatch(p)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = table.value
-        key = hash(definition.value)
-        if key not in _tokenizers:
-            _tokenizers.clear()
-            _missed.clear()
-            _tokenizers[key] = PieceEncoder(definition.value)
-        encode = _tokenizers[key].tokenizer.encode_batch_fast
+        known, own = table.value, encoder(definition)
         for batch in slices(batches, "_text"):
-            texts = batch.column("_text").to_pylist()
-            if len(_missed) > REMEMBERED:
-                _missed.clear()
-            cut = [[t] if "<|" in t else PIECE.findall(t) for t in texts]
-            unseen = list({p for ps in cut for p in ps if p not in known and p not in _missed})
-            for i in range(0, len(unseen), 10_000):
-                part = unseen[i:i + 10_000]
-                _missed.update((p, len(e)) for p, e in zip(part, encode(part, add_special_tokens=False), strict=True))
-            tokens = [sum([known[p] if p in known else _missed[p] for p in ps]) for ps in cut]
+            cut = [[t] if "<|" in t else PIECE.findall(t) for t in batch.column("_text").to_pylist()]
+            if len(own.known) > REMEMBERED:
+                own.known = {}
+            own.learn({p for ps in cut for p in ps if p not in known and p not in own.known})
+            missed, width = own.known, own.kind.itemsize
+            tokens = [sum([known[p] if p in known else len(missed[p]) // width for p in ps]) for ps in cut]
             kept = [batch.column(c) for c in batch.schema.names if c != "_text"]
             yield pa.RecordBatch.from_arrays(
                 [*kept, pc.binary_length(batch.column("_text")).cast(pa.int64()),

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 from pyspark import Broadcast
@@ -25,7 +26,14 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
 #: Pieces that a worker remembers; it starts anew beyond that, so memory stays bounded.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+
+#: Pieces that are one word of Latin letters, which the tokenizer's model can take without further splitting.
+LATIN = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+
+#: How byte-level models spell bytes: printable ones of Latin-1 as they are, the others from U+0100 on.
+SPELLED = {b: b for b in (*range(33, 127), *range(161, 173), *range(174, 256))}
+SPELLED |= {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in SPELLED)}
 
 _encoders: dict[int, PieceEncoder] = {}
 
@@ -57,19 +65,40 @@ class PieceEncoder:
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+        self.model = self.tokenizer.model
+        samples = ["Word", " word", "\u00c9t\u00e9", " na\u00efve"]
+        whole = self._whole(samples)
+        forms = (lambda p: p, lambda p: p.strip(" ").lower())  # what the tokenizer makes of a word first
+        self.form = next((f for f in forms if [self._word(f(p)) for p in samples] == whole), None)
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, as arrays of ``kind``."""
+    def _word(self, word: str) -> bytes:
+        spelled = word.encode().decode("latin-1").translate(SPELLED)
+        return array(self.kind.char, [t.id for t in self.model.tokenize(spelled)]).tobytes()
+
+    def cut(self, texts: list[str]) -> list[list[str]]:
+        """The pieces of each text; afterwards ``known`` has them all."""
         if len(self.known) > REMEMBERED:
             self.known = {}
-        cut = [[t] if "<|" in t else PIECE.findall(t) for t in texts]
-        unseen = list({p for pieces in cut for p in pieces if p not in self.known})
-        for i in range(0, len(unseen), 10_000):
-            part = unseen[i:i + 10_000]
-            self.known.update(zip(part, self._encode(part), strict=True))
+        pieces = [[t] if "<|" in t else PIECE.findall(t) for t in texts]
+        self.learn({p for ps in pieces for p in ps if p not in self.known})
+        return pieces
+
+    def learn(self, pieces: set[str]) -> None:
+        """Encode pieces into ``known``."""
+        words = {p for p in pieces if LATIN.fullmatch(p)} if self.form else set()
+        self.known.update((p, self._word(self.form(p))) for p in words)
+        rest = list(pieces - words)
+        for i in range(0, len(rest), 10_000):
+            part = rest[i:i + 10_000]
+            self.known.update(zip(part, self._whole(part), strict=True))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, as arrays of ``kind``."""
+        cut = self.cut(texts)
         known = self.known
         return [np.frombuffer(b"".join([known[p] for p in pieces]), self.kind) for pieces in cut]
 
