@@ -24,6 +24,13 @@ REFERENCE_PATTERN = (
     r"(?![\p{L}\p{Nd}_])"
 )
 
+# A long run of name characters that starts no reference, up to its end or to a closing keyword there.
+# Taking it as one match keeps the scan in proportion to the text; without it, every place of the run
+# would be tried as an owner's name.
+_KEYWORD = "(?i:" + "|".join(CLOSING_KEYWORDS) + ")"
+_SKIPPED = (r"[A-Za-z0-9_.-]{64,}+(?!/[A-Za-z0-9_.-]++#[0-9]{1,18}(?![\p{L}\p{Nd}_]))" f"(?!(?<={_KEYWORD}):? )"
+            rf"|[A-Za-z0-9_.-]{{64,}}?(?={_KEYWORD}:? )")
+
 
 def issue_references(body: str | Column) -> Column:
     """Array of structs (keyword, repo, number) for each reference in a body, in order.
@@ -33,7 +40,8 @@ def issue_references(body: str | Column) -> Column:
     regex engine; each (short) match is then split into its groups.
     """
     body = F.col(body) if isinstance(body, str) else body
-    matches = F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(REFERENCE_PATTERN), 0)
+    matches = F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(f"{REFERENCE_PATTERN}|{_SKIPPED}"), 0)
+    matches = F.filter(matches, lambda m: F.contains(m, F.lit("#")))
     anchored = "^" + REFERENCE_PATTERN
     return F.transform(matches, lambda m: F.struct(
         F.regexp_extract(m, anchored, 1).alias("keyword"),

@@ -9,6 +9,7 @@ checkpoint folder (``spark.checkpoint.dir``) and return what they published.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hubstar.plans import (
     activity, current, estimates, history, landing, links, models, publish, quality, triage,
@@ -328,7 +329,9 @@ def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _upsert(spark: SparkSession, tables_dir: str, entity: str, exported: DataFrame) -> DataFrame:
-    landed = landing.landed_records(_classified_raw(spark, tables_dir), entity)
+    raw = landing.classify(spread(raw_exports(spark, tables_dir).where(F.col("entity") == entity)))
+    landing.quarantined_lines(raw).write.parquet(work_dir(spark, f"quarantine-{entity}s"))
+    landed = landing.landed_records(raw, entity)
     current_rows = landing.current_rows(landing.upsert_candidates(exported, landed, entity), entity)
     return _write_and_read(current_rows, work_dir(spark, f"current-{entity}s"))
 
@@ -357,6 +360,12 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    work_dir(spark, "warehouse"), RUN_DATE)
 
 
+def build_warehouse_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the raw lines, then publish the fact and dimensions of the landed records; rows per table."""
+    return publish.build_warehouse_from_raw(
+        raw_exports(spark, tables_dir), work_dir(spark, "landed"), work_dir(spark, "warehouse"), RUN_DATE)
+
+
 def republish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish a dated snapshot twice in overwrite mode; one copy per table, marked complete."""
     prs, iss = pull_requests(spark, tables_dir), issues(spark, tables_dir)

@@ -93,5 +93,7 @@ def stationary_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85
         y = nxt
         if change is None or change < tolerance:
             break
+    else:
+        raise RuntimeError(f"the rank did not converge in {max_rounds} rounds")
     total = y.agg(F.sum("y").alias("t")).first()["t"]
     return y.select("vertex", (F.col("y") / F.lit(total)).alias("rank"))

@@ -29,12 +29,12 @@ from hubstar import schemas
 from hubstar.functions.timestamps import hours_between, parse_utc, utc_date_of_timestamp
 from hubstar.operators.latest import latest_per_key
 from hubstar.operators.partitioning import spread
-from hubstar.session import materialize
+from hubstar.session import checkpoint_dir
 
 ENTITIES = ("pull_request", "issue")
 CORRUPT = "_corrupt_record"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-                 "allowSingleQuotes": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **_STRICT}
 PROVENANCE = ["file_path", "line_no", "element", "received_at"]
 
 
@@ -49,36 +49,36 @@ def _typed(elements: Column, entity: str) -> Column:
 
 
 def is_valid_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value: one Jackson pass over ``[text]``.
+    """Whether ``text`` is exactly one JSON value.
 
-    Wrapping makes any single value parse to a one-element array, while
-    trailing text or a second value fails or yields more elements.
+    In brackets, a single value parses to a one-element array, while trailing
+    text or a second value fails or yields more elements; only a bracket after
+    the value would pass, as the end of the array. Inside an object that
+    bracket fails, so both forms together accept single values alone.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    return wrapped.isNotNull() & (F.size(wrapped) == 1)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    named = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", _STRICT)
+    return listed.isNotNull() & (F.size(listed) == 1) & named.isNotNull()
 
 
 def classify(raw: DataFrame) -> DataFrame:
     """Raw lines with ``reason`` (null when landable) and typed ``pr_records`` / ``issue_records``.
 
-    Validity is one Jackson pass over ``[payload]`` (a single JSON value
-    parses to exactly one element; trailing text after it does not), the
-    shape comes from the first non-blank character, and the typed parse runs
-    per record with a corrupt-record column. Arrays, the rare case, are
-    checked element by element through the VARIANT type.
+    The shape comes from the first non-blank character, and the typed parse
+    runs per record with a corrupt-record column. Arrays, the rare case, are
+    checked element by element: only an object parses as a map. An object that
+    repeats a key is a record in either shape.
     """
     p = F.col("payload")
-    strict = {"allowSingleQuotes": "false"}
     first = F.regexp_extract(p, r"^\s*(\S)", 1)
     c = raw.select(*raw.columns, is_valid_json(p).alias("_valid"), first.alias("_first"))
     is_object = F.col("_valid") & (F.col("_first") == "{")
     is_array = F.col("_valid") & (F.col("_first") == "[")
-    items = F.try_variant_get(F.try_parse_json(p), "$", "array<variant>")
-    array_of_objects = (F.size(items) > 0) & F.forall(
-        items, lambda x: F.coalesce(F.schema_of_variant(x).startswith("OBJECT"), F.lit(False)))
+    items = F.from_json(p, "array<map<string,string>>", _STRICT)
+    array_of_objects = (F.size(items) > 0) & F.forall(items, lambda x: x.isNotNull())
     record_shape = is_object | (is_array & F.coalesce(array_of_objects, F.lit(False)))
     c = c.withColumn("_shape", record_shape)
-    elements = F.when(is_object, F.array(p)).when(is_array, F.from_json(p, "array<string>", strict))
+    elements = F.when(is_object, F.array(p)).when(is_array, F.from_json(p, "array<string>", _STRICT))
     entity = F.col("entity")
     c = c.withColumn("_elements", F.when(F.col("_shape"), elements))
     c = c.withColumn("pr_records", F.when(entity == "pull_request", _typed(F.col("_elements"), "pull_request")))
@@ -187,17 +187,18 @@ def _kind_of(value: Column) -> Column:
             .when(s == "VOID", "null").otherwise("string"))
 
 
-def infer_export_schema(raw: DataFrame, max_depth: int = 32) -> DataFrame:
+def infer_export_schema(raw: DataFrame) -> DataFrame:
     """Observed JSON type per entity and field path, next to the declared type.
 
     Walks every object found in valid payloads level by level: object fields
     extend the path with '.name', array elements with '[]'. Each level is one
     distributed explode; the loop ends when a level has no nested values left,
     so the number of rounds is the nesting depth of the data. Each level is
-    written once to the shared checkpoint folder (as JSON text, since Parquet
-    files here carry no VARIANT columns) before the next level reads it.
+    checkpointed before the next one reads it; only objects and arrays keep
+    their values there, as parsed, so a number's kind is the one it was sent with.
     """
     spark = raw.sparkSession
+    checkpoint_dir(spark)
     v = F.when(is_valid_json(F.col("payload")), F.try_parse_json("payload"))
     docs = raw.select("entity", v.alias("v")).where(F.col("v").isNotNull())
     top = docs.select("entity", F.explode_outer(F.when(
@@ -206,7 +207,7 @@ def infer_export_schema(raw: DataFrame, max_depth: int = 32) -> DataFrame:
     frontier = top.where(F.schema_of_variant("v").startswith("OBJECT")).select(
         "entity", F.lit("").alias("path"), "v")
     levels = []
-    for _ in range(max_depth):
+    while True:
         is_obj = F.schema_of_variant("v").startswith("OBJECT")
         fields = frontier.where(is_obj).select(
             "entity", "path", F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("k", "value"))
@@ -215,10 +216,10 @@ def infer_export_schema(raw: DataFrame, max_depth: int = 32) -> DataFrame:
         items = frontier.where(~is_obj).select(
             "entity", F.concat(F.col("path"), F.lit("[]")).alias("path"),
             F.explode(F.try_variant_get("v", "$", "array<variant>")).alias("value"))
-        level = materialize(fields.unionByName(items).select(
-            "entity", "path", F.to_json("value").alias("value_json"),
-            _kind_of(F.col("value")).alias("kind")), "schema-drift-level")
-        level = level.select("entity", "path", F.parse_json("value_json").alias("value"), "kind")
+        kind = _kind_of(F.col("value"))
+        level = fields.unionByName(items).select(
+            "entity", "path", kind.alias("kind"), F.when(kind.isin("struct", "array"), F.col("value")).alias("value"))
+        level = level.checkpoint()
         levels.append(level.groupBy("entity", "path").agg(
             *[F.count(F.when(F.col("kind") == k, 1)).alias(k)
               for k in ("int", "number", "boolean", "string", "struct", "array")]))
@@ -312,12 +313,12 @@ def upsert_candidates(exported: DataFrame, landed: DataFrame, entity: str) -> Da
 
 
 def current_rows(candidates: DataFrame, entity: str) -> DataFrame:
-    """The winning candidate per id: later updated_at, then raw over export, then later
+    """The winning candidate per id, null ids left out: later updated_at, then raw over export, then later
     received_at, line_no, element, then the greater row in table order."""
     names = [f.name for f in schemas.entity_schema(entity).fields]
     order = [parse_utc("updated_at"), (F.col("source") == "raw")]
     ties = ["received_at", "line_no", "element", *names]
-    return latest_per_key(candidates, "id", order, tie_columns=ties)
+    return latest_per_key(candidates.where(F.col("id").isNotNull()), "id", order, tie_columns=ties)
 
 
 def current_pull_request_view(current: DataFrame) -> DataFrame:

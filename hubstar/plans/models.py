@@ -86,7 +86,7 @@ def _suggestion_tokens() -> Column:
     bucket = (F.when(size < 10, "xs").when(size < 100, "s").when(size < 500, "m")
               .when(size < 1000, "l").otherwise("xl"))
     return F.array(
-        F.concat(F.lit("first="), F.coalesce(F.element_at(words, 1), F.lit(""))),
+        F.concat(F.lit("first="), F.coalesce(F.get(words, F.lit(0)), F.lit(""))),
         F.concat(F.lit("type="), F.coalesce(F.col("user.type"), F.lit("?"))),
         F.concat(F.lit("ref="), F.coalesce(F.split(F.col("head.ref"), "/").getItem(0), F.lit("?"))),
         F.concat(F.lit("size="), bucket),

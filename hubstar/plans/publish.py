@@ -12,7 +12,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hubstar.plans.landing import land_raw_exports, read_landed
 from hubstar.plans.warehouse import dim_labels, dim_milestones, fact_pr_issues
 from hubstar.sinks import snapshot
 from hubstar.sinks.catalog import write_catalog_tables, write_jdbc
@@ -36,6 +38,20 @@ def build_warehouse(prs: DataFrame, issues: DataFrame, root: str, run_date: str
     return snapshot.publish_snapshot(warehouse_tables(prs, issues), root, run_date, mode)
 
 
+def build_warehouse_from_raw(raw: DataFrame, landed: str, root: str, run_date: str | dt.date,
+                             mode: str = "append") -> DataFrame:
+    """The whole job from raw lines: land them under ``landed`` and publish the warehouse of the landed records.
+
+    Returns the rows written per table, and the lines set aside as 'quarantine'.
+    """
+    check_location(landed)
+    land_raw_exports(raw, landed)
+    tables = read_landed(raw.sparkSession, landed)
+    written = build_warehouse(tables["pull_requests"], tables["issues"], root, run_date, mode)
+    return written.unionByName(tables["quarantine"].agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("quarantine").alias("table_name"), "rows"))
+
+
 def republish_snapshot(prs: DataFrame, issues: DataFrame, root: str, run_date: str | dt.date) -> DataFrame:
     """Rewrite one date's snapshot so each table holds one copy, then mark it complete."""
     check_location(root)

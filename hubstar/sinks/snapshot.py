@@ -12,7 +12,7 @@ Layout: ``<root>/<run_date>/pr_issues``, ``.../labels``, ``.../milestones``.
   of any rerun -- removes it before anything else changes; a reader that
   requires the marker never sees a partial or doubled snapshot, and a rerun
   after a stop converges to one copy of each table. Other dates are never
-  touched.
+  touched. ``publish_snapshot`` empties the marker before it writes to the date.
 """
 
 from __future__ import annotations
@@ -67,9 +67,11 @@ def publish_snapshot(tables: dict[str, DataFrame], root: str, run_date: str | dt
     run_date = check_run_date(run_date)
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
+    spark = next(iter(tables.values())).sparkSession
+    if is_complete(spark, root, run_date):
+        _mark(spark, root, run_date, [])
     counts = [(name, write_parquet(df, table_dir(root, run_date, name), mode))
               for name, df in tables.items()]
-    spark = next(iter(tables.values())).sparkSession
     return _result(spark, counts)
 
 
@@ -84,22 +86,27 @@ def republish_snapshot(tables: dict[str, DataFrame], root: str, run_date: str |
     for name in names:
         tables[name].write.mode("overwrite").parquet(table_dir(root, run_date, name))
     counts = [(name, spark.read.parquet(table_dir(root, run_date, name)).count()) for name in names]
+    _mark(spark, root, run_date, counts)
+    return _result(spark, counts)
+
+
+def _mark(spark: SparkSession, root: str, run_date: str, counts: list[tuple[str, int]]) -> None:
+    """Write the completion marker: the tables with their rows, or nothing if the snapshot is not complete."""
     marker = spark.createDataFrame([(run_date, name, n) for name, n in counts],
                                    "run_date string, table_name string, rows bigint")
     marker.coalesce(1).write.mode("overwrite").json(marker_dir(root, run_date))
-    return _result(spark, counts)
 
 
 def is_complete(spark: SparkSession, root: str, run_date: str) -> bool:
-    """Whether the date's snapshot carries a completion marker."""
+    """Whether the date's snapshot carries a completion marker that no later write has emptied."""
     try:
-        spark.read.schema("run_date string, table_name string, rows bigint").json(
+        rows = spark.read.schema("run_date string, table_name string, rows bigint").json(
             marker_dir(root, run_date)).limit(1).collect()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return False
         raise
-    return True
+    return bool(rows)
 
 
 def read_snapshot(spark: SparkSession, root: str, run_date: str,

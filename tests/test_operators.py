@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hubstar.functions.text import issue_references
 from hubstar.operators.graph import connected_components, stationary_rank
 from hubstar.operators.latest import latest_per_key
 from hubstar.operators.sampling import sample_per_group
@@ -153,3 +154,20 @@ def test_exact_ranks_with_hot_group_and_ties(spark):
         med = {r["g"]: r["median"] for r in medians(df, "g", "v", direct_limit=limit).collect()}
         assert med == {g: (xs[len(xs) // 2] if len(xs) % 2 else (xs[len(xs) // 2 - 1] + xs[len(xs) // 2]) / 2)
                        for g, xs in by.items()}
+
+
+def test_rank_that_does_not_converge_raises(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (2, 3)], "src long, dst long")
+    vertices = spark.createDataFrame([(1,), (2,), (3,)], "vertex long")
+    with pytest.raises(RuntimeError):
+        stationary_rank(vertices, edges, max_rounds=2)
+
+
+def test_references_around_long_runs(spark):
+    # Invented bodies: each run of name characters is far longer than any name.
+    run = "-" * 1_000_000
+    bodies = [run, f"{run}#1", f"{run} closes #2", f"{run}closes a/b#3", f"a/{run} #4", f"{run[:90]}/b#5"]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    got = {r["i"]: [tuple(x) for x in r["refs"]] for r in df.select("i", issue_references("body").alias("refs")).collect()}
+    assert got == {0: [], 1: [("", "", "1")], 2: [("closes", "", "2")], 3: [("closes", "a/b", "3")], 4: [("", "", "4")],
+                   5: [("", f"{run[:90]}/b", "5")]}

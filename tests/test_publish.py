@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hubstar.plans import publish
+from hubstar.plans import landing, publish
 from hubstar.plans import warehouse as wh
 from hubstar.sinks import snapshot
 
@@ -67,3 +67,20 @@ def test_catalog_tables_append(spark, inputs, tmp_path):
     second = {r["table_name"]: r["rows"] for r in publish.register_catalog_tables(prs, issues, "hubstar_test", loc).collect()}
     assert second == {k: 2 * v for k, v in want.items()}
     assert spark.table("hubstar_test.pr_issues").columns == wh.FACT_COLUMNS
+
+
+def test_appending_to_a_complete_snapshot_unmarks_it(spark, small, tmp_path):
+    prs, issues = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("pull_requests", "issues"))
+    publish.republish_snapshot(prs, issues, str(tmp_path), "2025-01-01")
+    assert snapshot.is_complete(spark, str(tmp_path), "2025-01-01")
+    publish.build_warehouse(prs, issues, str(tmp_path), "2025-01-01")
+    assert not snapshot.is_complete(spark, str(tmp_path), "2025-01-01")
+
+
+def test_warehouse_from_raw_lines(spark, small, tmp_path):
+    raw = spark.read.parquet(f"{small}/raw_exports.parquet")
+    got = {r["table_name"]: r["rows"] for r in publish.build_warehouse_from_raw(
+        raw, f"{tmp_path}/landed", f"{tmp_path}/out", "2026-12-01").collect()}
+    landed = landing.classify(raw)
+    want = publish.warehouse_tables(landing.landed_records(landed, "pull_request"), landing.landed_records(landed, "issue"))
+    assert got == {n: t.count() for n, t in want.items()} | {"quarantine": landing.quarantined_lines(landed).count()}

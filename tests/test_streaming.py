@@ -96,7 +96,8 @@ def test_hourly_activity_counts_updates(spark, split_raw, tmp_path):
     raw_stream.stream_hourly_activity(_stream(spark, folder), out, ckpt, lateness="3650 days")
     total = raw_stream.hourly_activity(spark, out).agg(F.sum("updates")).first()[0]
     landed = landing.landed_records(landing.classify(raw), "pull_request")
-    assert total == landed.where(parse_utc("updated_at").isNotNull()).count()
+    updates = landed.select("id", parse_utc("updated_at").alias("t")).where("t IS NOT NULL").distinct()
+    assert total == updates.count()
 
 
 def test_hourly_activity_drops_records_behind_the_watermark(spark, tmp_path):
