@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,16 +98,12 @@ def _words(paragraph: Column) -> Column:
     return F.filter(F.split(F.lower(paragraph), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _runs(words: Column, n: int) -> Column:
-    """Each run of ``n`` words, joined by spaces."""
-    places = F.when(F.size(words) >= n, F.sequence(F.lit(1), F.size(words) - (n - 1))).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: F.array_join(F.slice(words, i, n), " "))
-
-
 def _with_ngrams(paragraphs: DataFrame) -> DataFrame:
-    """``paragraphs`` with _pairs and _ngrams, the runs of one to three words."""
-    worded = paragraphs.withColumn("_words", _words(F.col("_paragraph"))).withColumn("_pairs", _runs(F.col("_words"), 2))
-    return worded.withColumn("_ngrams", F.concat("_words", "_pairs", _runs(F.col("_words"), 3))).drop("_words")
+    """``paragraphs`` with _pairs and _ngrams, the runs of one to three words; time grows with their length alone."""
+    worded = paragraphs.withColumn("_words", _words(F.col("_paragraph")))
+    for n, column in ((2, "_pairs"), (3, "_triples")):
+        worded = NGram(n=n, inputCol="_words", outputCol=column).transform(worded)
+    return worded.withColumn("_ngrams", F.concat("_words", "_pairs", "_triples")).drop("_words", "_triples")
 
 
 def _paragraphs(docs: DataFrame, text: str, stated: bool) -> DataFrame:
