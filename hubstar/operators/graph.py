@@ -35,9 +35,8 @@ def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("a").alias("x"), F.col("b").alias("y")).unionByName(
         e.select(F.col("b").alias("x"), F.col("a").alias("y")))
     m = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
-    out = both.where(F.col("y") > F.col("x")).join(m, "x").select(
+    return both.where(F.col("y") > F.col("x")).join(m, "x").select(
         F.col("y").alias("a"), F.col("m").alias("b"))
-    return out.distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -48,20 +47,24 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.where(F.col("a") != F.col("b")).distinct()
 
 
+def _digest(e: DataFrame) -> tuple:
+    """Size and hash of a set of distinct edges, equal for equal sets whatever their order."""
+    return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(vertex, component) for every vertex; component is the smallest vertex it connects to.
 
     ``vertices`` has a long column ``vertex``; ``edges`` has long ``src`` and ``dst``.
     """
     e = materialize(_normalised(edges), "components-edges")
-    count = e.count()
+    before = _digest(e)
     for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(e)), "components-edges")
-        n = nxt.count()
-        if n == count and nxt.exceptAll(e).isEmpty():
-            e = nxt
+        e = materialize(_small_star(_large_star(e)), "components-edges")
+        after = _digest(e)
+        if after == before:
             break
-        e, count = nxt, n
+        before = after
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     parent = e.groupBy("a").agg(F.min("b").alias("component"))

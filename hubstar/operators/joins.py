@@ -1,18 +1,9 @@
 """A left outer equi-join that stays balanced when one right-side key is huge.
 
-Adaptive execution splits skewed partitions of the preserved (left) side of
-a left outer join, but not of the right side. ``left_join_salting_hot_keys``
-counts right rows per key (a partial aggregate over one column), and keys
-with more than ``hot_rows`` rows are joined separately: their right rows are
-spread over ``ceil(count / hot_rows)`` salt values and each matching left row
-is repeated once per salt, so no task receives more than about ``hot_rows``
-right rows of one key. Every other key takes the ordinary join. A hot key
-always has matches, so its inner join gives exactly the left-join rows.
-When the count finds no hot key -- the usual case -- the plain join is
-returned and no salting stages are planned.
-
-The hot-key table has at most (right rows / ``hot_rows``) entries, which is
-the size bound that makes broadcasting it safe.
+Adaptive execution splits skewed partitions of both sides of an inner join, but
+of a left outer join only the preserved side. So matches come from an inner
+join, and left rows without a match from an anti-join against the right side's
+distinct keys.
 """
 
 from __future__ import annotations
@@ -20,32 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_ROWS = 1_000_000
-
-
-def left_join_salting_hot_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                               hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """``left`` left-outer-joined to ``right`` on ``left_key == right_key``; columns of both, left first."""
-    counts = right.where(F.col(right_key).isNotNull()).groupBy(F.col(right_key).alias("__hot_key")).agg(
-        F.count(F.lit(1)).alias("__n"))
-    hot_keys = counts.where(F.col("__n") > hot_rows).select(
-        "__hot_key", F.ceil(F.col("__n") / F.lit(hot_rows)).cast("int").alias("__salts"))
-    if hot_keys.isEmpty():
-        return left.join(right, left[left_key] == right[right_key], "left")
-    hot = F.broadcast(hot_keys)
 
-    lt = left.join(hot, left[left_key] == hot["__hot_key"], "left")
-    rt = right.join(hot, right[right_key] == hot["__hot_key"], "left")
-    cold_l = lt.where(F.col("__hot_key").isNull()).select(*left.columns)
-    cold_r = rt.where(F.col("__hot_key").isNull()).select(*right.columns)
-    cold = cold_l.join(cold_r, cold_l[left_key] == cold_r[right_key], "left")
+def balanced_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``left`` left-outer-joined to ``right`` on ``left_key == right_key``; columns of both, left first.
 
-    hot_l = lt.where(F.col("__hot_key").isNotNull()).select(
-        *left.columns, F.explode(F.sequence(F.lit(0), F.col("__salts") - 1)).alias("__salt_l"))
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in right.columns])
-    hot_r = rt.where(F.col("__hot_key").isNotNull()).select(
-        *right.columns, F.pmod(row_hash, F.col("__salts").cast("long")).cast("int").alias("__salt_r"))
-    salted = hot_l.join(hot_r, (hot_l[left_key] == hot_r[right_key])
-                        & (hot_l["__salt_l"] == hot_r["__salt_r"]), "inner")
-    cols = [*left.columns, *right.columns]
-    return cold.select(*cols).unionByName(salted.select(*cols))
+    Null keys match nothing. ``left`` is read twice, so it must give the same rows each time.
+    """
+    matched = left.join(right, left[left_key] == right[right_key], "inner")
+    keys = right.select(F.col(right_key).alias("__key")).distinct()
+    unmatched = left.join(keys, left[left_key] == keys["__key"], "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from hubstar import schemas
 from hubstar.functions.timestamps import parse_utc
-from hubstar.operators.joins import DEFAULT_HOT_ROWS, left_join_salting_hot_keys
+from hubstar.operators.joins import balanced_left_join
 from hubstar.operators.latest import latest_per_key
 from hubstar.operators.nested import dimension, flatten, prefixed
 
@@ -67,16 +67,14 @@ def prepared_issues(issues: DataFrame) -> DataFrame:
     )
 
 
-def fact_pr_issues(prs: DataFrame, issues: DataFrame, keep_unlabelled: bool = False,
-                   hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def fact_pr_issues(prs: DataFrame, issues: DataFrame, keep_unlabelled: bool = False) -> DataFrame:
     """The 56-column fact: PR rows per label, left-joined to issue rows by exact PR URL.
 
-    A PR URL carried by more than ``hot_rows`` issue rows is joined with
-    salting, so one heavily linked PR cannot overload a single task.
+    The join splits the rows of a heavily linked PR over several tasks.
     """
     left = _pr_rows(prs, keep_unlabelled)
     right = prepared_issues(issues)
-    joined = left_join_salting_hot_keys(left, right, "pr_url", "issue_pull_request_url", hot_rows)
+    joined = balanced_left_join(left, right, "pr_url", "issue_pull_request_url")
     return _explode_labels(joined, keep_unlabelled)
 
 

@@ -89,6 +89,16 @@ def test_stream_upsert_matches_batch(spark, split_raw, small, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert got.where("source = 'raw'").count() > 0
 
+    bad = landing.quarantined_lines(landing.classify(raw.where("entity = 'pull_request'")))
+    kept = spark.read.parquet(f"{out}/quarantine").select(bad.columns)
+    assert bad.count() > 0 and kept.exceptAll(bad).isEmpty() and bad.exceptAll(kept).isEmpty()
+
+    before = sorted(map(tuple, got.collect()))
+    through = raw_stream.compact_current_pull_requests(spark, out)
+    assert through >= 1 and raw_stream.compact_current_pull_requests(spark, out) == through
+    after = landing.current_pull_request_view(raw_stream.current_pull_requests(spark, out))
+    assert sorted(map(tuple, after.collect())) == before
+
 
 def test_hourly_activity_counts_updates(spark, split_raw, tmp_path):
     folder, raw = split_raw

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import pytest
 
+from hubstar.operators.joins import balanced_left_join
 from hubstar.plans import warehouse as wh
 from tests.builders import issue, issues_frame, label, milestone, prs_frame, pull_request
 
@@ -102,16 +103,19 @@ def test_timestamps_parse_strictly(spark):
     assert got[2:] == [None] * 6
 
 
-def test_salted_hot_keys_give_the_same_fact(case):
+def test_repeated_issue_rows_of_one_pull_request_all_join(case):
     prs, issues = case
-    plain = wh.fact_pr_issues(prs, issues, keep_unlabelled=True)
-    salted = wh.fact_pr_issues(prs, issues, keep_unlabelled=True, hot_rows=1)
-    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    linked = issues.where("id = 14")
+    for _ in range(6):
+        linked = linked.unionByName(linked)
+    fact = wh.fact_pr_issues(prs, linked, keep_unlabelled=True)
+    per_pr = {r["pr_id"]: r["count"] for r in fact.groupBy("pr_id").count().collect()}
+    assert per_pr == {1: 2, 2: 2, 3: 1, 4: 64, 5: 1, 6: 1}
 
 
-def test_salted_hot_keys_on_tables(spark, small):
-    prs = spark.read.parquet(f"{small}/pull_requests.parquet")
-    issues = spark.read.parquet(f"{small}/issues.parquet")
-    plain = wh.fact_pr_issues(prs, issues)
-    salted = wh.fact_pr_issues(prs, issues, hot_rows=1)
-    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+def test_balanced_join_is_a_left_join(spark):
+    left = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None), (4, None)], "id int, k string")
+    right = spark.createDataFrame([("a", 7), ("a", 7), (None, 8), ("c", 9)], "j string, v int")
+    got = balanced_left_join(left, right, "k", "j").collect()
+    want = left.join(right, left["k"] == right["j"], "left").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
