@@ -64,22 +64,23 @@ def gram_matrix(vectors: DataFrame, dims: int) -> np.ndarray:
     return out.reshape(dims, dims)
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Places of the k highest scores, ties to the smaller id."""
-    if len(scores) > k:
+def _best(scores: np.ndarray, ids: np.ndarray, k: int, unique: bool) -> np.ndarray:
+    """Places of the k highest scores of different ids, ties to the smaller id. ``unique``: no id repeats."""
+    if unique and len(scores) > k:
         least = np.partition(scores, -k)[-k]
         some = np.flatnonzero(scores >= least)
         return some[np.lexsort((ids[some], -scores[some]))[:k]]
-    return np.lexsort((ids, -scores))[:k]
+    order = np.lexsort((ids, -scores))
+    return order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
 
 
 def top_inner_products(vectors: DataFrame, queries: Column, k: int = 5, key: str = "vec_id",
                        vector: str = "embedding", scale: int = 256) -> DataFrame:
-    """(query_id, rank, key, score): for each row where ``queries`` holds, the k other rows of highest score.
+    """(query_id, rank, key, score): for each key with a row where ``queries`` holds, the k other keys of highest score.
 
     The score is the inner product of the vectors' quantized components. Equal
-    scores rank by the smaller key. Keys identify rows; equal keys are the same
-    row to a query. Vectors that are null, empty, of another dimension than
+    scores rank by the smaller key. Rows with equal keys count as one that has
+    all their vectors, and two keys score by their best pair. Vectors that are null, empty, of another dimension than
     most, or hold a null or non-finite component take no part, nor do null
     keys. Fewer than k others give as many ranks.
     """
@@ -98,9 +99,10 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 5, key: str
     count = rows.count()
     by_length = rows.select("id", "vector", length.alias("length")).repartitionByRange(
         count // BLOCK + 1, F.desc("length"), "id").sortWithinPartitions(F.desc("length"), "id")
-    blocks = materialize(by_length.mapInArrow(_blocks(BLOCK), BLOCKS), "search-blocks")
-    first = blocks.orderBy(F.desc("longest"), "least_id").limit(1)
-    rest = blocks.join(first.select("least_id"), "least_id", "left_anti")
+    blocks = by_length.mapInArrow(_blocks(BLOCK), BLOCKS).withColumn("block", F.monotonically_increasing_id())
+    blocks = materialize(blocks, "search-blocks")
+    first = blocks.orderBy(F.desc("longest"), "block").limit(1)
+    rest = blocks.join(first.select("block"), "block", "left_anti")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,8 +117,9 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 5, key: str
         return met.repartition(F.col("q_least_id"), F.col("least_id")).select(
             "q_ids", "q_matrix", "q_floors", "ids", "matrix").mapInArrow(compare, FOUND)
 
-    asks = rows.where("asks").select("id", "vector", length.alias("length"), F.lit(float("-inf")).alias("floor"))
-    seeds = materialize(search(asks.mapInArrow(_blocks(QUERY_BLOCK), BLOCKS), first), "search-seeds")
+    asks = rows.where("asks").select("id", "vector").distinct().select("id", "vector", length.alias("length"), F.lit(float("-inf")).alias("floor"))
+    seeds = search(asks.mapInArrow(_blocks(QUERY_BLOCK), BLOCKS), first)
+    seeds = materialize(seeds.groupBy("query_id", "id").agg(F.max("score").alias("score")), "search-seeds")
     floors = seeds.groupBy("query_id").agg(F.when(F.count("score") >= k, F.min("score")).alias("kth"))
     ready = asks.join(floors, asks["id"] == floors["query_id"], "left").select(
         "id", "vector", "length", F.coalesce(F.col("kth").cast("double"), "floor").alias("floor"))
@@ -124,7 +127,8 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 5, key: str
     ready = ready.repartitionByRange(count // 50 // QUERY_BLOCK + 1, F.col("floor") / F.col("length"), "id")
     more = search(materialize(ready.mapInArrow(_blocks(QUERY_BLOCK), BLOCKS), "search-queries"), rest)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return seeds.union(more).withColumn("rank", rank).where(F.col("rank") <= k).select(
+    found = seeds.union(more).groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(key), "score")
 
 
@@ -157,6 +161,7 @@ def _compare(row: dict, dims: int, rotation: np.ndarray, head: int, k: int) -> t
     q_ids, ids = np.frombuffer(row["q_ids"], "<i8"), np.frombuffer(row["ids"], "<i8")
     q, c = (np.frombuffer(row[m], "<f8").reshape(-1, dims) for m in ("q_matrix", "matrix"))
     floor = np.frombuffer(row["q_floors"], "<f8")
+    unique = len(np.unique(ids)) == len(ids)
     q_turned, c_turned = q @ rotation, c @ rotation
     q_rest, c_rest = (np.sqrt((m[:, head:] ** 2).sum(1)) for m in (q_turned, c_turned))
     found: list[tuple[np.ndarray, ...]] = []
@@ -170,7 +175,7 @@ def _compare(row: dict, dims: int, rotation: np.ndarray, head: int, k: int) -> t
         near = near[:, some] & (ids[some] != q_ids[part, None])
         for j in np.flatnonzero(near.any(1)):
             at = np.flatnonzero(near[j])
-            best = at[_best(scores[j, at], ids[some[at]], k)]
+            best = at[_best(scores[j, at], ids[some[at]], k, unique)]
             found.append((np.full(len(best), q_ids[i + j]), ids[some[best]], scores[j, best].astype(np.int64)))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 3
 

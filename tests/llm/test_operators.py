@@ -154,3 +154,17 @@ def test_search_is_exact(spark):
     want = {(q, n + 1, int(i), int(m[q] @ m[i])) for q in range(0, 300, 50) for n, i in enumerate(
         [i for i in np.lexsort((np.arange(300), -(m @ m[q]))) if i != q][:5])}
     assert {tuple(r) for r in got.collect()} == want
+
+
+def test_search_with_repeated_keys(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK", 32)
+    vectors = np.random.default_rng(6).normal(size=(200, 8)) * np.linspace(3, 1, 200)[:, None]
+    keys = [i % 100 for i in range(200)]  # a long and a short vector each, so blocks share their smallest key
+    rows = [(k, v.tolist()) for k, v in zip(keys, vectors, strict=True)] * 2
+    got = topk.top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
+    m = np.floor(256 * vectors)
+    scores = (m @ m.T).reshape(2, 100, 2, 100).max((0, 2))
+    want = {(q, n + 1, int(i), int(scores[q, i])) for q in (0, 50) for n, i in enumerate(
+        [i for i in np.lexsort((np.arange(100), -scores[q])) if i != q][:5])}
+    found = [tuple(r) for r in got.collect()]
+    assert len(found) == 10 and set(found) == want
