@@ -7,6 +7,9 @@ bounded sample of the corpus's other paragraphs for the class "unknown". How
 sure it must be is set on held-out paragraphs, so that at most ``FALSE`` of those
 without a known licence pass. A prediction counts only if the paragraph also
 contains most of one of that family's notices.
+
+A paragraph is a line, or lines that a sentence runs through: notices are often
+wrapped, and stand in comments.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubstar.llm.batches import text_column
@@ -35,6 +38,10 @@ NOTICES = {
         "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+        "permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
@@ -44,6 +51,8 @@ NOTICES = {
     ],
     "lgpl": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation.",
         "SPDX-License-Identifier: LGPL-2.1-or-later",
     ],
     "bsd": [
@@ -84,9 +93,12 @@ OTHERS = [
 
 FAMILIES = [*NOTICES, "unknown"]
 
-#: A paragraph without any of these words has no notice.
+#: Words that speak of licensing, whether or not a known licence is stated.
 TERMS = r"(?i)licen[sc]|copyright|permission|permitted|redistribut|public\P{L}+domain|warrant"
 
+#: Signs that begin or end the lines of comments, and the end of a line that ends a sentence.
+COMMENT, ENDS = r"^\s*(?:(?:[#*;%>|]+|//+|/\*+|--+|<!--|\(\*)\s*)+|\s*(?:\*+/|-->|\*\))?\s*$", r"[.!?:。！？][\p{Pe}\p{Pf}\"']*$"
+
 #: Most paragraphs of the corpus to learn "unknown" from; variants of each notice; share of false licences allowed.
 SAMPLE, VARIANTS, FALSE = 2000, 60, 0.01
 
@@ -107,13 +119,27 @@ def _with_ngrams(paragraphs: DataFrame) -> DataFrame:
 
 
 def _paragraphs(docs: DataFrame, text: str, stated: bool) -> DataFrame:
-    """Paragraphs (lines) with or without ``TERMS``, as _paragraph beside the columns of ``docs`` but its text."""
+    """Lines that pass ``TERMS`` or do not, as _paragraph beside the columns of ``docs`` but its text.
+
+    With ``stated`` also the runs of lines that one sentence or more run
+    through. _run numbers them, and _lines is the number of lines: 1 for a line.
+    """
     whole = text_column(docs, text)
-    if stated:
-        docs = docs.where(whole.rlike(TERMS))
-    lines = docs.withColumn("_paragraph", F.explode(F.split(whole, "\n"))).drop(text)
-    fits = F.col("_paragraph").rlike(TERMS)
-    return lines.where(fits if stated else ~fits & F.col("_paragraph").rlike(r"\p{L}"))
+    if not stated:
+        lines = docs.withColumn("_paragraph", F.explode(F.split(whole, "\n"))).drop(text)
+        return lines.where(~F.col("_paragraph").rlike(TERMS) & F.col("_paragraph").rlike(r"\p{L}"))
+    lines = F.transform(F.split(whole, r"\r?\n"), lambda x: F.regexp_replace(x, COMMENT, ""))
+    # A line feed stays within a run; a form feed parts runs: after the end of a sentence, and at blank lines.
+    marked = F.array_join(F.transform(lines, lambda x: F.when(x == "", "\f").when(
+        x.rlike(ENDS), F.concat(F.translate(x, "\f", " "), F.lit("\f"))).otherwise(F.translate(x, "\f", " "))), "\n")
+    runs = docs.where(whole.rlike(TERMS)).withColumn("_text", F.explode(F.split(marked, "\f"))).drop(text)
+    runs = runs.withColumn("_text", F.regexp_replace("_text", r"^\n+|\n+$", ""))
+    runs = runs.where(F.translate("_text", "\n", " ").rlike(TERMS)).withColumn("_run", F.monotonically_increasing_id())
+    parts = F.split("_text", "\n")
+    joined = F.struct(F.size(parts).alias("_lines"), F.translate("_text", "\n", " ").alias("_paragraph"))
+    single = F.transform(F.filter(parts, lambda x: x.rlike(TERMS)), lambda x: F.struct(F.lit(1).alias("_lines"), x.alias("_paragraph")))
+    units = F.when(F.size(parts) > 1, F.concat(F.array(joined), single)).otherwise(F.array(joined))
+    return runs.withColumn("_unit", F.explode(units)).select("*", "_unit.*").drop("_unit", "_text")
 
 
 def training_paragraphs(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -148,10 +174,11 @@ def train(docs: DataFrame, text: str = "text") -> tuple[PipelineModel, float]:
 
 
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, family, probability, confirmed, paragraph) for every paragraph that speaks of licensing.
+    """(key, family, probability, confirmed, paragraph) for every paragraph that states a licence or speaks of licensing.
 
     family is "unknown" where the classifier is not sure enough or no notice of
-    the family confirms it. Null texts have no paragraphs; keys may repeat or
+    the family confirms it. Lines that state a licence come by themselves; the
+    run of lines that they are in comes if it states another. Null texts have no paragraphs; keys may repeat or
     be null; an empty table gives no rows.
     """
     model, least = train(docs, text)
@@ -166,7 +193,16 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     judged = found.withColumn("at", at).join(F.broadcast(pairs), "at").withColumn("confirmed", share >= CONFIRM)  # one row a family
     sure = (F.col("probability") >= least) & F.col("confirmed")
     family = F.when(sure, F.element_at(F.array(*map(F.lit, NOTICES)), F.col("at"))).otherwise("unknown")
-    return judged.select(key, family.alias("family"), "probability", "confirmed", F.col("_paragraph").alias("paragraph"))
+    judged = judged.withColumn("family", family)
+    # The lines of a run are few rows, so a window over them is small.
+    run = Window.partitionBy("_run")
+    by_line = F.collect_set(F.when((F.col("_lines") == 1) & (F.col("family") != "unknown"), F.col("family"))).over(run)
+    by_run = F.max((F.col("_lines") > 1) & (F.col("family") != "unknown")).over(run)
+    judged = judged.withColumn("_by_line", by_line).withColumn("_by_run", by_run)
+    new = (F.col("family") != "unknown") & ((F.col("_lines") == 1) | ~F.array_contains("_by_line", F.col("family")))
+    mentioned = (F.col("family") == "unknown") & (F.col("_lines") == 1) & ~F.col("_by_run") & F.col("_paragraph").rlike(TERMS)
+    return judged.where(new | mentioned).select(
+        key, "family", "probability", "confirmed", F.col("_paragraph").alias("paragraph"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,6 +144,32 @@ def test_licenses(docs):
     assert [(r["doc_id"], r["family"]) for r in found] == [(11, "mit")]
 
 
+#: The usual notices at their usual width.
+STATED = {
+    "mit": """Copyright (c) 2020 The Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+    "gpl": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""",
+    "bsd": """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are
+ * met:""",
+}
+
+
+def test_wrapped_notices(spark):
+    rows = [(i, f"Some text stands before it.\n{t}\n\nAnd some after it.") for i, t in enumerate(STATED.values())]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("family != 'unknown'")
+    assert sorted((r["doc_id"], r["family"]) for r in found.collect()) == [(i, f.strip()) for i, f in enumerate(STATED)]
+
+
 def test_search_is_exact(spark):
     rng = np.random.default_rng(5)
     vectors = [rng.normal(size=8).astype(float).tolist() for _ in range(300)]
