@@ -45,12 +45,14 @@ NOTICES = {
     ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
+        "Licensed under the GNU GPL v3.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation.",
     ],
     "lgpl": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+        "Licensed under the GNU LGPL v2.1.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
         "Public License as published by the Free Software Foundation.",
         "SPDX-License-Identifier: LGPL-2.1-or-later",
@@ -63,6 +65,7 @@ NOTICES = {
     ],
     "mpl-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Licensed under the MPL 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
     ],
     "cc-by": [
@@ -79,6 +82,7 @@ NOTICES = {
     ],
     "public-domain": [
         "This work is released into the public domain.",
+        "Licensed under CC0 1.0.",
         "SPDX-License-Identifier: CC0-1.0",
     ],
 }
@@ -96,6 +100,13 @@ FAMILIES = [*NOTICES, "unknown"]
 #: Words that speak of licensing, whether or not a known licence is stated.
 TERMS = r"(?i)licen[sc]|copyright|permission|permitted|redistribut|public\P{L}+domain|warrant"
 
+#: Names of the families, which can state a licence without any of ``TERMS``. "mit" and "by" are also common words.
+NAMES = (r"(?i:apache|mozilla|creative\P{L}+commons|free\P{L}+software|public\P{L}+domain)"
+         r"|(?<!\p{L})(?:MIT|(?i:gnu|[al]?gpl|bsd|mpl|cc0|cc\P{L}+by))(?!\p{L})")
+
+#: A paragraph without any of these has no notice.
+GATE = f"{NAMES}|{TERMS}"
+
 #: Signs that begin or end the lines of comments, and the end of a line that ends a sentence.
 COMMENT, ENDS = r"^\s*(?:(?:[#*;%>|]+|//+|/\*+|--+|<!--|\(\*)\s*)+|\s*(?:\*+/|-->|\*\))?\s*$", r"[.!?:。！？][\p{Pe}\p{Pf}\"']*$"
 
@@ -119,7 +130,7 @@ def _with_ngrams(paragraphs: DataFrame) -> DataFrame:
 
 
 def _paragraphs(docs: DataFrame, text: str, stated: bool) -> DataFrame:
-    """Lines that pass ``TERMS`` or do not, as _paragraph beside the columns of ``docs`` but its text.
+    """Lines that pass ``GATE`` or do not, as _paragraph beside the columns of ``docs`` but its text.
 
     With ``stated`` also the runs of lines that one sentence or more run
     through. _run numbers them, and _lines is the number of lines: 1 for a line.
@@ -127,17 +138,17 @@ def _paragraphs(docs: DataFrame, text: str, stated: bool) -> DataFrame:
     whole = text_column(docs, text)
     if not stated:
         lines = docs.withColumn("_paragraph", F.explode(F.split(whole, "\n"))).drop(text)
-        return lines.where(~F.col("_paragraph").rlike(TERMS) & F.col("_paragraph").rlike(r"\p{L}"))
+        return lines.where(~F.col("_paragraph").rlike(GATE) & F.col("_paragraph").rlike(r"\p{L}"))
     lines = F.transform(F.split(whole, r"\r?\n"), lambda x: F.regexp_replace(x, COMMENT, ""))
     # A line feed stays within a run; a form feed parts runs: after the end of a sentence, and at blank lines.
     marked = F.array_join(F.transform(lines, lambda x: F.when(x == "", "\f").when(
         x.rlike(ENDS), F.concat(F.translate(x, "\f", " "), F.lit("\f"))).otherwise(F.translate(x, "\f", " "))), "\n")
-    runs = docs.where(whole.rlike(TERMS)).withColumn("_text", F.explode(F.split(marked, "\f"))).drop(text)
+    runs = docs.where(whole.rlike(GATE)).withColumn("_text", F.explode(F.split(marked, "\f"))).drop(text)
     runs = runs.withColumn("_text", F.regexp_replace("_text", r"^\n+|\n+$", ""))
-    runs = runs.where(F.translate("_text", "\n", " ").rlike(TERMS)).withColumn("_run", F.monotonically_increasing_id())
+    runs = runs.where(F.translate("_text", "\n", " ").rlike(GATE)).withColumn("_run", F.monotonically_increasing_id())
     parts = F.split("_text", "\n")
     joined = F.struct(F.size(parts).alias("_lines"), F.translate("_text", "\n", " ").alias("_paragraph"))
-    single = F.transform(F.filter(parts, lambda x: x.rlike(TERMS)), lambda x: F.struct(F.lit(1).alias("_lines"), x.alias("_paragraph")))
+    single = F.transform(F.filter(parts, lambda x: x.rlike(GATE)), lambda x: F.struct(F.lit(1).alias("_lines"), x.alias("_paragraph")))
     units = F.when(F.size(parts) > 1, F.concat(F.array(joined), single)).otherwise(F.array(joined))
     return runs.withColumn("_unit", F.explode(units)).select("*", "_unit.*").drop("_unit", "_text")
 

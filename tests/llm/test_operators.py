@@ -144,7 +144,7 @@ def test_licenses(docs):
     assert [(r["doc_id"], r["family"]) for r in found] == [(11, "mit")]
 
 
-#: The usual notices at their usual width.
+#: The usual notices at their usual width, and short ones without the word "licence".
 STATED = {
     "mit": """Copyright (c) 2020 The Authors
 
@@ -161,15 +161,22 @@ furnished to do so, subject to the following conditions:""",
     "bsd": """ * Redistribution and use in source and binary forms, with or without
  * modification, are permitted provided that the following conditions are
  * met:""",
+    "cc-by-sa": "This text is available under CC BY-SA 4.0.",
+    "gpl ": "Distributed under the GNU GPL v3.",
 }
 
 
-def test_wrapped_notices(spark):
+def test_wrapped_and_short_notices(spark):
     rows = [(i, f"Some text stands before it.\n{t}\n\nAnd some after it.") for i, t in enumerate(STATED.values())]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("family != 'unknown'")
     assert sorted((r["doc_id"], r["family"]) for r in found.collect()) == [(i, f.strip()) for i, f in enumerate(STATED)]
 
 
+def test_no_notice_fails_the_gate(spark):
+    notices = spark.createDataFrame([(n,) for family in licenses.NOTICES.values() for n in family], "notice string")
+    assert notices.where(~F.col("notice").rlike(licenses.GATE)).count() == 0
+
+
 def test_search_is_exact(spark):
     rng = np.random.default_rng(5)
     vectors = [rng.normal(size=8).astype(float).tolist() for _ in range(300)]
