@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubstar.llm.batches import WORD, text_column
+from hubstar.session import numbered
 
 #: Buckets of the shuffled order within a source.
 BUCKETS = 4096
@@ -52,7 +53,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], budget: float,
 
 
 def fair_queue(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget: float = 1.5, repeats: int = 2,
-               key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 17) -> DataFrame:
+               key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 17,
+               row: str | None = None) -> DataFrame:
     """For every row of ``docs``: key, source, size (words), source_size, target, taken and virtual_finish.
 
     taken counts the words that the mix takes of the row over all its repeats.
@@ -61,9 +63,11 @@ def fair_queue(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget:
     repeat. The shuffle depends on ``seed``, keys, sources and sizes alone, so
     reruns agree; rows equal in all of these are interchangeable. A null text
     or one without words has size 0 and is never taken; null keys and sources
-    are values like any other. An empty table gives no rows.
+    are values like any other. ``row`` names a column that numbers the rows: it
+    comes along, and orders rows that are otherwise equal. An empty table gives no rows.
     """
-    sized = docs.select(docs[key].alias("key"), docs[source].cast("string").alias("source"),
+    own = [row] if row else []
+    sized = docs.select(*own, docs[key].alias("key"), docs[source].cast("string").alias("source"),
                         F.regexp_count(text_column(docs, text), F.lit(WORD)).cast("long").alias("size"))
     mixed = F.xxhash64(F.lit(seed), "key", "source", "size")
     sized = sized.withColumn("place", mixed).withColumn("bucket", F.pmod(mixed, F.lit(BUCKETS)))
@@ -73,7 +77,7 @@ def fair_queue(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget:
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, budget, repeats)
     facts = offsets.alias("o").join(targets.alias("t"), F.expr("o.source <=> t.source")).select("o.*", *[
         f"t.{c}" for c in ("source_size", "weight", "target")])
-    within = Window.partitionBy("source", "bucket").orderBy("place", "key", "size").rowsBetween(
+    within = Window.partitionBy("source", "bucket").orderBy("place", "key", "size", *own).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     queued = sized.withColumn("sent", F.sum("size").over(within)).alias("d").join(
         facts.alias("f"), F.expr("d.source <=> f.source AND d.bucket = f.bucket"))
@@ -84,26 +88,26 @@ def fair_queue(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget:
         """Words of the row before the cut, in this repeat of the source."""
         return F.least(F.greatest(cut - F.lit(turn) * F.col("source_size") - (end - F.col("size")), F.lit(0)), "size")
 
-    return queued.select(F.col("d.key").alias(key), F.col("d.source").alias(source), "size", "source_size", "target",
+    return queued.select(*own, F.col("d.key").alias(key), F.col("d.source").alias(source), "size", "source_size", "target",
                          sum((taken(t) for t in range(1, repeats)), taken(0)).cast("long").alias("taken"),
                          (end / F.col("weight")).alias("virtual_finish"))
 
 
-def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def mix(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """The mixed corpus: rows of ``docs`` as often as the queue sends them, sorted by virtual finish time.
 
     A row that the cut leaves a part of appears with the first words of its
-    text, joined by spaces. Keys must identify rows for the texts to be found
-    again; rows with a null key are left out. Options are those of ``fair_queue``.
+    text, joined by spaces. Keys may repeat or be null. Options are those of ``fair_queue``.
     """
-    queue = fair_queue(docs, key=key, text=text, **options).where("taken > 0").select(
-        F.col(key).alias("_key"), F.col("size").alias("_size"), F.col("taken").alias("_taken"),
+    rows = numbered(docs, "_row")
+    queue = fair_queue(rows, text=text, row="_row", **options).where("taken > 0").select(
+        "_row", F.col("size").alias("_size"), F.col("taken").alias("_taken"),
         F.col("virtual_finish").alias("_time"))
     turns = F.sequence(F.lit(0), F.floor((F.col("_taken") - 1) / F.col("_size")).cast("int"))
-    sent = docs.join(queue, docs[key] == F.col("_key")).withColumn("_turn", F.explode(turns))
+    sent = rows.join(queue, "_row").withColumn("_turn", F.explode(turns))
     left = F.col("_taken") - F.col("_turn") * F.col("_size")
-    first = F.array_join(F.slice(F.regexp_extract_all(docs[text], F.lit(WORD), F.lit(0)), 1, left.cast("int")), " ")
-    return sent.withColumn(text, F.when(left < F.col("_size"), first).otherwise(docs[text])).orderBy(
+    first = F.array_join(F.slice(F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0)), 1, left.cast("int")), " ")
+    return sent.withColumn(text, F.when(left < F.col("_size"), first).otherwise(F.col(text))).orderBy(
         "_turn", "_time").select(*docs.columns)
 
 

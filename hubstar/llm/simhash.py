@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from hubstar.llm.batches import slices, text_column
 from hubstar.operators.graph import connected_components
-from hubstar.session import materialize
+from hubstar.session import materialize, numbered
 
 #: Positional bytes of an index entry: every triple within either half.
 TRIPLES = [t for half in ((0, 1, 2, 3), (4, 5, 6, 7)) for t in combinations(half, 3)]
@@ -113,13 +113,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3,
                          bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest key.
+    """``docs`` with one row of each group of near duplicates, the one with the smallest key, null last.
 
-    Rows with equal keys count as one document; rows without a key stay.
+    Rows are told apart by themselves: equal or missing keys neither join nor part them.
     """
-    found = near_duplicates(docs, key, text, shingle, bits)
-    copies = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_copy")).distinct()
-    return docs.join(copies, docs[key] == F.col("_copy"), "left_anti")
+    rows = numbered(docs, "_row")
+    found = near_duplicates(rows, "_row", text, shingle, bits).select("_row", "component_id")
+    order = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"), F.col("_row").alias("row"))
+    kept = found.join(rows.select("_row", key), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(kept.select(F.col("first.row").alias("_row")), "_row", "left_semi").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

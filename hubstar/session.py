@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every hubstar session wants: adaptive execution re-plans joins and
 # shuffle sizes from runtime statistics, and UTC keeps date arithmetic on
@@ -72,3 +73,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, column: str) -> DataFrame:
+    """``df`` as a written table in which ``column`` numbers the rows, so that every read gives the same numbers."""
+    return materialize(df.withColumn(column, F.monotonically_increasing_id()), "numbered-rows")

@@ -89,6 +89,22 @@ def test_mix_meets_targets(docs, empty):
     assert mixing.fair_queue(empty).count() == 0 and mixing.mix(docs).columns == docs.columns
 
 
+def test_mix_sends_every_row_by_itself(spark):
+    rows = [(k, f"w{i}\n  b{i}\tc{i}", "s") for i, k in enumerate([None, None, 1, 1, 1, 2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sent = [r["text"] for r in mixing.mix(docs, budget=1.5, repeats=2).collect()]
+    assert sum(len(t.split()) for t in sent) == 27 and all(1 <= sent.count(t) <= 2 for _, t, _ in rows)
+
+
+def test_clean_rows_stay_beside_rejected_ones_of_their_key(spark):
+    good = [" ".join(f"{w}{i}" for i in range(60)) for w in ("a", "b")]
+    docs = spark.createDataFrame([(1, good[0], "en"), (1, "too short", "en"), (2, good[1], "en"), (2, good[0], "en"), (None, "short", "en")],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r["text"] for r in quality.drop_low_quality(docs).collect()) == sorted([*good, good[0]])
+    assert sorted((r["doc_id"], r["text"]) for r in simhash.drop_near_duplicates(docs.where("doc_id > 0")).collect()) == [
+        (1, good[0]), (1, "too short"), (2, good[1])]
+
+
 def test_near_duplicates(docs, empty):
     rows = {r["doc_id"]: r for r in simhash.near_duplicates(docs).collect()}
     prints = {i: r["fingerprint"] & (1 << 64) - 1 for i, r in rows.items()}
