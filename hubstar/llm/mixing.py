@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hubstar.llm.batches import WORD, text_column
+from hubstar.llm.batches import SPACE, WORD, text_column
 from hubstar.session import numbered
 
 #: Buckets of the shuffled order within a source.
@@ -96,8 +96,8 @@ def fair_queue(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget:
 def mix(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """The mixed corpus: rows of ``docs`` as often as the queue sends them, sorted by virtual finish time.
 
-    A row that the cut leaves a part of appears with the first words of its
-    text, joined by spaces. Keys may repeat or be null. Options are those of ``fair_queue``.
+    A row that the cut leaves a part of appears with its text up to the end of
+    the last word taken. Keys may repeat or be null. Options are those of ``fair_queue``.
     """
     rows = numbered(docs, "_row")
     queue = fair_queue(rows, text=text, row="_row", **options).where("taken > 0").select(
@@ -106,7 +106,8 @@ def mix(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     turns = F.sequence(F.lit(0), F.floor((F.col("_taken") - 1) / F.col("_size")).cast("int"))
     sent = rows.join(queue, "_row").withColumn("_turn", F.explode(turns))
     left = F.col("_taken") - F.col("_turn") * F.col("_size")
-    first = F.array_join(F.slice(F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0)), 1, left.cast("int")), " ")
+    words = F.regexp_extract_all(F.col(text), F.lit(f"[{SPACE}]*{WORD}"), F.lit(0))  # each with the space before it
+    first = F.array_join(F.slice(words, 1, left.cast("int")), "")
     return sent.withColumn(text, F.when(left < F.col("_size"), first).otherwise(F.col(text))).orderBy(
         "_turn", "_time").select(*docs.columns)
 

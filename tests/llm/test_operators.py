@@ -94,6 +94,9 @@ def test_mix_sends_every_row_by_itself(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     sent = [r["text"] for r in mixing.mix(docs, budget=1.5, repeats=2).collect()]
     assert sum(len(t.split()) for t in sent) == 27 and all(1 <= sent.count(t) <= 2 for _, t, _ in rows)
+    cut = [r["text"] for r in mixing.mix(docs, budget=0.4, repeats=2).collect()]  # 7.2 of 18 words
+    assert sum(len(t.split()) for t in cut) == 7 and all(any(t.startswith(c) for _, t, _ in rows) for c in cut)
+    assert len(cut) == 3
 
 
 def test_clean_rows_stay_beside_rejected_ones_of_their_key(spark):
