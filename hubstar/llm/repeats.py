@@ -1,10 +1,10 @@
 """Remove passages that an earlier document already has, byte by byte.
 
 For each place of a text, the longest previous factor is the longest string
-that starts there and also starts in an earlier document. It is read off the
-suffix array: among the neighbours in suffix order, the nearest ones with a
-smaller document hold the longest such match. Every string of at least
-``LENGTH`` bytes with an earlier match is removed; its first occurrence stays.
+that starts there and also starts in an earlier document. Every such string of
+at least ``LENGTH`` bytes is removed; its first occurrence stays. Only whether a
+factor reaches ``LENGTH`` matters, so its own length is not computed: strings of
+``LENGTH`` bytes are sorted, and of equal ones the smallest document's stay.
 
 One suffix array over a corpus would need every suffix in one order. This job
 needs only suffixes that can match, and only their first ``LENGTH`` bytes:
