@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubstar.llm.batches import SPACE, WORD, text_column
-from hubstar.session import numbered
+from hubstar.session import materialize
 
-#: Buckets of the shuffled order within a source.
-BUCKETS = 4096
+#: Buckets of the shuffled order within a source; a task handles whole buckets.
+BUCKETS = 1 << 16
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], budget: float, repeats: int) -> DataFrame:
@@ -52,35 +52,29 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], budget: float,
         "source", "source_size", "weight", F.least("most", F.col("ends") * F.col("weight")).alias("target"))
 
 
-def fair_queue(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget: float = 1.5, repeats: int = 2,
-               key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 17,
-               row: str | None = None) -> DataFrame:
-    """For every row of ``docs``: key, source, size (words), source_size, target, taken and virtual_finish.
+def _sized(docs: DataFrame, key: str, source: str, text: str, seed: int, *more: Column) -> DataFrame:
+    """Rows with their number of words and their place in the shuffled order of their source."""
+    place = F.xxhash64(F.lit(seed), "key", "source", "size")
+    return docs.select(docs[key].alias("key"), docs[source].cast("string").alias("source"),
+                       F.regexp_count(text_column(docs, text), F.lit(WORD)).cast("long").alias("size"),
+                       F.xxhash64(docs[text].cast("string")).alias("tie"), *more).withColumns(
+        {"place": place, "bucket": F.pmod(place, F.lit(BUCKETS)), "line": _line()})
 
-    taken counts the words that the mix takes of the row over all its repeats.
-    The document at a source's cut gives only its first words, so each source
-    meets its target to the word. virtual_finish is the row's time in the first
-    repeat. The shuffle depends on ``seed``, keys, sources and sizes alone, so
-    reruns agree; rows equal in all of these are interchangeable. A null text
-    or one without words has size 0 and is never taken; null keys and sources
-    are values like any other. ``row`` names a column that numbers the rows: it
-    comes along, and orders rows that are otherwise equal. An empty table gives no rows.
-    """
-    own = [row] if row else []
-    sized = docs.select(*own, docs[key].alias("key"), docs[source].cast("string").alias("source"),
-                        F.regexp_count(text_column(docs, text), F.lit(WORD)).cast("long").alias("size"))
-    mixed = F.xxhash64(F.lit(seed), "key", "source", "size")
-    sized = sized.withColumn("place", mixed).withColumn("bucket", F.pmod(mixed, F.lit(BUCKETS)))
-    parts = sized.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
-    before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select("source", "bucket", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("base"))
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, budget, repeats)
-    facts = offsets.alias("o").join(targets.alias("t"), F.expr("o.source <=> t.source")).select("o.*", *[
-        f"t.{c}" for c in ("source_size", "weight", "target")])
-    within = Window.partitionBy("source", "bucket").orderBy("place", "key", "size", *own).rowsBetween(
+
+def _line() -> Column:
+    """The source as a value that is never null, so that joins and windows can share one partitioning."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+
+
+def _queued(sized: DataFrame, weights: tuple[float, ...], budget: float, repeats: int) -> DataFrame:
+    """``sized`` with source_size, target, taken and virtual_finish. Its rows are shuffled once."""
+    parts = materialize(sized.groupBy("line", "source", "bucket").agg(F.sum("size").alias("words")), "queue-parts")
+    before = Window.partitionBy("line").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("line", "bucket", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("base"))
+    targets = source_targets(parts.groupBy("source").agg(F.sum("words").alias("source_size")), weights, budget, repeats)
+    facts = offsets.join(targets.withColumn("line", _line()).drop("source"), "line")
+    within = Window.partitionBy("line", "bucket").orderBy("place", "key", "size", "tie").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    queued = sized.withColumn("sent", F.sum("size").over(within)).alias("d").join(
-        facts.alias("f"), F.expr("d.source <=> f.source AND d.bucket = f.bucket"))
     end = F.col("base") + F.col("sent")
     cut = F.floor("target")
 
@@ -88,28 +82,47 @@ def fair_queue(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget:
         """Words of the row before the cut, in this repeat of the source."""
         return F.least(F.greatest(cut - F.lit(turn) * F.col("source_size") - (end - F.col("size")), F.lit(0)), "size")
 
-    return queued.select(*own, F.col("d.key").alias(key), F.col("d.source").alias(source), "size", "source_size", "target",
-                         sum((taken(t) for t in range(1, repeats)), taken(0)).cast("long").alias("taken"),
-                         (end / F.col("weight")).alias("virtual_finish"))
+    return sized.withColumn("sent", F.sum("size").over(within)).join(facts, ["line", "bucket"]).withColumns({
+        "taken": sum((taken(t) for t in range(1, repeats)), taken(0)).cast("long"),
+        "virtual_finish": end / F.col("weight")})
+
+
+def fair_queue(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget: float = 1.5, repeats: int = 2,
+               key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 17) -> DataFrame:
+    """For every row of ``docs``: key, source, size (words), source_size, target, taken and virtual_finish.
+
+    taken counts the words that the mix takes of the row over all its repeats.
+    The document at a source's cut gives only its first words, so each source
+    meets its target to the word. virtual_finish is the row's time in the first
+    repeat. The shuffle depends on ``seed``, keys, sources and sizes alone, so
+    reruns agree; rows equal in all of these follow each other by a hash of
+    their texts. A null text or one without words has size 0 and is never
+    taken; null keys and sources are values like any other. An empty table
+    gives no rows.
+    """
+    sized = materialize(_sized(docs, key, source, text, seed), "document-sizes")
+    return _queued(sized, weights, budget, repeats).select(
+        F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", "taken", "virtual_finish")
 
 
-def mix(docs: DataFrame, text: str = "text", **options) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget: float = 1.5, repeats: int = 2,
+        key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 17) -> DataFrame:
     """The mixed corpus: rows of ``docs`` as often as the queue sends them, sorted by virtual finish time.
 
     A row that the cut leaves a part of appears with its text up to the end of
-    the last word taken. Keys may repeat or be null. Options are those of ``fair_queue``.
+    the last word taken. Keys may repeat or be null: rows move with their place
+    in the queue, and are never looked up by key.
     """
-    rows = numbered(docs, "_row")
-    queue = fair_queue(rows, text=text, row="_row", **options).where("taken > 0").select(
-        "_row", F.col("size").alias("_size"), F.col("taken").alias("_taken"),
-        F.col("virtual_finish").alias("_time"))
-    turns = F.sequence(F.lit(0), F.floor((F.col("_taken") - 1) / F.col("_size")).cast("int"))
-    sent = rows.join(queue, "_row").withColumn("_turn", F.explode(turns))
-    left = F.col("_taken") - F.col("_turn") * F.col("_size")
-    words = F.regexp_extract_all(F.col(text), F.lit(f"[{SPACE}]*{WORD}"), F.lit(0))  # each with the space before it
-    first = F.array_join(F.slice(words, 1, left.cast("int")), "")
-    return sent.withColumn(text, F.when(left < F.col("_size"), first).otherwise(F.col(text))).orderBy(
-        "_turn", "_time").select(*docs.columns)
+    whole = F.struct(*(docs[c] for c in docs.columns)).alias("row")
+    queue = _queued(_sized(docs, key, source, text, seed, whole), weights, budget, repeats).where("taken > 0")
+    turns = F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size")).cast("int"))
+    sent = queue.select("row", "size", "taken", "virtual_finish", F.explode(turns).alias("turn"))
+    left = F.col("taken") - F.col("turn") * F.col("size")
+    words = F.regexp_extract_all(F.col("row")[text], F.lit(f"[{SPACE}]*{WORD}"), F.lit(0))  # each with the space before it
+    first = F.array_join(F.slice(words, 1, F.col("left").cast("int")), "")
+    ordered = sent.withColumn("left", left).orderBy("turn", "virtual_finish")
+    return ordered.select(*(F.when(F.col("left") < F.col("size"), first).otherwise(F.col("row")[c]).alias(c) if c == text
+                            else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
