@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubstar.plans import (
-    activity, current, estimates, history, landing, links, models, publish, quality, triage,
-    warehouse,
+    activity, backfill, current, estimates, history, landing, links, models, profile, publish, quality,
+    refresh, triage, warehouse,
 )
 from hubstar.operators.partitioning import spread
 from hubstar.session import work_dir
@@ -350,8 +350,9 @@ def upsert_current_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Publishing.
 
-# Run date of the published snapshots written by these jobs.
+# Run dates of the snapshots that these jobs publish: of the exports, and after the raw deliveries.
 RUN_DATE = "2026-10-01"
+REFRESH_DATE = "2027-02-01"
 
 
 def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,6 +375,24 @@ def republish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.republish_snapshot(prs, iss, root, RUN_DATE)
 
 
+def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the warehouse of the exports, then the next snapshot with the raw deliveries merged in; what changed."""
+    root = work_dir(spark, "warehouse")
+    refresh.start_warehouse(pull_requests(spark, tables_dir), issues(spark, tables_dir), root, RUN_DATE)
+    return refresh.refresh_warehouse(raw_exports(spark, tables_dir), root, RUN_DATE, REFRESH_DATE)
+
+
+def backfill_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the snapshot of every year's end from the copies updated up to it; rows per date and table."""
+    return backfill.backfill_snapshots(pull_requests(spark, tables_dir), issues(spark, tables_dir),
+                                       work_dir(spark, "warehouse"))
+
+
+def profile_warehouse_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completeness, distinct values and ranges of every column of the fact and dimension tables."""
+    return profile.profile_columns(publish.warehouse_tables(pull_requests(spark, tables_dir), issues(spark, tables_dir)))
+
+
 def register_catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the tables to a fresh catalog database placed in the shared folder."""
     location = work_dir(spark, "catalog")

@@ -29,7 +29,7 @@ from hubstar import schemas
 from hubstar.functions.timestamps import hours_between, parse_utc, utc_date_of_timestamp
 from hubstar.operators.latest import latest_per_key
 from hubstar.operators.partitioning import spread
-from hubstar.session import checkpoint_dir
+from hubstar.session import checkpoint_dir, materialize
 
 ENTITIES = ("pull_request", "issue")
 CORRUPT = "_corrupt_record"
@@ -156,18 +156,14 @@ def land_raw_exports(raw: DataFrame, out_root: str) -> DataFrame:
 
     Outputs: ``<out_root>/pull_requests``, ``<out_root>/issues`` (provenance
     plus every schema field) and ``<out_root>/quarantine``. The parsed lines
-    are persisted for the three writes so each payload is parsed once.
+    are written once to shared storage and split from there, so each payload
+    is parsed once and a lost executor costs no second parse of the log.
     """
-    classified = classify(spread(raw)).persist()
-    try:
-        landed_records(classified, "pull_request").write.mode("overwrite").parquet(f"{out_root}/pull_requests")
-        landed_records(classified, "issue").write.mode("overwrite").parquet(f"{out_root}/issues")
-        quarantined_lines(classified).write.mode("overwrite").parquet(f"{out_root}/quarantine")
-        counts = landing_counts(classified).collect()
-    finally:
-        classified.unpersist()
-    spark = raw.sparkSession
-    return spark.createDataFrame([tuple(r) for r in counts], "entity string, outcome string, n bigint")
+    parsed = materialize(classify(spread(raw)), "parsed-lines")
+    landed_records(parsed, "pull_request").write.mode("overwrite").parquet(f"{out_root}/pull_requests")
+    landed_records(parsed, "issue").write.mode("overwrite").parquet(f"{out_root}/issues")
+    quarantined_lines(parsed).write.mode("overwrite").parquet(f"{out_root}/quarantine")
+    return landing_counts(parsed)
 
 
 def read_landed(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:

@@ -35,7 +35,7 @@ ISSUE_FACT_COLUMNS = [f"issue_{c}" for c in schemas.FACT_ISSUE_FIELDS] + ["issue
 FACT_COLUMNS = PR_FACT_COLUMNS + ISSUE_FACT_COLUMNS
 
 
-def _pr_rows(prs: DataFrame, keep_unlabelled: bool) -> DataFrame:
+def pr_rows(prs: DataFrame, keep_unlabelled: bool = False) -> DataFrame:
     """PR scalars prefixed pr_, the milestone key, and the array of label ids."""
     rows = prs.select(
         *prefixed(schemas.FACT_PR_FIELDS, "pr_"),
@@ -47,7 +47,7 @@ def _pr_rows(prs: DataFrame, keep_unlabelled: bool) -> DataFrame:
     return rows
 
 
-def _explode_labels(df: DataFrame, keep_unlabelled: bool) -> DataFrame:
+def unnest_labels(df: DataFrame, keep_unlabelled: bool = False) -> DataFrame:
     gen = F.explode_outer if keep_unlabelled else F.explode
     cols = [c for c in df.columns if c != "_label_ids"]
     out = df.select(*cols, gen("_label_ids").alias("pr_label_id"))
@@ -56,7 +56,7 @@ def _explode_labels(df: DataFrame, keep_unlabelled: bool) -> DataFrame:
 
 def prepared_pull_requests(prs: DataFrame, keep_unlabelled: bool = False) -> DataFrame:
     """One row per PR row and label element: 38 scalars prefixed pr_, milestone and label keys."""
-    return _explode_labels(_pr_rows(prs, keep_unlabelled), keep_unlabelled)
+    return unnest_labels(pr_rows(prs, keep_unlabelled), keep_unlabelled)
 
 
 def prepared_issues(issues: DataFrame) -> DataFrame:
@@ -72,10 +72,10 @@ def fact_pr_issues(prs: DataFrame, issues: DataFrame, keep_unlabelled: bool = Fa
 
     The join splits the rows of a heavily linked PR over several tasks.
     """
-    left = _pr_rows(prs, keep_unlabelled)
+    left = pr_rows(prs, keep_unlabelled)
     right = prepared_issues(issues)
     joined = balanced_left_join(left, right, "pr_url", "issue_pull_request_url")
-    return _explode_labels(joined, keep_unlabelled)
+    return unnest_labels(joined, keep_unlabelled)
 
 
 def fact_pr_issues_latest(prs: DataFrame, issues: DataFrame) -> DataFrame:
@@ -108,28 +108,37 @@ def dim_milestones(prs: DataFrame) -> DataFrame:
     return dimension(milestone_occurrences(prs), "id")
 
 
-def dim_labels_latest(prs: DataFrame) -> DataFrame:
-    """One row per label id: the element carried by the most recently updated PR row.
+def label_copies(prs: DataFrame) -> DataFrame:
+    """Every label element with an id, and seen_at: the time of the PR row that carries it."""
+    elems = prs.select(parse_utc("updated_at").alias("seen_at"), F.explode("labels").alias("l"))
+    return elems.select("seen_at", *[F.col(f"l.`{c}`").alias(c) for c in schemas.LABEL_DIM_COLUMNS]).where(
+        F.col("id").isNotNull())
 
-    Ties on the PR's time go to the greater element comparing color, default,
-    description, name, node_id, url.
-    """
-    elems = prs.select(parse_utc("updated_at").alias("_ts"), F.explode("labels").alias("l"))
-    elems = elems.select("_ts", *[F.col(f"l.`{c}`").alias(c) for c in schemas.LABEL_DIM_COLUMNS])
-    elems = elems.where(F.col("id").isNotNull())
+
+def newest_labels(copies: DataFrame) -> DataFrame:
+    """The last seen copy of each label id, ties going to the greater element comparing color, default,
+    description, name, node_id, url. The newest of newest copies is the newest of all."""
     ties = ["color", "default", "description", "name", "node_id", "url"]
-    best = latest_per_key(elems, "id", [F.col("_ts")], tie_columns=ties)
-    return best.select(*schemas.LABEL_DIM_COLUMNS)
+    return latest_per_key(copies, "id", [F.col("seen_at")], tie_columns=ties)
 
 
-def dim_milestones_latest(prs: DataFrame) -> DataFrame:
-    """One row per milestone id: the copy with the greatest milestone updated_at."""
-    occ = milestone_occurrences(prs).where(F.col("id").isNotNull())
+def dim_labels_latest(prs: DataFrame) -> DataFrame:
+    """One row per label id: the element carried by the most recently updated PR row."""
+    return newest_labels(label_copies(prs)).select(*schemas.LABEL_DIM_COLUMNS)
+
+
+def newest_milestones(copies: DataFrame) -> DataFrame:
+    """One row per milestone id: the copy with the greatest updated_at of its own, null ids left out."""
     ties = [c for c in schemas.MILESTONE_DIM_COLUMNS if c not in ("id", "updated_at")]
-    best = latest_per_key(occ, "id", [parse_utc("updated_at")], tie_columns=ties)
+    best = latest_per_key(copies.where(F.col("id").isNotNull()), "id", [parse_utc("updated_at")], tie_columns=ties)
     return best.select(*schemas.MILESTONE_DIM_COLUMNS)
 
 
+def dim_milestones_latest(prs: DataFrame) -> DataFrame:
+    """One row per milestone id: the copy with the greatest milestone updated_at."""
+    return newest_milestones(milestone_occurrences(prs))
+
+
 def fact_timestamps(fact: DataFrame) -> DataFrame:
     """Fact keys and text timestamps, each followed by its parsed UTC instant (``_ts``)."""
     text_cols = ["pr_created_at", "pr_updated_at", "pr_closed_at", "pr_merged_at",
