@@ -22,6 +22,7 @@ documents are never shuffled and keys need not be unique.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -85,9 +86,6 @@ LABELERS = ("shape", "check", "known", "context", "boundary")
 #: Characters on either side of a candidate that the context labeler reads.
 CONTEXT = 40
 
-_FOUND = "array<struct<start:int,end:int,match:string,before:string,after:string>>"
-
-
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -122,18 +120,23 @@ def _gate(kind: str, text: Column, loose: bool) -> Column:
             "ip": text.rlike(r"[0-9]\.[0-9]"), "card": text.rlike(r"[0-9][\x20-]?[0-9]")}[kind]
 
 
+def _running(numbers: Column, both: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array under ``both``, such as sums, in n log n steps: each round doubles how far back they reach."""
+    rounds = F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers) + 1)).cast("int"))
+    back = lambda k: F.call_function("shiftleft", F.lit(1), k)
+    return F.aggregate(rounds, numbers, lambda a, k: F.transform(a, lambda x, i: F.when(
+        i >= back(k), both(x, F.get(a, i - back(k)))).otherwise(x)))
+
+
 def _places(found: str, gaps: str) -> Column:
     """Matches with their positions in code points, from the matches and the texts between them."""
-    return F.expr(f"""
-        aggregate(if(size({found}) > 0, sequence(0, size({found}) - 1), cast(array() as array<int>)),
-                  named_struct('at', 0, 'out', cast(array() as {_FOUND})),
-                  (a, i) -> named_struct(
-                      'at', a.at + length({gaps}[i]) + length({found}[i]),
-                      'out', array_append(a.out, named_struct(
-                          'start', a.at + length({gaps}[i]), 'end', a.at + length({gaps}[i]) + length({found}[i]),
-                          'match', {found}[i], 'before', right({gaps}[i], {CONTEXT}),
-                          'after', left({gaps}[i + 1], {CONTEXT})))),
-                  a -> a.out)""")
+    lengths = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda m, gap: F.length(m) + F.length(gap))
+    following = F.slice(gaps, 2, F.size(found))
+    rows = F.arrays_zip(F.col(found).alias("match"), F.col(gaps).alias("gap"), following.alias("next"),
+                        _running(lengths, lambda x, y: x + y).alias("end"))
+    return F.transform(F.slice(rows, 1, F.size(found)), lambda r: F.struct(
+        (r["end"] - F.length(r["match"])).alias("start"), r["end"].alias("end"), r["match"].alias("match"),
+        F.right(r["gap"], F.lit(CONTEXT)).alias("before"), F.left(r["next"], F.lit(CONTEXT)).alias("after")))
 
 
 def _votes(kind: str, strict: bool, x: Column) -> Column:
@@ -165,7 +168,8 @@ def with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
                                        F.regexp_extract_all(whole, F.lit(pattern), F.lit(0))).otherwise(
             F.array().cast("array<string>"))
     found = docs.withColumns(columns).withColumns({
-        f"_gaps{i}": F.when(F.size(f"_found{i}") > 0, F.split(whole, KINDS[n].strict if strict else KINDS[n].loose, -1))
+        f"_gaps{i}": F.when(F.size(f"_found{i}") > 0, F.split(whole, KINDS[n].strict if strict else KINDS[n].loose, -1)).otherwise(
+            F.array().cast("array<string>"))
         for i, (n, strict) in enumerate(searches)})
     placed = found.withColumns({f"_at{i}": _places(f"_found{i}", f"_gaps{i}") for i in range(len(searches))})
 
