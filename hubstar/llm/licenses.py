@@ -29,6 +29,8 @@ NOTICES = {
     "apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "SPDX-License-Identifier: Apache-2.0",
+        "Apache License Version 2.0, January 2004",
+        "Available under the terms of the Apache 2.0 license.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License.",
     ],
@@ -36,6 +38,8 @@ NOTICES = {
         "Released under the MIT License.",
         "Licensed under the MIT license.",
         "SPDX-License-Identifier: MIT",
+        "The MIT License (MIT)",
+        "Available under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -47,15 +51,25 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "Licensed under the GNU GPL v3.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation.",
     ],
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "Licensed under the GNU AGPL v3.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation.",
+    ],
     "lgpl": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "Licensed under the GNU LGPL v2.1.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
         "Public License as published by the Free Software Foundation.",
         "SPDX-License-Identifier: LGPL-2.1-or-later",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     ],
     "bsd": [
         "Licensed under the BSD 3-Clause License.",
@@ -80,6 +94,18 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "cc-by-nd": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "cc-by-nc-sa": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "cc-by-nc-nd": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
     "public-domain": [
         "This work is released into the public domain.",
         "Licensed under CC0 1.0.",
@@ -168,7 +194,8 @@ def training_paragraphs(docs: DataFrame, text: str = "text") -> DataFrame:
     dropped = F.array_join(F.filter(F.split("notice", " "), lambda w, i: (F.col("turn") == 0) | (
         F.pmod(F.xxhash64(w, i, "turn"), F.lit(12)) > 0)), " ")
     variants = turn.select(F.concat_ws(" ", F.element_at(leads, F.col("turn") % 6 + 1), dropped).alias("_paragraph"), "label")
-    others = _paragraphs(docs.select(text), text, stated=False).limit(SAMPLE).withColumn("label", F.lit(float(len(NOTICES))))
+    others = _paragraphs(docs.select(text), text, stated=False).select("_paragraph").orderBy(
+        F.xxhash64("_paragraph"), "_paragraph").limit(SAMPLE).withColumn("label", F.lit(float(len(NOTICES))))
     return variants.unionByName(others).withColumn("held_out", F.pmod(F.xxhash64("_paragraph"), F.lit(4)) == 0)
 
 
