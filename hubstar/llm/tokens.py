@@ -25,8 +25,8 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A run of other characters with the one space before it, or white space up to that space.
 PIECE = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
-#: Pieces that a worker remembers; it starts anew beyond that, so memory stays bounded.
-REMEMBERED = 1_000_000
+#: Pieces that a worker remembers, in about 120 MB; it starts anew beyond that, so memory stays bounded.
+REMEMBERED = 600_000
 
 #: Pieces that are one word of Latin letters, which the tokenizer's model can take without further splitting.
 LATIN = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")

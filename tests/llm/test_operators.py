@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 
 import numpy as np
@@ -143,6 +144,31 @@ def test_personal_data(docs, empty):
     assert masked == "mail [EMAIL] or [PHONE], [CARD]"
 
 
+def base_spans(text: str) -> list[tuple[str, int, int]]:
+    """The strict rules for personal data in plain Python."""
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m, d: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m, d: all(int(p) < 256 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m, d: 14 <= len(d) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m, d: 10 <= len(d) <= 15),
+    }
+    found = [(m.start(), i, kind, m.end()) for i, (kind, (pattern, check)) in enumerate(rules.items())
+             for m in re.finditer(pattern, text) if check(m[0], re.sub("[^0-9]", "", m[0]))]
+    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+
+
+def test_personal_data_follows_the_rules(spark, odd):
+    many = " ".join(f"10.{i >> 16}.{i >> 8 & 255}.{i & 255}" for i in range(100_000))  # a long log of invented addresses
+    given = [r["text"] for r in spark.read.parquet(f"{odd}/documents.parquet").select("text").collect()]
+    texts = [*TEXTS, *given, many, "é漢 a@b.c@d.e 1.2.3.4.5.6.7.8 4111-1111-1111-1111 +49 (0) 30 1234567."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    spans = F.filter("personal_data", lambda s: s["base"])
+    for row in pii.find_personal_data(rows).select("doc_id", spans.alias("spans")).collect():
+        assert [(s["kind"], s["start"], s["end"]) for s in row["spans"]] == base_spans(texts[row["doc_id"]] or "")
+
+
 def test_quality_counts(docs, empty):
     assert quality.text_counts("a b c\na b c\nx # y") == (9, 9, 1, 1, 6)
     rows = {r["doc_id"]: r for r in quality.score_quality(docs).collect()}
@@ -191,6 +217,26 @@ def test_wrapped_and_short_notices(spark):
     assert sorted((r["doc_id"], r["family"]) for r in found.collect()) == [(i, f.strip()) for i, f in enumerate(STATED)]
 
 
+#: Licence texts' headings, and families that differ from another by one word.
+NAMED = {
+    "                                 Apache License\n                           Version 2.0, January 2004": "apache-2.0",
+    "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007": "gpl",
+    "The MIT License (MIT)": "mit",
+    "This data set is available under the terms of the Apache 2.0 license.": "apache-2.0",
+    "This program is licensed under the GNU Affero General Public License, version 3.": "agpl",
+    "Licensed under the GNU AGPL v3.": "agpl",
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "cc-by-nd",
+    "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa",
+}
+
+
+def test_headings_and_close_families(spark):
+    rows = [(i, f"An invented text.\n\n{t}\n\nIt goes on.") for i, t in enumerate(NAMED)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("family != 'unknown'")
+    assert sorted((r["doc_id"], r["family"]) for r in found.collect()) == list(enumerate(NAMED.values()))
+    assert licenses.find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_no_notice_fails_the_gate(spark):
     notices = spark.createDataFrame([(n,) for family in licenses.NOTICES.values() for n in family], "notice string")
     assert notices.where(~F.col("notice").rlike(licenses.GATE)).count() == 0
