@@ -7,6 +7,9 @@ map task and a final aggregate after the shuffle: a key holding a third of all
 rows is reduced to one row per task before anything moves, unlike a
 ``row_number()`` window that would sort the whole group in one task.
 
+``latest_values`` gives single values of those rows and reads only the columns
+that these need, although ties are broken by whole rows.
+
 Struct comparison is field by field with nulls lowest, strings by code point
 (UTF-8 byte order), arrays element by element -- the tie-break rules the
 warehouse documents for "latest copy".
@@ -19,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hubstar.session import materialize
+
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column],
                    tie_columns: Sequence[str] | None = None) -> DataFrame:
@@ -39,3 +44,25 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Colu
     )
     agg = df.groupBy(*keys).agg(F.max(winner).alias("__winner"))
     return agg.select(*[F.col(f"__winner.`{c}`").alias(c) for c in cols])
+
+
+def latest_values(df: DataFrame, key: str, time: Column, values: dict[str, Column]) -> DataFrame:
+    """(key, *values): expressions over the row that ``latest_per_key(df, key, [time])`` chooses.
+
+    Per key, the greatest and the least ``values`` among the rows with the
+    greatest ``time`` are compared. Mostly they are equal, since copies that tie
+    are repeats, and then it does not matter which row wins. Only the keys
+    where they differ are decided by whole rows, and only if there are any are
+    the other columns read at all.
+    """
+    rows = df.select(F.col(key).alias("key"), time.alias("time"), F.struct(*(v.alias(n) for n, v in values.items())).alias("v"))
+    newest_first = F.struct(F.isnull("time").alias("none"), (-F.unix_micros("time")).alias("age"), "v")
+    ends = rows.groupBy("key").agg(F.max(F.struct("time", "v")).alias("most"), F.min(newest_first).alias("least"))
+    found = materialize(ends.select("key", F.col("most.v").alias("v"), (
+        ~F.col("most.v").eqNullSafe(F.col("least.v"))).alias("tied")), "latest-values")
+    sure = found.where(~F.col("tied")).select(F.col("key").alias(key), *(F.col(f"v.`{n}`").alias(n) for n in values))
+    tied = found.where("tied").select(F.col("key").alias("__tied"))
+    if tied.isEmpty():
+        return sure
+    whole = latest_per_key(df.join(tied, F.col(key).eqNullSafe(F.col("__tied")), "left_semi"), key, [time])
+    return sure.unionByName(whole.select(key, *(v.alias(n) for n, v in values.items())))

@@ -1,31 +1,24 @@
-"""Exact order statistics per group without holding a whole group in one task.
-
-``values_at_ranks`` returns, for each group and requested 1-based rank, the
-value at that rank in ascending order -- exactly. Spark's exact percentile
-aggregates keep every distinct value of a group in one buffer, which a group
-holding a third of all rows cannot afford. Instead:
-
-Groups of bounded size (at most ``direct_limit`` values) are handled
-directly: ordered in one window each, or -- when every group is that small --
-by Spark's exact percentile aggregates, whose buffers are then bounded.
-Larger groups take three steps:
-
-1. a mergeable Greenwald-Khanna sketch per group (``percentile_approx``)
-   gives ``buckets - 1`` cut points;
-2. values are counted per (group, bucket) with map-side combining, and a
-   running sum over the (at most ``buckets``) bucket counts of each group
-   locates the bucket holding every requested rank;
-3. only the values of those buckets are ordered, per (group, bucket), to read
-   the exact value at the remaining offset.
-
-A bucket holds about n / ``buckets`` values, so the largest sort is a small
-fraction of the largest group. Nearest-rank percentiles and medians are built
-on top.
+"""Exact order statistics per group, by selection over counted values.
+
+Spark's exact percentile aggregates keep every distinct value of a group in one
+buffer, which a group with a third of all rows cannot afford. Here no step
+holds a group:
+
+1. equal values of a group are counted, first within each task, so a value that
+   fills a third of a group is one row;
+2. the counted values are sorted by ranges over all groups together, and each
+   range knows how many values of a group it has;
+3. running sums over these totals tell which range holds a requested rank, and
+   only that range is read in order.
+
+Small and large groups take the same way. Nearest-rank percentiles and medians
+are built on top.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,112 +26,52 @@ from pyspark.sql import functions as F
 from hubstar.session import materialize
 
 
-def values_at_ranks(values: DataFrame, group: str, value: str, targets: DataFrame,
-                    buckets: int = 256, accuracy: int = 100_000,
-                    direct_limit: int = 1_000_000, materialized: bool = False) -> DataFrame:
-    """(group, name, value) for each (group, name, rank) row of ``targets``.
+def counted_values(values: DataFrame, group: str, value: str) -> DataFrame:
+    """(g, v, n, part): each group's distinct non-null values with their counts, and the sorted range they are in.
 
-    ``values`` has columns ``group`` and ``value`` (nulls ignored; with
-    ``materialized`` they are already the output of ``group_values``); ``rank``
-    is 1-based and must lie within the group's count. Groups with at most
-    ``direct_limit`` values are ordered directly (one bounded sort each);
-    larger groups go through sketch buckets so that no sort exceeds about
-    n / ``buckets`` values.
-    """
-    vals = _materialized(values, group, value, materialized)
-    t = targets.select(F.col(group).alias("g"), "name", "rank")
-    sizes = vals.groupBy("g").agg(F.count(F.lit(1)).alias("__size"))
-    sized = vals.join(sizes, "g")
-    small = sized.where(F.col("__size") <= direct_limit).select("g", "v")
-    large = sized.where(F.col("__size") > direct_limit).select("g", "v")
-
-    ordered = small.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("v")))
-    direct = ordered.join(t, "g").where(F.col("pos") == F.col("rank")).select("g", "name", "v")
-    bucketed = _bucketed_ranks(large, t, buckets, accuracy)
-    out = direct.unionByName(bucketed)
-    return out.select(F.col("g").alias(group), "name", F.col("v").alias(value))
-
-
-def group_values(values: DataFrame, group: str, value: str) -> DataFrame:
-    """The non-null (group, value) pairs as columns ``g`` and ``v``, written once.
-
-    Selection reads the pairs several times (sizes, sketches, buckets,
-    ordering); writing them once to the shared checkpoint folder computes
-    the upstream plan once and cuts its lineage.
-    """
-    pairs = values.select(F.col(group).alias("g"), F.col(value).alias("v")).where(F.col("v").isNotNull())
-    return materialize(pairs, "group-values")
-
-
-def _materialized(values: DataFrame, group: str, value: str, materialized: bool) -> DataFrame:
-    if materialized:
-        return values.select(F.col(group).alias("g"), F.col(value).alias("v"))
-    return group_values(values, group, value)
-
-
-def _bucketed_ranks(vals: DataFrame, t: DataFrame, buckets: int, accuracy: int) -> DataFrame:
-    cuts = vals.groupBy("g").agg(F.percentile_approx(
-        "v", [i / buckets for i in range(1, buckets)], accuracy).alias("cuts"))
-    cuts = cuts.select("g", F.array_sort(F.array_distinct("cuts")).alias("cuts"))
-    bucketed = vals.join(cuts, "g").select(
-        "g", "v", F.size(F.filter("cuts", lambda c: c < F.col("v"))).alias("b"))
-    counts = bucketed.groupBy("g", "b").agg(F.count(F.lit(1)).alias("n"))
-    upto = Window.partitionBy("g").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-    counts = counts.withColumn("through", F.sum("n").over(upto))
-    located = t.join(counts, "g").where(
-        (F.col("through") - F.col("n") < F.col("rank")) & (F.col("rank") <= F.col("through")))
-    located = located.select("g", "b", "name", (F.col("rank") - (F.col("through") - F.col("n"))).alias("offset"))
-    wanted = located.select("g", "b").distinct()
-    inside = bucketed.join(wanted, ["g", "b"])
-    ordered = inside.withColumn("pos", F.row_number().over(Window.partitionBy("g", "b").orderBy("v")))
-    picked = ordered.join(located, ["g", "b"]).where(F.col("pos") == F.col("offset"))
-    return picked.select("g", "name", "v")
-
-
-def _largest_group(pairs: DataFrame) -> int:
-    row = pairs.groupBy("g").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).first()
-    return int(row["m"] or 0)
-
-
-def nearest_rank_percentiles(values: DataFrame, group: str, value: str, percents: Sequence[int],
-                             direct_limit: int = 1_000_000, materialized: bool = False) -> DataFrame:
-    """One row per group: ``p<X>`` columns, the smallest value with at least X% of values at or below it.
-
-    When every group has at most ``direct_limit`` values (checked on the
-    materialised pairs), Spark's exact ``percentile_disc`` runs directly --
-    its per-group buffer is then bounded; otherwise ranks are selected
-    through sketch buckets.
+    The group is wrapped in a struct, in which a null group equals itself.
     """
-    pairs = _materialized(values, group, value, materialized)
-    if _largest_group(pairs) <= direct_limit:
-        out = pairs.groupBy("g").agg(*[
-            F.expr(f"percentile_disc({pct / 100}) WITHIN GROUP (ORDER BY v)").alias(f"p{pct}")
-            for pct in percents])
-        return out.withColumnRenamed("g", group)
-    counts = pairs.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
-    targets = None
-    for pct in percents:
-        rank = ((F.col("n") * F.lit(int(pct)) + F.lit(99)) / F.lit(100)).cast("long")
-        t = counts.select("g", F.lit(f"p{pct}").alias("name"), F.greatest(rank, F.lit(1)).alias("rank"))
-        targets = t if targets is None else targets.unionByName(t)
-    found = values_at_ranks(pairs, "g", "v", targets, direct_limit=direct_limit, materialized=True)
-    out = found.groupBy("g").pivot("name", [f"p{p}" for p in percents]).agg(F.first("v"))
-    return out.withColumnRenamed("g", group)
-
-
-def medians(values: DataFrame, group: str, value: str, out: str = "median",
-            direct_limit: int = 1_000_000, materialized: bool = False) -> DataFrame:
-    """One row per group with at least one value: the middle value, or the mean of the two middle ones.
-
-    Uses Spark's exact ``median`` when every group is within ``direct_limit``
-    values, and sketch-bucket selection otherwise.
+    pairs = values.select(F.struct(F.col(group).alias("key")).alias("g"), F.col(value).alias("v")).where(F.col("v").isNotNull())
+    counted = pairs.groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
+    return materialize(counted.repartitionByRange("g", "v").withColumn("part", F.spark_partition_id()), "counted-values")
+
+
+def _values_at(counted: DataFrame, ranks: dict[str, Column]) -> DataFrame:
+    """(g, name, v): for each group the value at each of ``ranks``, 1-based expressions over ``size``, the group's count."""
+    before = Window.partitionBy("g").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counted.groupBy("g", "part").agg(F.sum("n").alias("own"))
+    parts = parts.withColumn("before", F.coalesce(F.sum("own").over(before), F.lit(0))).withColumn(
+        "size", F.sum("own").over(Window.partitionBy("g")))
+    wanted = parts.select("g", "part", "own", "before", F.explode(F.array(*(
+        F.struct(F.lit(name).alias("name"), (rank.cast("long") - F.col("before")).alias("offset"))
+        for name, rank in ranks.items()))).alias("at")).where("at.offset > 0 AND at.offset <= own")
+    wanted = wanted.groupBy("g", "part").agg(F.collect_list("at").alias("wanted"))  # one entry a rank at most
+    through = F.sum("n").over(Window.partitionBy("g", "part").orderBy("v"))
+    inside = counted.join(wanted, ["g", "part"]).withColumn("through", through)
+    here = F.filter("wanted", lambda w: (w["offset"] <= F.col("through")) & (w["offset"] > F.col("through") - F.col("n")))
+    return inside.select("g", "v", F.explode(here).alias("at")).select("g", "at.name", "v")
+
+
+def values_at_ranks(values: DataFrame, group: str, value: str, ranks: dict[str, Column]) -> DataFrame:
+    """(group, name, value): the value at each of ``ranks`` of each group in ascending order, nulls left out.
+
+    A rank is a 1-based expression over ``size``, the number of the group's
+    values; one beyond it gives no row.
     """
-    pairs = _materialized(values, group, value, materialized)
-    if _largest_group(pairs) <= direct_limit:
-        return pairs.groupBy("g").agg(F.median("v").alias(out)).withColumnRenamed("g", group)
-    counts = pairs.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
-    lo = counts.select("g", F.lit("lo").alias("name"), ((F.col("n") + 1) / 2).cast("long").alias("rank"))
-    hi = counts.select("g", F.lit("hi").alias("name"), (F.col("n") / 2 + 1).cast("long").alias("rank"))
-    found = values_at_ranks(pairs, "g", "v", lo.unionByName(hi), direct_limit=direct_limit,
-                            materialized=True)
-    return found.groupBy("g").agg(F.avg("v").alias(out)).withColumnRenamed("g", group)
+    found = _values_at(counted_values(values, group, value), ranks)
+    return found.select(F.col("g.key").alias(group), "name", F.col("v").alias(value))
+
+
+def nearest_rank_percentiles(values: DataFrame, group: str, value: str, percents: Sequence[int]) -> DataFrame:
+    """One row per group: ``p<X>`` columns, the smallest value with at least X% of values at or below it."""
+    size = F.col("size")
+    ranks = {f"p{p}": F.greatest(F.floor((size * p + 99) / 100), F.lit(1)) for p in percents}
+    found = values_at_ranks(values, group, value, ranks)
+    return found.groupBy(group).agg(*(F.max(F.when(F.col("name") == name, F.col(value))).alias(name) for name in ranks))
+
+
+def medians(values: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
+    """One row per group with at least one value: the middle value, or the mean of the two middle ones."""
+    size = F.col("size")
+    found = values_at_ranks(values, group, value, {"lower": F.floor((size + 1) / 2), "upper": F.floor(size / 2) + 1})
+    return found.groupBy(group).agg(F.avg(value).alias(out))

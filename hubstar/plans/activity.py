@@ -5,8 +5,8 @@ then aggregate by label, milestone, repository, author, week or day. Every
 aggregate is a partial (map-side) plus final hash aggregate; windows only run
 over already-aggregated rows (per repo and week, per repo and day), whose size
 is bounded by the calendar, not by the data. Exact medians and nearest-rank
-percentiles come from ``hubstar.operators.ranks``, which orders only the one
-sketch bucket that holds each requested rank.
+percentiles come from ``hubstar.operators.ranks``, which selects them among
+counted values.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from hubstar.functions.timestamps import (
     week_monday,
 )
 from hubstar.functions.urls import repo_of
-from hubstar.operators.ranks import group_values, medians, nearest_rank_percentiles
+from hubstar.operators.ranks import medians, nearest_rank_percentiles
 from hubstar.plans import sqltext as sq
-from hubstar.plans.current import as_instant, latest_copies
+from hubstar.plans.current import as_instant, latest_facts
 from hubstar.plans.links import pr_issue_link_coverage
 from hubstar.session import materialize
 from hubstar.plans.warehouse import dim_labels_latest, dim_milestones_latest
@@ -38,30 +38,25 @@ def _sum0(c: str | Column) -> Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast("bigint")
 
 
-def _latest_pr_facts(prs: DataFrame) -> DataFrame:
-    """Latest PR copies with the derived columns the analytics share."""
-    latest = latest_copies(prs)
-    return latest.select(
-        "id", repo_of("url").alias("repo"), "number", "state", "merged", "draft",
-        "additions", "deletions", F.col("user.login").alias("author_login"),
-        F.col("user.type").alias("user_type"), "labels", "requested_reviewers", "requested_teams",
-        F.col("milestone.id").alias("milestone_id"),
-        F.col("created_at").alias("created_text"),
-        parse_utc("created_at").alias("created_ts"), parse_utc("updated_at").alias("updated_ts"),
-        parse_utc("closed_at").alias("closed_ts"), parse_utc("merged_at").alias("merged_ts"),
-        F.col("closed_at").alias("closed_text"),
-    )
-
-
-def _distinct_label_ids(labels: str = "labels") -> Column:
-    """The set of non-null label ids of a PR."""
-    return F.array_distinct(F.filter(F.col(f"{labels}.id"), lambda x: x.isNotNull()))
+def _latest_pr_facts(prs: DataFrame, *names: str) -> DataFrame:
+    """(id, *names) of the latest PR copies; label_ids are the distinct non-null ids of a PR's labels."""
+    facts = {
+        "repo": repo_of("url"), "author_login": F.col("user.login"), "user_type": F.col("user.type"),
+        "milestone_id": F.col("milestone.id"),
+        "label_ids": F.array_distinct(F.filter(F.col("labels.id"), lambda x: x.isNotNull())),
+        "labelled": F.coalesce(F.size("labels") > 0, F.lit(False)),
+        "reviewers": F.array_distinct(F.filter(F.col("requested_reviewers.login"), lambda x: x.isNotNull())),
+        "teams": F.transform("requested_teams", lambda t: F.struct(t["id"].alias("id"), t["slug"].alias("slug"))),
+        "created_text": F.col("created_at"), "closed_text": F.col("closed_at"),
+        **{f"{c}_ts": parse_utc(f"{c}_at") for c in ("created", "updated", "merged")},
+    }
+    return latest_facts(prs, **{n: facts.get(n, F.col(n)) for n in names})
 
 
 def prs_per_label(prs: DataFrame) -> DataFrame:
     """PRs carrying each label now, with open and merged counts and the label's current name."""
-    per = _latest_pr_facts(prs).select("id", "state", "merged",
-                                       F.explode(_distinct_label_ids()).alias("label_id"))
+    per = _latest_pr_facts(prs, "state", "merged", "label_ids").select(
+        "id", "state", "merged", F.explode("label_ids").alias("label_id"))
     counts = per.groupBy("label_id").agg(
         F.count(F.lit(1)).alias("prs"),
         _count_if(F.col("state") == "open").alias("open_prs"),
@@ -74,9 +69,10 @@ def prs_per_label(prs: DataFrame) -> DataFrame:
 
 def label_merge_stats(prs: DataFrame) -> DataFrame:
     """Merge rate and exact median hours to merge of closed PRs, per label."""
-    closed = _latest_pr_facts(prs).where(F.col("state") == "closed")
+    closed = _latest_pr_facts(prs, "state", "merged", "label_ids", "created_ts", "merged_ts").where(
+        F.col("state") == "closed")
     per = closed.select(
-        "merged", F.explode(_distinct_label_ids()).alias("label_id"),
+        "merged", F.explode("label_ids").alias("label_id"),
         F.when(F.col("merged") & F.col("created_ts").isNotNull() & F.col("merged_ts").isNotNull(),
                hours_between("created_ts", "merged_ts")).alias("hours"),
     )
@@ -86,8 +82,7 @@ def label_merge_stats(prs: DataFrame) -> DataFrame:
         _count_if(F.col("merged")).alias("merged_prs"),
         (_count_if(F.col("merged")) / F.count(F.lit(1))).alias("merge_rate"),
     )
-    med = medians(per.where(F.col("hours").isNotNull()), "label_id", "hours", "median_hours_to_merge",
-                  materialized=True)
+    med = medians(per.where(F.col("hours").isNotNull()), "label_id", "hours", "median_hours_to_merge")
     return stats.join(med, "label_id", "left").select(
         "label_id", "closed_prs", "merged_prs", "merge_rate", "median_hours_to_merge")
 
@@ -126,7 +121,7 @@ def milestone_progress(prs: DataFrame, as_of: str | dt.datetime | None = None) -
 
 def milestone_pr_summary(prs: DataFrame) -> DataFrame:
     """PRs targeting each milestone now, by state, with their total churn."""
-    latest = _latest_pr_facts(prs).where(F.col("milestone_id").isNotNull())
+    latest = _latest_pr_facts(prs, "milestone_id", "state", "merged", "additions", "deletions").where(F.col("milestone_id").isNotNull())
     return latest.groupBy("milestone_id").agg(
         F.count(F.lit(1)).alias("prs"),
         _count_if(F.col("state") == "open").alias("open_prs"),
@@ -139,7 +134,7 @@ def milestone_pr_summary(prs: DataFrame) -> DataFrame:
 
 
 def _merged_hours(prs: DataFrame) -> DataFrame:
-    latest = _latest_pr_facts(prs)
+    latest = _latest_pr_facts(prs, "repo", "merged", "created_ts", "merged_ts")
     merged = latest.where(F.col("merged") & F.col("created_ts").isNotNull()
                           & F.col("merged_ts").isNotNull())
     return merged.select("id", "repo", hours_between("created_ts", "merged_ts").alias("hours"))
@@ -147,17 +142,16 @@ def _merged_hours(prs: DataFrame) -> DataFrame:
 
 def time_to_merge_by_repo(prs: DataFrame) -> DataFrame:
     """Exact count, mean and nearest-rank p50/p90 of hours to merge per repository."""
-    pairs = group_values(_merged_hours(prs), "repo", "hours")
-    stats = pairs.groupBy(F.col("g").alias("repo")).agg(
-        F.count(F.lit(1)).alias("merged_prs"), F.avg("v").alias("mean_hours"))
-    pct = nearest_rank_percentiles(pairs, "g", "v", [50, 90], materialized=True).select(
-        F.col("g").alias("repo"), F.col("p50").alias("p50_hours"), F.col("p90").alias("p90_hours"))
+    hours = materialize(_merged_hours(prs), "merge-hours")
+    stats = hours.groupBy("repo").agg(F.count(F.lit(1)).alias("merged_prs"), F.avg("hours").alias("mean_hours"))
+    pct = nearest_rank_percentiles(hours, "repo", "hours", [50, 90]).select(
+        "repo", F.col("p50").alias("p50_hours"), F.col("p90").alias("p90_hours"))
     return stats.join(pct, "repo").select("repo", "merged_prs", "mean_hours", "p50_hours", "p90_hours")
 
 
 def pr_size_distribution(prs: DataFrame) -> DataFrame:
     """PR counts per repository and size bucket of additions + deletions."""
-    latest = _latest_pr_facts(prs)
+    latest = _latest_pr_facts(prs, "repo", "additions", "deletions")
     size = F.col("additions") + F.col("deletions")
     bucket = (F.when(F.col("additions").isNull() | F.col("deletions").isNull(), "unknown")
               .when(size < 10, "XS").when(size < 100, "S").when(size < 500, "M")
@@ -165,11 +159,15 @@ def pr_size_distribution(prs: DataFrame) -> DataFrame:
     return latest.groupBy("repo", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("prs"))
 
 
+#: What the list of stale PRs shows of each.
+STALE_FACTS = ("repo", "number", "author_login", "draft", "state", "updated_ts")
+
+
 def stale_open_pull_requests(prs: DataFrame, as_of: str | dt.datetime | None = None,
                              idle_days: int = 30) -> DataFrame:
     """Open PRs idle for more than ``idle_days`` days before ``as_of``, oldest first."""
     now = _instant_or_latest(prs, as_of)
-    return _stale(_latest_pr_facts(prs), now, idle_days).orderBy(F.desc("days_idle"), "id")
+    return _stale(_latest_pr_facts(prs, *STALE_FACTS), now, idle_days).orderBy(F.desc("days_idle"), "id")
 
 
 def _stale(latest: DataFrame, now: Column, idle_days: int) -> DataFrame:
@@ -184,9 +182,8 @@ def _stale(latest: DataFrame, now: Column, idle_days: int) -> DataFrame:
 
 def review_requests_per_reviewer(prs: DataFrame) -> DataFrame:
     """Open PRs waiting on each requested reviewer, across how many repos, since when."""
-    latest = _latest_pr_facts(prs).where(F.col("state") == "open")
-    logins = F.array_distinct(F.filter(F.col("requested_reviewers.login"), lambda x: x.isNotNull()))
-    per = latest.select("id", "repo", "created_ts", F.explode(logins).alias("reviewer_login"))
+    latest = _latest_pr_facts(prs, "repo", "state", "created_ts", "reviewers").where(F.col("state") == "open")
+    per = latest.select("id", "repo", "created_ts", F.explode("reviewers").alias("reviewer_login"))
     return per.groupBy("reviewer_login").agg(
         F.count(F.lit(1)).alias("open_prs"),
         F.countDistinct("repo").alias("repos"),
@@ -196,8 +193,8 @@ def review_requests_per_reviewer(prs: DataFrame) -> DataFrame:
 
 def team_review_load(prs: DataFrame) -> DataFrame:
     """Open PRs waiting on each requested team and across how many repositories."""
-    latest = _latest_pr_facts(prs).where(F.col("state") == "open")
-    per = latest.select("id", "repo", F.explode("requested_teams").alias("t"))
+    latest = _latest_pr_facts(prs, "repo", "state", "teams").where(F.col("state") == "open")
+    per = latest.select("id", "repo", F.explode("teams").alias("t"))
     per = per.where(F.col("t.id").isNotNull())
     return per.groupBy(F.col("t.id").alias("team_id")).agg(
         F.min("t.slug").alias("slug"),
@@ -208,7 +205,8 @@ def team_review_load(prs: DataFrame) -> DataFrame:
 
 def author_monthly_activity(prs: DataFrame) -> DataFrame:
     """PRs opened, merged and churn per author and UTC month of opening."""
-    latest = _latest_pr_facts(prs).where(F.col("created_ts").isNotNull())
+    latest = _latest_pr_facts(prs, "author_login", "merged", "additions", "deletions", "created_text", "created_ts").where(
+        F.col("created_ts").isNotNull())
     month = month_start(utc_date_of_text("created_text")).alias("month")
     return latest.groupBy("author_login", month).agg(
         F.count(F.lit(1)).alias("opened"),
@@ -221,7 +219,8 @@ def author_monthly_activity(prs: DataFrame) -> DataFrame:
 def weekly_merge_throughput(prs: DataFrame) -> DataFrame:
     """Merged PRs per repo and week, every week between a repo's first and last merge,
     with a four-week rolling mean that counts empty weeks (and weeks before the first) as 0."""
-    latest = _latest_pr_facts(prs).where(F.col("merged") & F.col("merged_ts").isNotNull())
+    latest = _latest_pr_facts(prs, "repo", "merged", "merged_ts").where(
+        F.col("merged") & F.col("merged_ts").isNotNull())
     weeks = latest.select("repo", week_monday(utc_date_of_timestamp("merged_ts")).alias("week_start"))
     counts = weeks.groupBy("repo", "week_start").agg(F.count(F.lit(1)).alias("merged"))
     spans = counts.groupBy("repo").agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
@@ -235,8 +234,7 @@ def weekly_merge_throughput(prs: DataFrame) -> DataFrame:
 
 def label_cooccurrence(prs: DataFrame) -> DataFrame:
     """Number of current PRs carrying each pair of distinct labels (label_a < label_b)."""
-    ids = F.array_sort(_distinct_label_ids())
-    latest = _latest_pr_facts(prs).select(ids.alias("ids"))
+    latest = _latest_pr_facts(prs, "label_ids").select(F.array_sort("label_ids").alias("ids"))
     pairs = F.flatten(F.transform(
         "ids", lambda x, i: F.transform(F.slice("ids", i + 2, F.greatest(F.size("ids") - i - 1, F.lit(0))),
                                         lambda y: F.struct(x.alias("label_a"), y.alias("label_b")))))
@@ -247,7 +245,7 @@ def label_cooccurrence(prs: DataFrame) -> DataFrame:
 
 def top_labels_per_repo(prs: DataFrame, k: int = 3) -> DataFrame:
     """The k most used labels per repository by current PR count, ties by label id."""
-    per = _latest_pr_facts(prs).select("repo", F.explode(_distinct_label_ids()).alias("label_id"))
+    per = _latest_pr_facts(prs, "repo", "label_ids").select("repo", F.explode("label_ids").alias("label_id"))
     counts = per.groupBy("repo", "label_id").agg(F.count(F.lit(1)).alias("prs"))
     w = Window.partitionBy("repo").orderBy(F.desc("prs"), "label_id")
     ranked = counts.withColumn("rank", F.row_number().over(w))
@@ -256,7 +254,7 @@ def top_labels_per_repo(prs: DataFrame, k: int = 3) -> DataFrame:
 
 def bot_share_by_repo(prs: DataFrame) -> DataFrame:
     """Share of current PRs opened by bots per repo, and bot vs human merge rates."""
-    latest = _latest_pr_facts(prs)
+    latest = _latest_pr_facts(prs, "repo", "user_type", "state", "merged")
     bot = F.coalesce(F.col("user_type") == "Bot", F.lit(False))
     closed = F.col("state") == "closed"
     merged = F.coalesce(F.col("merged"), F.lit(False))
@@ -282,7 +280,7 @@ def new_contributors(prs: DataFrame) -> DataFrame:
     first = rows.groupBy("repo", "author").agg(F.min(F.struct("ts", "id", "text")).alias("f"))
     first = first.select("repo", F.col("f.id").alias("id"),
                          month_start(utc_date_of_text("f.text")).alias("month"))
-    merged = latest_copies(prs).select("id", F.col("merged").alias("latest_merged"))
+    merged = latest_facts(prs, latest_merged=F.col("merged"))
     joined = first.join(merged, "id", "left")
     return joined.groupBy("repo", "month").agg(
         F.count(F.lit(1)).alias("new_authors"),
@@ -310,7 +308,7 @@ def open_backlog_daily(prs: DataFrame) -> DataFrame:
     every PR against every day.
     """
     end_date = prs.agg(F.max(utc_date_of_text("updated_at")).alias("end_date"))
-    latest = _latest_pr_facts(prs).where(F.col("created_ts").isNotNull())
+    latest = _latest_pr_facts(prs, "repo", "created_text", "created_ts", "closed_text").where(F.col("created_ts").isNotNull())
     latest = latest.select("repo", utc_date_of_text("created_text").alias("opened"),
                            utc_date_of_text("closed_text").alias("closed"))
     # A PR closed on or before its creation day is never open and contributes nothing.
@@ -331,25 +329,25 @@ def open_backlog_daily(prs: DataFrame) -> DataFrame:
 
 def issue_reactions_summary(issues: DataFrame) -> DataFrame:
     """Reactions on current plain issues per repository, with the most reacted issue."""
-    latest = latest_copies(issues).where(F.col("pull_request").isNull())
-    total = F.coalesce(F.col("reactions.total_count"), F.lit(0))
-    return latest.groupBy(repo_of("url").alias("repo")).agg(
+    latest = latest_facts(
+        issues, repo=repo_of("url"), is_pr=F.col("pull_request").isNotNull(),
+        total=F.coalesce("reactions.total_count", F.lit(0)), plus=F.col("reactions.`+1`"), minus=F.col("reactions.`-1`"))
+    return latest.where("NOT is_pr").groupBy("repo").agg(
         F.count(F.lit(1)).alias("issues"),
-        _sum0(total).alias("reactions"),
-        _sum0(F.col("reactions.`+1`")).alias("plus_one"),
-        _sum0(F.col("reactions.`-1`")).alias("minus_one"),
-        F.min(F.struct((-total).alias("neg"), F.col("id"))).getField("id").alias("top_issue_id"),
+        _sum0("total").alias("reactions"),
+        _sum0("plus").alias("plus_one"),
+        _sum0("minus").alias("minus_one"),
+        F.min(F.struct((-F.col("total")).alias("neg"), F.col("id"))).getField("id").alias("top_issue_id"),
     )
 
 
 def issue_closure_reasons(issues: DataFrame) -> DataFrame:
     """Closed current plain issues per repo and closing month, by state_reason."""
-    latest = latest_copies(issues).where(
-        F.col("pull_request").isNull() & (F.col("state") == "closed")
-        & parse_utc("closed_at").isNotNull())
+    latest = latest_facts(issues, repo=repo_of("url"), is_pr=F.col("pull_request").isNotNull(),
+                          **{c: F.col(c) for c in ("state", "closed_at", "state_reason")})
+    latest = latest.where(~F.col("is_pr") & (F.col("state") == "closed") & parse_utc("closed_at").isNotNull())
     reason = F.col("state_reason")
-    return latest.groupBy(repo_of("url").alias("repo"),
-                          month_start(utc_date_of_text("closed_at")).alias("month")).agg(
+    return latest.groupBy("repo", month_start(utc_date_of_text("closed_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("closed"),
         _count_if(reason == "completed").alias("completed"),
         _count_if(reason == "not_planned").alias("not_planned"),
@@ -450,17 +448,16 @@ def repo_health_scorecard(prs: DataFrame, issues: DataFrame, idle_days: int = 30
     joins on the repository name.
     """
     now = _instant_or_latest(prs, None)
-    latest = materialize(_latest_pr_facts(prs), "latest-pr-facts")
+    latest = _latest_pr_facts(prs, *STALE_FACTS, "labelled", "merged", "created_ts", "merged_ts")
     per_pr = latest.groupBy("repo").agg(
         _count_if(F.col("state") == "open").alias("open_prs"),
-        (_count_if(F.col("labels").isNull() | (F.size("labels") == 0)) / F.count(F.lit(1)))
-        .alias("unlabelled_share"),
+        (_count_if(~F.col("labelled")) / F.count(F.lit(1))).alias("unlabelled_share"),
     )
     merged = latest.where(F.col("merged") & F.col("created_ts").isNotNull() & F.col("merged_ts").isNotNull())
     hours = merged.select("repo", hours_between("created_ts", "merged_ts").alias("hours"))
     per_pr = per_pr.join(medians(hours, "repo", "hours", "median_hours_to_merge"), "repo", "left")
-    plain = latest_copies(issues).where(F.col("pull_request").isNull() & (F.col("state") == "open"))
-    open_issues = plain.groupBy(repo_of("url").alias("repo")).agg(F.count(F.lit(1)).alias("open_issues"))
+    plain = latest_facts(issues, repo=repo_of("url"), open=F.col("pull_request").isNull() & (F.col("state") == "open"))
+    open_issues = plain.where("open").groupBy("repo").agg(F.count(F.lit(1)).alias("open_issues"))
     stale = _stale(latest, now, idle_days).groupBy("repo").agg(F.count(F.lit(1)).alias("stale_open"))
     coverage = pr_issue_link_coverage(prs, issues).select("repo", F.col("share").alias("link_share"))
     out = coverage.join(per_pr, "repo", "left").join(open_issues, "repo", "left").join(stale, "repo", "left")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hubstar import schemas
 from hubstar.functions.timestamps import parse_utc, utc_date_of_timestamp
 from hubstar.plans import warehouse
-from hubstar.session import materialize
+from hubstar.session import materialize, working_tables
 from hubstar.sinks import snapshot
 from hubstar.sources.locations import check_location
 
@@ -79,19 +79,20 @@ def backfill_snapshots(prs: DataFrame, issues: DataFrame, root: str,
     """
     check_location(root)
     dates = [snapshot.check_run_date(d) for d in (year_ends(prs) if run_dates is None else run_dates)]
-    fact = materialize(dated_fact(prs, issues), "dated-fact")
-    labels = materialize(dated_labels(prs), "dated-labels")
-    milestones = materialize(dated_milestones(prs), "dated-milestones")
     written = []
-    for date in sorted(set(dates)):
-        day = F.lit(dt.date.fromisoformat(date))
-        here = F.col("first_day") <= day
-        tables = {
-            "pr_issues": warehouse.unnest_labels(
-                fact.where(here & (F.col("until_day").isNull() | (F.col("until_day") > day))).drop("first_day", "until_day")),
-            "labels": labels.where(here).select(*schemas.LABEL_DIM_COLUMNS),
-            "milestones": milestones.where(here).select(*schemas.MILESTONE_DIM_COLUMNS),
-        }
-        counts = snapshot.republish_snapshot(tables, root, date).collect()  # one row a table
-        written += [(dt.date.fromisoformat(date), row["table_name"], row["rows"]) for row in counts]
+    with working_tables(prs.sparkSession):
+        fact = materialize(dated_fact(prs, issues), "dated-fact")
+        labels = materialize(dated_labels(prs), "dated-labels")
+        milestones = materialize(dated_milestones(prs), "dated-milestones")
+        for date in sorted(set(dates)):
+            day = F.lit(dt.date.fromisoformat(date))
+            here = F.col("first_day") <= day
+            tables = {
+                "pr_issues": warehouse.unnest_labels(
+                    fact.where(here & (F.col("until_day").isNull() | (F.col("until_day") > day))).drop("first_day", "until_day")),
+                "labels": labels.where(here).select(*schemas.LABEL_DIM_COLUMNS),
+                "milestones": milestones.where(here).select(*schemas.MILESTONE_DIM_COLUMNS),
+            }
+            counts = snapshot.republish_snapshot(tables, root, date).collect()  # one row a table
+            written += [(dt.date.fromisoformat(date), row["table_name"], row["rows"]) for row in counts]
     return prs.sparkSession.createDataFrame(written, "run_date date, table_name string, rows bigint")

@@ -16,54 +16,46 @@ from pyspark.sql import functions as F
 
 from hubstar.functions.timestamps import parse_utc
 from hubstar.functions.urls import repo_of
-from hubstar.operators.latest import latest_per_key
+from hubstar.operators.latest import latest_per_key, latest_values
 from hubstar.plans import sqltext as sq
 
-PR_STATE_COLUMNS = [
-    "id", "repo", "number", "url", "state", "title", "author_login", "created_at", "updated_at",
-    "closed_at", "merged_at", "merged", "draft", "label_ids", "milestone_id", "additions",
-    "deletions",
-]
-
-
 def latest_copies(df: DataFrame) -> DataFrame:
     """The full latest row per id (all columns of the export)."""
     return latest_per_key(df, "id", [parse_utc("updated_at")])
 
 
-def pr_state(latest: DataFrame) -> DataFrame:
-    """Shape latest PR rows: repo, author, parsed times, label ids and milestone key."""
-    return latest.select(
-        "id", repo_of("url").alias("repo"), "number", "url", "state", "title",
-        F.col("user.login").alias("author_login"),
-        parse_utc("created_at").alias("created_at"), parse_utc("updated_at").alias("updated_at"),
-        parse_utc("closed_at").alias("closed_at"), parse_utc("merged_at").alias("merged_at"),
-        "merged", "draft", F.col("labels.id").alias("label_ids"),
-        F.col("milestone.id").alias("milestone_id"), "additions", "deletions",
-    )
+def latest_facts(df: DataFrame, **facts: Column) -> DataFrame:
+    """(id, *facts) of the latest copy per id. Only the columns that the facts need are read, unless copies tie."""
+    return latest_values(df, "id", parse_utc("updated_at"), facts)
 
 
-def issue_state(latest: DataFrame) -> DataFrame:
-    """Shape latest issue rows: repo, author, parsed times, PR link, label ids, milestone key."""
-    return latest.select(
-        "id", repo_of("url").alias("repo"), "number", "url", "title", "state", "state_reason",
-        F.col("user.login").alias("author_login"),
-        parse_utc("created_at").alias("created_at"), parse_utc("updated_at").alias("updated_at"),
-        parse_utc("closed_at").alias("closed_at"),
-        F.col("pull_request").isNotNull().alias("is_pull_request"),
-        F.col("pull_request.url").alias("pull_request_url"),
-        F.col("labels.id").alias("label_ids"), F.col("milestone.id").alias("milestone_id"),
-    )
+def _pr_state() -> dict[str, Column]:
+    return {
+        "repo": repo_of("url"), **{c: F.col(c) for c in ("number", "url", "state", "title")},
+        "author_login": F.col("user.login"),
+        **{c: parse_utc(c) for c in ("created_at", "updated_at", "closed_at", "merged_at")},
+        "merged": F.col("merged"), "draft": F.col("draft"), "label_ids": F.col("labels.id"),
+        "milestone_id": F.col("milestone.id"), "additions": F.col("additions"), "deletions": F.col("deletions"),
+    }
+
+
+def pr_state(latest: DataFrame) -> DataFrame:
+    """Shape latest PR rows: repo, author, parsed times, label ids and milestone key."""
+    return latest.select("id", *(c.alias(name) for name, c in _pr_state().items()))
 
 
 def latest_pull_requests(prs: DataFrame) -> DataFrame:
     """The current state of every PR."""
-    return pr_state(latest_copies(prs))
+    return latest_facts(prs, **_pr_state())
 
 
 def latest_issues(issues: DataFrame) -> DataFrame:
-    """The current state of every issue."""
-    return issue_state(latest_copies(issues))
+    """The current state of every issue: repo, author, parsed times, PR link, label ids, milestone key."""
+    return latest_facts(
+        issues, repo=repo_of("url"), **{c: F.col(c) for c in ("number", "url", "title", "state", "state_reason")},
+        author_login=F.col("user.login"), **{c: parse_utc(c) for c in ("created_at", "updated_at", "closed_at")},
+        is_pull_request=F.col("pull_request").isNotNull(), pull_request_url=F.col("pull_request.url"),
+        label_ids=F.col("labels.id"), milestone_id=F.col("milestone.id"))
 
 
 def as_instant(value: str | dt.datetime | Column) -> Column:

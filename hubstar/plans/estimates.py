@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hubstar.functions.timestamps import hours_between, parse_utc
 from hubstar.functions.urls import repo_of
-from hubstar.plans.current import latest_copies
+from hubstar.plans.current import latest_facts
 from hubstar.plans.warehouse import label_occurrences
 
 
@@ -31,9 +31,7 @@ def approx_distinct_authors(prs: DataFrame, issues: DataFrame, rsd: float = 0.01
 
 def approx_time_to_merge_quantiles(prs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact merged count and approximate p50/p90/p99 hours to merge per repository."""
-    latest = latest_copies(prs).select(
-        repo_of("url").alias("repo"), "merged",
-        parse_utc("created_at").alias("c"), parse_utc("merged_at").alias("m"))
+    latest = latest_facts(prs, repo=repo_of("url"), merged=F.col("merged"), c=parse_utc("created_at"), m=parse_utc("merged_at"))
     merged = latest.where(F.col("merged") & F.col("c").isNotNull() & F.col("m").isNotNull())
     q = F.percentile_approx(hours_between("c", "m"), [0.5, 0.9, 0.99], accuracy)
     per = merged.groupBy("repo").agg(F.count(F.lit(1)).alias("merged_prs"), q.alias("q"))

@@ -21,6 +21,8 @@ each element and flags type errors at any depth. No shuffle is needed to land.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +31,7 @@ from hubstar import schemas
 from hubstar.functions.timestamps import hours_between, parse_utc, utc_date_of_timestamp
 from hubstar.operators.latest import latest_per_key
 from hubstar.operators.partitioning import spread
-from hubstar.session import checkpoint_dir, materialize
+from hubstar.session import materialize, settled, working_tables
 
 ENTITIES = ("pull_request", "issue")
 CORRUPT = "_corrupt_record"
@@ -159,11 +161,12 @@ def land_raw_exports(raw: DataFrame, out_root: str) -> DataFrame:
     are written once to shared storage and split from there, so each payload
     is parsed once and a lost executor costs no second parse of the log.
     """
-    parsed = materialize(classify(spread(raw)), "parsed-lines")
-    landed_records(parsed, "pull_request").write.mode("overwrite").parquet(f"{out_root}/pull_requests")
-    landed_records(parsed, "issue").write.mode("overwrite").parquet(f"{out_root}/issues")
-    quarantined_lines(parsed).write.mode("overwrite").parquet(f"{out_root}/quarantine")
-    return landing_counts(parsed)
+    with working_tables(raw.sparkSession):
+        parsed = materialize(classify(spread(raw)), "parsed-lines")
+        landed_records(parsed, "pull_request").write.mode("overwrite").parquet(f"{out_root}/pull_requests")
+        landed_records(parsed, "issue").write.mode("overwrite").parquet(f"{out_root}/issues")
+        quarantined_lines(parsed).write.mode("overwrite").parquet(f"{out_root}/quarantine")
+        return settled(landing_counts(parsed), "landing-counts")
 
 
 def read_landed(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
@@ -183,6 +186,31 @@ def _kind_of(value: Column) -> Column:
             .when(s == "VOID", "null").otherwise("string"))
 
 
+def _children(path: Column, value: Column) -> Column:
+    """(path, value) of each field of an object or element of an array."""
+    fields = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+    items = F.try_variant_get(value, "$", "array<variant>")
+    at = lambda place, x: F.struct(place.alias("path"), x.alias("value"))
+    return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.transform(fields, lambda e: at(
+        F.when(path == "", e["key"]).otherwise(F.concat_ws(".", path, e["key"])), e["value"]))).otherwise(
+        F.transform(items, lambda x: at(F.concat(path, F.lit("[]")), x)))
+
+
+def _parsed_objects(raw: DataFrame) -> DataFrame:
+    """(entity, path, value) of every object in valid payloads, with an empty path. Of a repeated key the last value counts."""
+    spark, setting = raw.sparkSession, "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        value = F.when(is_valid_json(F.col("payload")), F.try_parse_json("payload"))
+        docs = raw.select("entity", F.explode_outer(F.array(value)).alias("v")).where(F.col("v").isNotNull())
+        listed = F.when(F.schema_of_variant("v").startswith("ARRAY"), F.try_variant_get("v", "$", "array<variant>"))
+        values = docs.select("entity", F.lit("").alias("path"), F.explode(F.coalesce(listed, F.array("v"))).alias("value"))
+        return materialize(values.where(F.schema_of_variant("value").startswith("OBJECT")), "parsed-objects")
+    finally:
+        spark.conf.set(setting, before)
+
+
 def infer_export_schema(raw: DataFrame) -> DataFrame:
     """Observed JSON type per entity and field path, next to the declared type.
 
@@ -190,44 +218,28 @@ def infer_export_schema(raw: DataFrame) -> DataFrame:
     extend the path with '.name', array elements with '[]'. Each level is one
     distributed explode; the loop ends when a level has no nested values left,
     so the number of rounds is the nesting depth of the data. Each level is
-    checkpointed before the next one reads it; only objects and arrays keep
-    their values there, as parsed, so a number's kind is the one it was sent with.
+    written before the next one reads it; only objects and arrays keep their
+    values there, as parsed, so a number's kind is the one it was sent with.
     """
     spark = raw.sparkSession
-    checkpoint_dir(spark)
-    v = F.when(is_valid_json(F.col("payload")), F.try_parse_json("payload"))
-    docs = raw.select("entity", v.alias("v")).where(F.col("v").isNotNull())
-    top = docs.select("entity", F.explode_outer(F.when(
-        F.schema_of_variant("v").startswith("ARRAY"), F.try_variant_get("v", "$", "array<variant>"))
-        .otherwise(F.array("v"))).alias("v"))
-    frontier = top.where(F.schema_of_variant("v").startswith("OBJECT")).select(
-        "entity", F.lit("").alias("path"), "v")
-    levels = []
-    while True:
-        is_obj = F.schema_of_variant("v").startswith("OBJECT")
-        fields = frontier.where(is_obj).select(
-            "entity", "path", F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("k", "value"))
-        fields = fields.select("entity", F.when(F.col("path") == "", F.col("k"))
-                               .otherwise(F.concat_ws(".", "path", "k")).alias("path"), "value")
-        items = frontier.where(~is_obj).select(
-            "entity", F.concat(F.col("path"), F.lit("[]")).alias("path"),
-            F.explode(F.try_variant_get("v", "$", "array<variant>")).alias("value"))
-        kind = _kind_of(F.col("value"))
-        level = fields.unionByName(items).select(
-            "entity", "path", kind.alias("kind"), F.when(kind.isin("struct", "array"), F.col("value")).alias("value"))
-        level = level.checkpoint()
-        levels.append(level.groupBy("entity", "path").agg(
-            *[F.count(F.when(F.col("kind") == k, 1)).alias(k)
-              for k in ("int", "number", "boolean", "string", "struct", "array")]))
-        frontier = level.where(F.col("kind").isin("struct", "array")).select(
-            "entity", "path", F.col("value").alias("v"))
-        if frontier.isEmpty():
-            break
-    counts = levels[0]
-    for lv in levels[1:]:
-        counts = counts.unionByName(lv)
+    with working_tables(spark):
+        nested, levels = _parsed_objects(raw), []
+        while not nested.isEmpty():
+            found = nested.select("entity", F.explode(_children(F.col("path"), F.col("value"))).alias("child"))
+            kind = _kind_of(F.col("child.value"))
+            level = materialize(found.select("entity", "child.path", kind.alias("kind"), F.when(
+                kind.isin("struct", "array"), F.col("child.value")).alias("value")), "schema-level")
+            levels.append(level.select("entity", "path", "kind"))
+            nested = level.where(F.col("kind").isin("struct", "array")).drop("kind")
+        nothing = spark.createDataFrame([], "entity string, path string, kind string")
+        return settled(_path_types(reduce(DataFrame.union, levels, nothing)), "observed-schema")
+
+
+def _path_types(values: DataFrame) -> DataFrame:
+    """The observed and declared type of each (entity, path), from the kinds of its values."""
+    spark = values.sparkSession
     kinds = ("int", "number", "boolean", "string", "struct", "array")
-    counts = counts.groupBy("entity", "path").agg(*[F.sum(k).alias(k) for k in kinds])
+    counts = values.groupBy("entity", "path").agg(*[F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in kinds])
     non_null = sum((F.col(k) for k in kinds), F.lit(0))
     present = [F.when(F.col(k) > 0, 1).otherwise(0) for k in kinds]
     n_kinds = sum(present[1:], present[0])

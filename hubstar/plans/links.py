@@ -16,7 +16,7 @@ from hubstar.functions.urls import repo_of
 from hubstar.operators.graph import connected_components, stationary_rank
 from hubstar.plans import sqltext as sq
 from hubstar.operators.partitioning import spread
-from hubstar.plans.current import latest_copies
+from hubstar.plans.current import latest_facts
 
 PR_KIND = "pull_request"
 ISSUE_KIND = "issue"
@@ -85,11 +85,9 @@ def closing_lead_time(prs: DataFrame, issues: DataFrame, references: DataFrame |
     links = refs.where((F.col("source_kind") == PR_KIND) & F.col("closing")
                        & F.col("target_issue_id").isNotNull()).select(
         F.col("source_id").alias("pr_id"), F.col("target_issue_id").alias("issue_id")).distinct()
-    pr = latest_copies(prs).select(F.col("id").alias("pr_id"), "merged",
-                                   parse_utc("merged_at").alias("merged_ts"))
+    pr = latest_facts(prs, merged=F.col("merged"), merged_ts=parse_utc("merged_at")).withColumnRenamed("id", "pr_id")
     pr = pr.where(F.col("merged") & F.col("merged_ts").isNotNull())
-    iss = latest_copies(issues).select(F.col("id").alias("issue_id"), repo_of("url").alias("repo"),
-                                       parse_utc("created_at").alias("created_ts"))
+    iss = latest_facts(issues, repo=repo_of("url"), created_ts=parse_utc("created_at")).withColumnRenamed("id", "issue_id")
     iss = iss.where(F.col("created_ts").isNotNull())
     out = links.join(pr, "pr_id").join(iss, "issue_id")
     return out.select("pr_id", "issue_id", "repo",

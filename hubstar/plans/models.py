@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from hubstar.functions.timestamps import hours_between, parse_utc
 from hubstar.functions.urls import repo_of
-from hubstar.plans.current import latest_copies
+from hubstar.plans.current import latest_copies, latest_facts
 from hubstar.session import materialize
 
 HOLDOUT_MODULUS = 5
@@ -44,24 +44,20 @@ def _log1p(c: str) -> Column:
 def merge_features(prs: DataFrame) -> DataFrame:
     """Closed PRs' latest copies with the numeric feature set (columns named f_*)."""
     copies = prs.groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
-    latest = latest_copies(prs).where(F.col("state") == "closed").join(copies, "id")
-    return latest.select(
-        "id", F.col("merged").cast("double").alias("label"),
-        _log1p("additions").alias("f_add"), _log1p("deletions").alias("f_del"),
-        _log1p("changed_files").alias("f_files"), _log1p("commits").alias("f_commits"),
-        _log1p("comments").alias("f_comments"), _log1p("review_comments").alias("f_review"),
-        F.coalesce(F.col("draft").cast("double"), F.lit(0.0)).alias("f_draft"),
-        F.coalesce(F.size("labels"), F.lit(0)).cast("double").alias("f_labels"),
-        F.coalesce(F.size("requested_reviewers"), F.lit(0)).cast("double").alias("f_reviewers"),
-        F.col("milestone").isNotNull().cast("double").alias("f_milestone"),
-        F.log1p(F.coalesce(F.length("title"), F.lit(0))).alias("f_title"),
-        F.log1p(F.coalesce(F.length("body"), F.lit(0))).alias("f_body"),
-        F.col("copies").cast("double").alias("f_copies"),
-        F.coalesce(F.col("maintainer_can_modify").cast("double"), F.lit(0.0)).alias("f_modify"),
-        F.log1p(F.greatest(F.coalesce(hours_between(parse_utc("created_at"), parse_utc("closed_at")),
-                                      F.lit(0.0)), F.lit(0.0))).alias("f_open_hours"),
-        F.col("head.repo").isNull().cast("double").alias("f_fork_gone"),
-    )
+    positive = lambda hours: F.greatest(F.coalesce(hours, F.lit(0.0)), F.lit(0.0))
+    number = lambda c: F.coalesce(c.cast("double"), F.lit(0.0))
+    latest = latest_facts(
+        prs, state=F.col("state"), label=F.col("merged").cast("double"),
+        f_add=_log1p("additions"), f_del=_log1p("deletions"), f_files=_log1p("changed_files"),
+        f_commits=_log1p("commits"), f_comments=_log1p("comments"), f_review=_log1p("review_comments"),
+        f_draft=number(F.col("draft")), f_labels=number(F.size("labels")), f_reviewers=number(F.size("requested_reviewers")),
+        f_milestone=F.col("milestone").isNotNull().cast("double"),
+        f_title=F.log1p(F.coalesce(F.length("title"), F.lit(0))), f_body=F.log1p(F.coalesce(F.length("body"), F.lit(0))),
+        f_modify=number(F.col("maintainer_can_modify")),
+        f_open_hours=F.log1p(positive(hours_between(parse_utc("created_at"), parse_utc("closed_at")))),
+        f_fork_gone=F.col("head.repo").isNull().cast("double"))
+    return latest.where(F.col("state") == "closed").drop("state").join(
+        copies.select("id", F.col("copies").cast("double").alias("f_copies")), "id")
 
 
 def merge_outcome_model(prs: DataFrame, seed: int = 7) -> DataFrame:

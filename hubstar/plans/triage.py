@@ -9,13 +9,13 @@ from hubstar.functions.text import title_words
 from hubstar.functions.urls import repo_of
 from hubstar.operators.sampling import sample_per_group
 from hubstar.operators.similarity import similar_set_pairs
-from hubstar.plans.current import latest_copies
+from hubstar.plans.current import latest_facts
 
 
 def near_duplicate_issues(issues: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of current plain issues in one repository with title word-set Jaccard >= threshold."""
-    plain = latest_copies(issues).where(F.col("pull_request").isNull())
-    sets = plain.select("id", repo_of("url").alias("repo"), title_words("title").alias("words"))
+    latest = latest_facts(issues, repo=repo_of("url"), title=F.col("title"), is_pr=F.col("pull_request").isNotNull())
+    sets = latest.where("NOT is_pr").select("id", "repo", title_words("title").alias("words"))
     pairs = similar_set_pairs(sets, "id", "repo", "words", threshold)
     return pairs.select(F.col("id_a").alias("issue_a"), F.col("id_b").alias("issue_b"), "jaccard")
 

@@ -1,24 +1,33 @@
-"""Session helpers: building a session and locating shared working storage."""
+"""Session helpers: building a session, and tables in shared working storage."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Settings every hubstar session wants: adaptive execution re-plans joins and
-# shuffle sizes from runtime statistics, and UTC keeps date arithmetic on
-# timestamps independent of the machine the job runs on.
+# shuffle sizes from runtime statistics, UTC keeps date arithmetic on
+# timestamps independent of the machine the job runs on, and streams keep their
+# state on disk, where it may outgrow an executor's memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
+#: The tables written within the innermost ``working_tables`` block, if there is one.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def build_session(app_name: str = "hubstar", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -67,14 +76,46 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     This cuts lineage like a checkpoint but computes ``df`` only once (a
     reliable RDD checkpoint recomputes its input to write it), and the result
-    survives lost executors because it lives on shared storage.
+    survives lost executors because it lives on shared storage. Within a
+    ``working_tables`` block the table lasts as long as the block.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
+    made = _made.get()
+    if made is not None:
+        made.append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes within this block when it ends.
+
+    For jobs that have written or collected their results by then: a DataFrame
+    that still reads such a table cannot be used afterwards.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+
+
+def settled(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a written table that outlives the innermost ``working_tables`` block."""
+    token = _made.set(None)
+    try:
+        return materialize(df, name)
+    finally:
+        _made.reset(token)
+
+
 def numbered(df: DataFrame, column: str) -> DataFrame:
     """``df`` as a written table in which ``column`` numbers the rows, so that every read gives the same numbers."""
     return materialize(df.withColumn(column, F.monotonically_increasing_id()), "numbered-rows")

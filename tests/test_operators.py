@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 
 from hubstar.functions.text import issue_references
 from hubstar.operators.graph import connected_components, stationary_rank
-from hubstar.operators.latest import latest_per_key
+from hubstar.operators.latest import latest_per_key, latest_values
+from hubstar.operators.ranks import medians, nearest_rank_percentiles, values_at_ranks
 from hubstar.operators.sampling import sample_per_group
 from hubstar.operators.similarity import similar_set_pairs
+from hubstar.session import materialize, settled, working_tables
 
 
 def _components(n, edges):
@@ -129,31 +132,59 @@ def test_similar_set_pairs_find_true_pairs(spark):
 
 
 def test_exact_ranks_with_hot_group_and_ties(spark):
-    from hubstar.operators.ranks import medians, nearest_rank_percentiles, values_at_ranks
     rnd = random.Random(9)
-    rows = [("hot", float(rnd.randint(0, 300))) for _ in range(4000)]
-    rows += [("small", float(x)) for x in (5, 1, 3, 3)] + [("one", 7.5), ("one", None)]
-    df = spark.createDataFrame(rows, "g string, v double")
+    rows = [("hot", float(rnd.randint(0, 300))) for _ in range(4000)] + [("hot", 77.0)] * 2000  # a value with a third of a group
+    rows += [("small", float(x)) for x in (5, 1, 3, 3)] + [("one", 7.5), ("one", None), ("none", None)]
+    rows += [(None, float(x)) for x in range(50)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
     by = {}
     for g, v in rows:
         if v is not None:
             by.setdefault(g, []).append(v)
     for g in by:
         by[g].sort()
-    targets = spark.createDataFrame(
-        [(g, f"r{r}", r) for g, xs in by.items() for r in sorted({1, len(xs), (len(xs) + 1) // 2})],
-        "g string, name string, rank long")
-    for buckets, limit in ((4, 0), (64, 0), (64, 100)):
-        got = {(r["g"], r["name"]): r["v"]
-               for r in values_at_ranks(df, "g", "v", targets, buckets=buckets, direct_limit=limit).collect()}
-        assert got == {(g, f"r{r}"): xs[r - 1] for g, xs in by.items() for r in {1, len(xs), (len(xs) + 1) // 2}}
-    for limit in (1_000_000, 10, 0):
-        pct = {r["g"]: (r["p50"], r["p90"])
-               for r in nearest_rank_percentiles(df, "g", "v", [50, 90], direct_limit=limit).collect()}
-        assert pct == {g: (xs[math.ceil(0.5 * len(xs)) - 1], xs[math.ceil(0.9 * len(xs)) - 1]) for g, xs in by.items()}
-        med = {r["g"]: r["median"] for r in medians(df, "g", "v", direct_limit=limit).collect()}
-        assert med == {g: (xs[len(xs) // 2] if len(xs) % 2 else (xs[len(xs) // 2 - 1] + xs[len(xs) // 2]) / 2)
-                       for g, xs in by.items()}
+    size = F.col("size")
+    ranks = {"first": F.lit(1), "last": size, "middle": F.floor((size + 1) / 2), "beyond": size + 1}
+    got = {(r["g"], r["name"]): r["v"] for r in values_at_ranks(df, "g", "v", ranks).collect()}
+    assert got == {(g, name): xs[i - 1] for g, xs in by.items()
+                   for name, i in (("first", 1), ("last", len(xs)), ("middle", (len(xs) + 1) // 2))}
+    pct = {r["g"]: (r["p50"], r["p90"]) for r in nearest_rank_percentiles(df, "g", "v", [50, 90]).collect()}
+    assert pct == {g: (xs[math.ceil(0.5 * len(xs)) - 1], xs[math.ceil(0.9 * len(xs)) - 1]) for g, xs in by.items()}
+    med = {r["g"]: r["median"] for r in medians(df, "g", "v").collect()}
+    assert med == {g: (xs[len(xs) // 2] if len(xs) % 2 else (xs[len(xs) // 2 - 1] + xs[len(xs) // 2]) / 2)
+                   for g, xs in by.items()}
+    assert medians(df.limit(0), "g", "v").count() == 0
+
+
+def test_latest_values_agree_with_whole_rows(spark):
+    t = dt.datetime(2024, 1, 1)
+    rows = [(1, t, "a", 1), (1, t, "b", 0), (1, None, "z", 9), (2, None, "x", 1), (2, None, "x", 2), (3, t, "p", 5), (3, t, "p", 5),
+            (None, t, "n", 1), (None, t, "m", 7)]
+    df = spark.createDataFrame(rows, "k long, t timestamp, v string, w long")
+    whole = latest_per_key(df, "k", [F.col("t")])
+    for values in ({"w": F.col("w")}, {"v": F.col("v"), "w": F.col("w") + 1}):
+        got = latest_values(df, "k", F.col("t"), values)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, whole.select("k", *(c.alias(n) for n, c in values.items())).collect()))
+
+
+def test_other_columns_are_read_only_for_ties_that_matter(spark):
+    t = dt.datetime(2024, 1, 1)
+    unread = lambda rows: spark.createDataFrame(rows, "k long, t timestamp, w long").withColumn(
+        "body", F.raise_error(F.lit("read")).cast("string"))
+    repeats = unread([(1, t, 1), (1, t, 1), (2, t, 3), (2, None, 4)])
+    assert sorted(map(tuple, latest_values(repeats, "k", F.col("t"), {"w": F.col("w")}).collect())) == [(1, 1), (2, 3)]
+    with pytest.raises(Exception, match="read"):
+        latest_values(unread([(1, t, 1), (1, t, 2)]), "k", F.col("t"), {"w": F.col("w")}).collect()
+
+
+def test_working_tables_last_as_long_as_their_block(spark):
+    with working_tables(spark):
+        inner = materialize(spark.range(3), "inner")
+        kept = settled(inner.selectExpr("sum(id) AS total"), "kept")
+        assert inner.count() == 3
+    assert kept.first()["total"] == 3
+    with pytest.raises(Exception):
+        spark.read.parquet(inner.inputFiles()[0])
 
 
 def test_rank_that_does_not_converge_raises(spark):
