@@ -194,7 +194,10 @@ def training_paragraphs(docs: DataFrame, text: str = "text") -> DataFrame:
     dropped = F.array_join(F.filter(F.split("notice", " "), lambda w, i: (F.col("turn") == 0) | (
         F.pmod(F.xxhash64(w, i, "turn"), F.lit(12)) > 0)), " ")
     variants = turn.select(F.concat_ws(" ", F.element_at(leads, F.col("turn") % 6 + 1), dropped).alias("_paragraph"), "label")
-    others = _paragraphs(docs.select(text), text, stated=False).select("_paragraph").orderBy(
+    # Some documents are chosen by a hash of their text, then paragraphs of theirs, so reruns learn from the same ones.
+    scale = 1 << 40
+    chosen = F.pmod(F.xxhash64(text_column(docs, text)), F.lit(scale)) <= F.lit(scale * SAMPLE // max(docs.count(), SAMPLE))
+    others = _paragraphs(docs.where(chosen).select(text), text, stated=False).select("_paragraph").distinct().orderBy(
         F.xxhash64("_paragraph"), "_paragraph").limit(SAMPLE).withColumn("label", F.lit(float(len(NOTICES))))
     return variants.unionByName(others).withColumn("held_out", F.pmod(F.xxhash64("_paragraph"), F.lit(4)) == 0)
 
