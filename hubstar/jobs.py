@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hubstar.plans import (
     activity, backfill, current, estimates, history, landing, links, models, profile, publish, quality,
-    refresh, triage, warehouse,
+    redelivery, refresh, relational, trends, triage, warehouse,
 )
 from hubstar.operators.partitioning import spread
 from hubstar.session import work_dir
@@ -102,6 +102,16 @@ def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.fact_timestamps(fact_pr_issues(spark, tables_dir))
 
 
+def dim_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per user on any PR or issue."""
+    return relational.dim_users(pull_requests(spark, tables_dir), issues(spark, tables_dir))
+
+
+def dim_repositories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per repository of any PR."""
+    return relational.dim_repositories(pull_requests(spark, tables_dir))
+
+
 def dimension_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dimension ids whose embedded copies disagree."""
     return warehouse.dimension_key_conflicts(pull_requests(spark, tables_dir))
@@ -323,6 +333,12 @@ def export_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
                                               export_manifests(spark, tables_dir))
 
 
+def redelivery_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines that the exporter must send again, written as a table of runs per file."""
+    found = redelivery.redelivery_requests(raw_exports(spark, tables_dir), export_manifests(spark, tables_dir))
+    return _write_and_read(found, work_dir(spark, "redelivery-requests"))
+
+
 def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late records per entity and receipt day."""
     return landing.late_arrivals_report(raw_exports(spark, tables_dir))
@@ -388,6 +404,12 @@ def backfill_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        work_dir(spark, "warehouse"))
 
 
+def build_relational_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish one table per entity and one per link between them; rows per table."""
+    return relational.build_relational_warehouse(pull_requests(spark, tables_dir), issues(spark, tables_dir),
+                                                 work_dir(spark, "relational-warehouse"), RUN_DATE)
+
+
 def profile_warehouse_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completeness, distinct values and ranges of every column of the fact and dimension tables."""
     return profile.profile_columns(publish.warehouse_tables(pull_requests(spark, tables_dir), issues(spark, tables_dir)))
@@ -468,3 +490,20 @@ def label_suggestion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repo_health_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One health row per repository."""
     return activity.repo_health_scorecard(pull_requests(spark, tables_dir), issues(spark, tables_dir))
+
+
+# Trends.
+
+def label_usage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PRs per label and month of creation."""
+    return trends.label_usage_by_month(pull_requests(spark, tables_dir))
+
+
+def repo_review_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median hours from opening a PR to its first review request, per repository."""
+    return trends.repo_review_latency(pull_requests(spark, tables_dir))
+
+
+def contributor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many authors of each starting month contribute again in later months."""
+    return trends.contributor_retention(pull_requests(spark, tables_dir), issues(spark, tables_dir))

@@ -29,7 +29,8 @@ def latest_facts(df: DataFrame, **facts: Column) -> DataFrame:
     return latest_values(df, "id", parse_utc("updated_at"), facts)
 
 
-def _pr_state() -> dict[str, Column]:
+def pr_facts() -> dict[str, Column]:
+    """What the current view shows of a PR beside its id: repo, author, parsed times, label ids and milestone key."""
     return {
         "repo": repo_of("url"), **{c: F.col(c) for c in ("number", "url", "state", "title")},
         "author_login": F.col("user.login"),
@@ -41,21 +42,27 @@ def _pr_state() -> dict[str, Column]:
 
 def pr_state(latest: DataFrame) -> DataFrame:
     """Shape latest PR rows: repo, author, parsed times, label ids and milestone key."""
-    return latest.select("id", *(c.alias(name) for name, c in _pr_state().items()))
+    return latest.select("id", *(c.alias(name) for name, c in pr_facts().items()))
 
 
 def latest_pull_requests(prs: DataFrame) -> DataFrame:
     """The current state of every PR."""
-    return latest_facts(prs, **_pr_state())
+    return latest_facts(prs, **pr_facts())
+
+
+def issue_facts() -> dict[str, Column]:
+    """What the current view shows of an issue beside its id."""
+    return {
+        "repo": repo_of("url"), **{c: F.col(c) for c in ("number", "url", "title", "state", "state_reason")},
+        "author_login": F.col("user.login"), **{c: parse_utc(c) for c in ("created_at", "updated_at", "closed_at")},
+        "is_pull_request": F.col("pull_request").isNotNull(), "pull_request_url": F.col("pull_request.url"),
+        "label_ids": F.col("labels.id"), "milestone_id": F.col("milestone.id"),
+    }
 
 
 def latest_issues(issues: DataFrame) -> DataFrame:
     """The current state of every issue: repo, author, parsed times, PR link, label ids, milestone key."""
-    return latest_facts(
-        issues, repo=repo_of("url"), **{c: F.col(c) for c in ("number", "url", "title", "state", "state_reason")},
-        author_login=F.col("user.login"), **{c: parse_utc(c) for c in ("created_at", "updated_at", "closed_at")},
-        is_pull_request=F.col("pull_request").isNotNull(), pull_request_url=F.col("pull_request.url"),
-        label_ids=F.col("labels.id"), milestone_id=F.col("milestone.id"))
+    return latest_facts(issues, **issue_facts())
 
 
 def as_instant(value: str | dt.datetime | Column) -> Column:
