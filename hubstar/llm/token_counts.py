@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from hubstar.llm.batches import slices, text_column
-from hubstar.llm.tokens import PIECE, REMEMBERED, PieceEncoder, encoder, share_tokenizer, tokenizer_path
+from hubstar.llm.tokens import PIECE, PieceEncoder, encoder, share_tokenizer, tokenizer_path
 
 #: Entries of the broadcast table, and items that each sketch tracks to find them.
 FREQUENT, TRACKED = 10_000, 100_000
@@ -51,11 +51,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024, text: str =
         known, own = table.value, encoder(definition)
         for batch in slices(batches, "_text"):
             cut = [[t] if "<|" in t else PIECE.findall(t) for t in batch.column("_text").to_pylist()]
-            if len(own.known) > REMEMBERED:
-                own.known = {}
-            own.learn({p for ps in cut for p in ps if p not in known and p not in own.known})
-            missed, width = own.known, own.kind.itemsize
-            tokens = [sum([known[p] if p in known else len(missed[p]) // width for p in ps]) for ps in cut]
+            own.forget()
+            width = own.kind.itemsize
+            tokens = [sum([known[p] if p in known else len(own[p]) // width for p in ps]) for ps in cut]
             kept = [batch.column(c) for c in batch.schema.names if c != "_text"]
             yield pa.RecordBatch.from_arrays(
                 [*kept, pc.binary_length(batch.column("_text")).cast(pa.int64()),
