@@ -11,6 +11,7 @@ what it returns.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,10 +27,17 @@ FREQUENT, TRACKED = 10_000, 100_000
 
 
 def frequent_pieces(docs: DataFrame, text: str = "text") -> list[str]:
-    """The most frequent words of all texts, each with the space before it, from a sketch of bounded size."""
-    words = docs.select(F.explode(F.split(text_column(docs, text), " ")).alias("word"))
-    top = words.agg(F.expr(f"approx_top_k(word, {FREQUENT}, {TRACKED})").alias("top")).first()["top"]
-    return [" " + x["item"] for x in top or [] if x["item"]]
+    """The most frequent words of all texts, each with the space before it, from a sketch of bounded size.
+
+    Tasks' sketches are merged in two levels, so that of n sketches no task reads more than about the root of n.
+    """
+    groups = isqrt(docs.rdd.getNumPartitions()) + 1
+    words = docs.select(F.explode(F.split(text_column(docs, text), " ")).alias("word"),
+                        (F.spark_partition_id() % groups).alias("part"))
+    sketches = words.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(word, {TRACKED})").alias("sketch"))
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
+    top = merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})")).alias("top")).select("top.item")
+    return [" " + x["item"] for x in top.collect() if x["item"]]
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024, text: str = "text") -> DataFrame:
