@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubstar.plans import (
-    activity, backfill, current, estimates, history, landing, links, models, profile, publish, quality,
-    redelivery, refresh, relational, trends, triage, warehouse,
+    activity, backfill, bulkload, current, estimates, history, landing, links, models, profile, publish, quality,
+    redelivery, refresh, relational, shared_labels, similar_issues, trends, triage, warehouse,
 )
 from hubstar.operators.partitioning import spread
 from hubstar.session import work_dir
@@ -278,6 +278,11 @@ def approx_label_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFram
     return estimates.approx_label_heavy_hitters(pull_requests(spark, tables_dir))
 
 
+def cross_repo_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels of all repositories by shared name, with their PRs and repositories."""
+    return shared_labels.cross_repo_labels(pull_requests(spark, tables_dir))
+
+
 def near_duplicate_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return triage.near_duplicate_issues(issues(spark, tables_dir))
 
@@ -364,6 +369,13 @@ def upsert_current_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.current_issue_view(table)
 
 
+def similar_past_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each newly delivered issue, the five most similar earlier issues of its repository."""
+    exported = issues(spark, tables_dir)
+    merged = _upsert(spark, tables_dir, "issue", exported)
+    return similar_issues.similar_past_issues(merged.join(exported.select("id"), "id", "left_anti"), exported)
+
+
 # Publishing.
 
 # Run dates of the snapshots that these jobs publish: of the exports, and after the raw deliveries.
@@ -377,6 +389,12 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    work_dir(spark, "warehouse"), RUN_DATE)
 
 
+def bulk_load_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the fact and dimensions for bulk loading, with manifests; texts cut per column."""
+    return bulkload.bulk_load_export(pull_requests(spark, tables_dir), issues(spark, tables_dir),
+                                     work_dir(spark, "bulk-load"), RUN_DATE)
+
+
 def build_warehouse_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the raw lines, then publish the fact and dimensions of the landed records; rows per table."""
     return publish.build_warehouse_from_raw(
