@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubstar.plans import (
-    activity, backfill, bulkload, current, estimates, history, landing, links, models, profile, publish, quality,
-    redelivery, refresh, relational, shared_labels, similar_issues, trends, triage, warehouse,
+    activity, backfill, bulkload, current, erasure, estimates, history, landing, links, models, profile, publish,
+    quality, redelivery, refresh, relational, shared_labels, similar_issues, trends, triage, warehouse,
 )
 from hubstar.operators.partitioning import spread
 from hubstar.session import work_dir
@@ -395,6 +395,20 @@ def bulk_load_export(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      work_dir(spark, "bulk-load"), RUN_DATE)
 
 
+#: People who asked to be erased.
+ERASED_USERS = (503, 1_000_000)
+
+
+def erase_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all exported and landed records without the people of ``ERASED_USERS``; the changed records."""
+    landed = work_dir(spark, "landed")
+    landing.land_raw_exports(raw_exports(spark, tables_dir), landed)
+    delivered, prs, reported = landing.read_landed(spark, landed), pull_requests(spark, tables_dir), issues(spark, tables_dir)
+    return erasure.erase_users(prs.unionByName(delivered["pull_requests"].select(*prs.columns)),
+                               reported.unionByName(delivered["issues"].select(*reported.columns)),
+                               work_dir(spark, "erased"), ERASED_USERS)
+
+
 def build_warehouse_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the raw lines, then publish the fact and dimensions of the landed records; rows per table."""
     return publish.build_warehouse_from_raw(
