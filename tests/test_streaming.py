@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from hubstar import jobs
 from hubstar.functions.timestamps import parse_utc
 from hubstar.plans import landing
 from hubstar.streaming import raw_stream
@@ -100,6 +101,15 @@ def test_stream_upsert_matches_batch(spark, split_raw, small, tmp_path):
     assert sorted(map(tuple, after.collect())) == before
 
 
+@pytest.mark.parametrize("name", ["stream_dedup_exports"])
+def test_streams_read_a_table_of_part_files(spark, small, tmp_path, name):
+    for table in ("raw_exports", "pull_requests"):
+        spark.read.parquet(f"{small}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    job = getattr(jobs, name)
+    got, want = (sorted(map(str, job(spark, folder).collect())) for folder in (str(tmp_path), small))
+    assert got == want and got
+
+
 def test_hourly_activity_counts_updates(spark, split_raw, tmp_path):
     folder, raw = split_raw
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
