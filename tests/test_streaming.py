@@ -101,7 +101,8 @@ def test_stream_upsert_matches_batch(spark, split_raw, small, tmp_path):
     assert sorted(map(tuple, after.collect())) == before
 
 
-@pytest.mark.parametrize("name", ["stream_dedup_exports", "stream_hourly_activity", "stream_land_raw_exports"])
+@pytest.mark.parametrize("name", ["stream_land_raw_exports", "stream_dedup_exports", "stream_label_counts",
+                                  "stream_hourly_activity", "stream_upsert_current_pull_requests"])
 def test_streams_read_a_table_of_part_files(spark, small, tmp_path, name):
     for table in ("raw_exports", "pull_requests"):
         spark.read.parquet(f"{small}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
