@@ -14,15 +14,17 @@ only costs the current iteration.
   mass spread uniformly. It uses the linear form r = s * (I - d M^T)^-1 1,
   with s fixed by normalisation, so each iteration needs no global
   dangling-mass scalar and the iteration is exact after as many rounds as the
-  longest path in an acyclic reference graph.
+  longest path in an acyclic reference graph. A round passes on only what the
+  one before added, so it touches ever fewer vertices, and its joins never
+  gather a side on the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hubstar.session import materialize
+from hubstar.session import materialize, work_dir
 
 
 def _normalised(edges: DataFrame) -> DataFrame:
@@ -76,27 +78,28 @@ def stationary_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85
                     tolerance: float = 1e-12, max_rounds: int = 200) -> DataFrame:
     """(vertex, rank): PageRank with teleport (1-d)/N and dangling mass spread over all vertices.
 
-    Solves y = 1 + d M^T y by fixed-point iteration (M row-normalised over
-    vertices with out-edges), then rank = y / sum(y). Iteration stops when the
-    largest relative change is below ``tolerance``.
+    Solves y = 1 + d M^T y (M row-normalised over vertices with out-edges) as
+    the sum of (d M^T)^k 1, one power per round, then rank = y / sum(y).
+    Iteration stops when no vertex, all of which have y >= 1, gains
+    ``tolerance`` or more.
     """
     e = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    weighted = e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
-    weighted = materialize(weighted, "rank-edges")
-    y = materialize(vertices.select("vertex", F.lit(1.0).alias("y")), "rank-values")
-    for _ in range(max_rounds):
-        flow = weighted.join(y.withColumnRenamed("vertex", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("w") * F.col("y")).alias("inflow"))
-        nxt = y.select("vertex").join(flow.withColumnRenamed("dst", "vertex"), "vertex", "left").select(
-            "vertex", (F.lit(1.0) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("y"))
-        nxt = materialize(nxt, "rank-values")
-        change = nxt.join(y.withColumnRenamed("y", "old"), "vertex").agg(
-            F.max(F.abs(F.col("y") - F.col("old")) / F.col("y")).alias("c")).first()["c"]
-        y = nxt
-        if change is None or change < tolerance:
+    weighted = e.join(outdeg.hint("merge"), "src").select("src", "dst", (F.lit(damping) / F.col("outdeg")).alias("w"))
+    weighted = materialize(weighted.join(vertices.select(F.col("vertex").alias("dst")).hint("merge"), "dst", "left_semi"), "rank-edges")
+    spark, gains = vertices.sparkSession, work_dir(vertices.sparkSession, "rank-gains")
+    schema = "vertex long, y double"
+    vertices.select("vertex", F.lit(1.0).alias("y")).write.parquet(f"{gains}/round=0")
+    for i in range(1, max_rounds + 1):
+        last = spark.read.schema(schema).parquet(f"{gains}/round={i - 1}")
+        gain = weighted.join(last.hint("merge"), F.col("src") == F.col("vertex")).groupBy("dst").agg(
+            F.sum(F.col("w") * F.col("y")).alias("y"))
+        most = Observation()
+        gain.select(F.col("dst").alias("vertex"), "y").observe(most, F.max("y").alias("y")).write.parquet(f"{gains}/round={i}")
+        if (most.get.get("y") or 0.0) < tolerance:
             break
     else:
         raise RuntimeError(f"the rank did not converge in {max_rounds} rounds")
+    y = materialize(spark.read.schema(schema).parquet(f"{gains}/round=*").groupBy("vertex").agg(F.sum("y").alias("y")), "rank-values")
     total = y.agg(F.sum("y").alias("t")).first()["t"]
     return y.select("vertex", (F.col("y") / F.lit(total)).alias("rank"))

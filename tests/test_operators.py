@@ -187,6 +187,17 @@ def test_working_tables_last_as_long_as_their_block(spark):
         spark.read.parquet(inner.inputFiles()[0])
 
 
+def test_rank_gathers_no_table_on_the_driver(spark):
+    # A ring with a tail, so that every round has something to pass on.
+    edges = spark.createDataFrame([(i, (i + 1) % 5) for i in range(5)] + [(4, 5)], "src long, dst long")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        ranks = {r["vertex"]: r["rank"] for r in stationary_rank(spark.range(6).toDF("vertex"), edges, tolerance=1e-5).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert np.allclose([ranks[i] for i in range(6)], _pagerank(6, [(i, (i + 1) % 5) for i in range(5)] + [(4, 5)]), atol=1e-4)
+
+
 def test_rank_that_does_not_converge_raises(spark):
     edges = spark.createDataFrame([(1, 2), (2, 1), (2, 3)], "src long, dst long")
     vertices = spark.createDataFrame([(1,), (2,), (3,)], "vertex long")
