@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hubstar.functions.text import issue_references
 from hubstar.operators.graph import connected_components, stationary_rank
-from hubstar.operators.latest import latest_per_key, latest_values
+from hubstar.operators.latest import latest_per_key, latest_rows, latest_values
 from hubstar.operators.ranks import medians, nearest_rank_percentiles, values_at_ranks
 from hubstar.operators.sampling import sample_per_group
 from hubstar.operators.similarity import similar_set_pairs
@@ -167,6 +167,18 @@ def test_latest_values_agree_with_whole_rows(spark):
         assert sorted(map(repr, got.collect())) == sorted(map(repr, whole.select("k", *(c.alias(n) for n, c in values.items())).collect()))
 
 
+@pytest.mark.parametrize("broadcast", [2_000_000, 0])
+def test_latest_rows_agree_with_latest_per_key(spark, monkeypatch, broadcast):
+    monkeypatch.setattr("hubstar.operators.latest.BROADCAST_KEYS", broadcast)
+    t = dt.datetime(2024, 1, 1)
+    rows = [(1, t, "a", 1), (1, t, "b", 0), (1, None, "z", 9), (2, None, "x", 1), (2, None, "x", 2), (3, t, "p", 5), (3, t, "p", 5),
+            (None, t, "n", 1), (None, t, "m", 7), (4, None, "q", 1), (5, t, "r", 1), (5, t + dt.timedelta(1), None, 2)]
+    df = spark.createDataFrame(rows, "k long, t timestamp, v string, w long")
+    for some in (df, df.where("k > 3"), df.where("k IS NULL"), df.limit(0)):
+        got, want = latest_rows(some, "k", [F.col("t")]), latest_per_key(some, "k", [F.col("t")])
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
 def test_other_columns_are_read_only_for_ties_that_matter(spark):
     t = dt.datetime(2024, 1, 1)
     unread = lambda rows: spark.createDataFrame(rows, "k long, t timestamp, w long").withColumn(
