@@ -17,6 +17,7 @@ from hubstar.functions.timestamps import parse_utc
 from hubstar.functions.urls import repo_of
 from hubstar.operators import series
 from hubstar.plans import sqltext as sq
+from hubstar.session import materialize
 
 
 def label_observations(prs: DataFrame) -> DataFrame:
@@ -114,10 +115,13 @@ def pr_version_changes(prs: DataFrame) -> DataFrame:
 
     Copies are ordered by parsed updated_at (unparseable first), then by the
     whole row; the ordering runs per PR and UTC day, so a PR with very many
-    copies is not sorted in one task.
+    copies is not sorted in one task. Rows of PRs with a single copy are left
+    where they are.
     """
     cols = schemas.PULL_REQUEST_COLUMNS
-    distinct = prs.select(*[F.col(f"`{c}`") for c in cols]).distinct()
+    several = prs.groupBy(F.col("id").alias("__id")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("__id")
+    copies = prs.join(materialize(several, "copied-ids"), F.col("id").eqNullSafe(F.col("__id")), "left_semi")
+    distinct = materialize(copies.select(*[F.col(f"`{c}`") for c in cols]).distinct(), "distinct-copies")
     keyed = distinct.withColumn("__ts", parse_utc("updated_at"))
     row = F.struct(*[F.col(f"`{c}`") for c in cols])
     paired = series.previous_value(keyed, "id", "__ts", [f"`{c}`" for c in cols], row, "__prev")

@@ -25,3 +25,16 @@ def test_refresh_state_moves_no_whole_rows(spark):
     for name, rows in (("pull_requests", 3), ("issues", 2)):
         assert state[name].count() == rows
         assert "Exchange hashpartitioning" not in _plan(state[name])
+
+
+def test_changes_compare_only_prs_with_several_copies(spark, monkeypatch):
+    written = {}
+
+    def record(df, name):
+        written[name] = df.count()
+        return df
+
+    monkeypatch.setattr(history, "materialize", record)
+    got = history.pr_version_changes(_copies(spark)).collect()
+    assert [(r["id"], r["changed"]) for r in got] == [(1, ["labels", "updated_at"])]
+    assert written["distinct-copies"] == 2
