@@ -84,18 +84,11 @@ def snapshot_as_of(prs: DataFrame, as_of: str | dt.datetime | Column) -> DataFra
 
 def unlabelled_pull_requests(prs: DataFrame) -> DataFrame:
     """PRs whose latest copy has a null or empty label array (they vanish from the fact)."""
-    cols = prs.columns
-    winner = F.struct(parse_utc("updated_at").alias("__ts"), *[F.col(f"`{c}`") for c in cols])
-    per_id = prs.groupBy("id").agg(
-        F.max(winner).alias("w"),
-        F.max(F.coalesce(F.size("labels") > 0, F.lit(False))).alias("ever_labelled"),
-    )
-    latest = per_id.select("w.url", "w.number", "w.labels", "id", "ever_labelled")
-    latest = latest.where(F.col("labels").isNull() | (F.size("labels") == 0))
-    return latest.select(
-        "id", repo_of("url").alias("repo"), "number",
-        F.col("labels").isNull().alias("labels_null"), "ever_labelled",
-    )
+    labelled = F.coalesce(F.size("labels") > 0, F.lit(False))
+    latest = latest_facts(prs, repo=repo_of("url"), number=F.col("number"), labels_null=F.col("labels").isNull(),
+                          labelled=labelled).where("NOT labelled").drop("labelled")
+    ever = prs.groupBy(F.col("id").alias("__id")).agg(F.max(labelled).alias("ever_labelled"))
+    return latest.join(ever, F.col("id").eqNullSafe(F.col("__id"))).drop("__id")
 
 
 LATEST_PULL_REQUESTS_SQL = f"""

@@ -38,3 +38,9 @@ def test_changes_compare_only_prs_with_several_copies(spark, monkeypatch):
     got = history.pr_version_changes(_copies(spark)).collect()
     assert [(r["id"], r["changed"]) for r in got] == [(1, ["labels", "updated_at"])]
     assert written["distinct-copies"] == 2
+
+
+def test_unlabelled_prs_read_few_columns(spark):
+    prs = _copies(spark).withColumn("body", F.raise_error(F.lit("read")).cast("string"))
+    got = sorted(tuple(r) for r in current.unlabelled_pull_requests(prs).collect())
+    assert got == [(1, "o/r", 1, False, True), (2, "o/r", 2, True, False)]
