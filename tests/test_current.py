@@ -44,3 +44,8 @@ def test_unlabelled_prs_read_few_columns(spark):
     prs = _copies(spark).withColumn("body", F.raise_error(F.lit("read")).cast("string"))
     got = sorted(tuple(r) for r in current.unlabelled_pull_requests(prs).collect())
     assert got == [(1, "o/r", 1, False, True), (2, "o/r", 2, True, False)]
+
+
+def test_upserts_sort_no_whole_rows(spark):
+    found = landing.current_rows(landing.export_candidates(_copies(spark), "pull_request"), "pull_request")
+    assert found.count() == 3 and "SortAggregate" not in _plan(found)
