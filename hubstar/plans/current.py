@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from hubstar.functions.timestamps import parse_utc
 from hubstar.functions.urls import repo_of
-from hubstar.operators.latest import latest_per_key, latest_values
+from hubstar.operators.latest import latest_rows, latest_values
 from hubstar.plans import sqltext as sq
 
 def latest_copies(df: DataFrame) -> DataFrame:
     """The full latest row per id (all columns of the export)."""
-    return latest_per_key(df, "id", [parse_utc("updated_at")])
+    return latest_rows(df, "id", [parse_utc("updated_at")])
 
 
 def latest_facts(df: DataFrame, **facts: Column) -> DataFrame:

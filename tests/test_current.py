@@ -49,3 +49,9 @@ def test_unlabelled_prs_read_few_columns(spark):
 def test_upserts_sort_no_whole_rows(spark):
     found = landing.current_rows(landing.export_candidates(_copies(spark), "pull_request"), "pull_request")
     assert found.count() == 3 and "SortAggregate" not in _plan(found)
+
+
+def test_latest_copies_sort_no_whole_rows(spark):
+    found = current.latest_copies(_copies(spark))
+    assert {r["id"]: r["updated_at"] for r in found.collect()}[1] == NEWER
+    assert found.count() == 3 and "SortAggregate" not in _plan(found)
