@@ -57,6 +57,18 @@ def test_stream_landing_matches_batch(spark, split_raw, tmp_path):
     assert batches >= 2
 
 
+def test_stream_landing_holds_no_parsed_lines_in_memory(spark, split_raw, tmp_path, monkeypatch):
+    held, landed_records = [], landing.landed_records
+
+    def watched(lines, entity):
+        held.append(lines.storageLevel.useMemory)
+        return landed_records(lines, entity)
+
+    monkeypatch.setattr(landing, "landed_records", watched)
+    raw_stream.land_batch(str(tmp_path))(split_raw[1], 0)
+    assert held == [False, False]
+
+
 def test_stream_dedup_matches_batch(spark, split_raw, tmp_path):
     folder, raw = split_raw
     out = _stop_and_restart(lambda o, c, n: raw_stream.stream_dedup_exports(
