@@ -1,13 +1,11 @@
 """Quality rules: simple counts with fixed limits, and perplexity under an n-gram model of the corpus.
 
-The model is a modified Kneser-Ney model of character n-grams (Chen and
-Goodman 1998), counted over all texts of the table. Characters are reduced to
-``SYMBOLS`` symbols: letters without case, and classes of capitals, digits,
-white space and signs. That keeps what tells running text from tables, shouting,
-repetition and strings of signs, in any language, and it bounds the model: there
-are at most SYMBOLS ** ORDER n-grams, however large the corpus. Tasks count
-their own texts, Spark adds the counts up, and the model goes to the workers as
-sorted arrays of packed n-grams, found by binary search.
+The model is a modified Kneser-Ney model of n-grams of four characters (Chen and
+Goodman 1998), counted over all texts of the table. Every character stands for
+itself, in any script, so the model grows with the corpus: its probabilities are
+joined and grouped by Spark. Tasks get the commonest n-grams, which make up
+nearly all of most texts, and score them on the spot. The others are joined with
+the model, so every n-gram counts with its own probability.
 
 Each language has its own band of perplexity around its median. Documents above
 it are unlike the language's other texts, documents below it repeat themselves.
@@ -15,21 +13,24 @@ it are unlike the language's other texts, documents below it repeat themselves.
 
 from __future__ import annotations
 
-import unicodedata
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubstar.llm.batches import slices, text_column
-from hubstar.session import materialize
+from hubstar.session import materialize, numbered
 
-SYMBOLS, ORDER = 48, 4
+ORDER = 4
+
+#: The most n-grams that are sent to all tasks; texts meet the others in a join.
+COMMON = 1_000_000
+
+#: The largest range of numbers that is ranked with a table rather than by sorting.
+TABLE = 1 << 24
 
 #: Signs that are counted, and that mark up or pad text rather than punctuate it.
 SIGNS = "#*$%&|<>"
@@ -37,127 +38,96 @@ SIGNS = "#*$%&|<>"
 #: Half the width of a band, in standard deviations of the language's log perplexity, which count as ``LEAST`` at least.
 WIDTH, LEAST = 5.0, 0.02
 
-_LINE = 2
-
-
-@cache
-def _symbols() -> np.ndarray:
-    """The symbol of each code point."""
-    out = np.ones(0x110000, np.uint8)
-    for code in range(0x3000):
-        char = chr(code)
-        kind = unicodedata.category(char)
-        if char == "\n":
-            out[code] = _LINE
-        elif char.isspace():
-            out[code] = 3
-        elif "a" <= char <= "z":
-            out[code] = 10 + code - ord("a")
-        elif char in SIGNS:
-            out[code] = 43 + code % 5
-        elif kind == "Ll":
-            out[code] = 36 + code % 7
-        elif kind in ("Lu", "Lt"):
-            out[code] = 4
-        elif kind[0] == "N":
-            out[code] = 5
-        elif char in ".,":
-            out[code] = 6
-        elif char in "!?":
-            out[code] = 7
-        elif char in "'\"-:;()":
-            out[code] = 8
-        elif kind[0] in "PS":
-            out[code] = 9
-    # Scripts beyond, such as Chinese, Japanese and Korean, by residues of their many characters.
-    out[0x3000:] = 36 + np.arange(0x3000, len(out)) % 7
-    out[[0x3000, 0x3001, 0x3002, 0xff0c, 0xff01, 0xff1f]] = 3, 6, 6, 6, 7, 7
-    return out
-
-
-def ngrams(text: str, order: int = ORDER) -> np.ndarray:
-    """One packed n-gram for each character: its symbol as the lowest digit, after those before it.
+
+def _places(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the place of each value among them. All are below ``size``."""
+    if size > TABLE:
+        return np.unique(values, return_inverse=True)
+    table = np.zeros(size, np.int32)
+    table[values] = 1
+    distinct = np.flatnonzero(table)
+    table[distinct] = np.arange(len(distinct))
+    return distinct, table[values].astype(np.int64)
+
+
+def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of the texts, and for each character the place of the n-gram that it ends.
 
     A text begins as if after line feeds.
     """
-    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    symbols = np.concatenate([np.full(order - 1, _LINE), _symbols()[codes]]).astype(np.int32)
-    packed = np.zeros(len(codes), np.int32)
-    for i in range(order):
-        packed = packed * SYMBOLS + symbols[i:i + len(codes)]
-    return packed
+    lead = "\n" * (ORDER - 1)
+    codes = np.frombuffer("".join(lead + t for t in texts).encode("utf-32-le", "replace"), np.uint32)
+    within = np.ones(len(codes) - len(lead), bool)
+    ends = np.cumsum([len(t) + len(lead) for t in texts])[:-1]
+    for i in range(1, ORDER):
+        within[ends - i] = False
+    # Characters, pairs and pairs of pairs are numbered in turn, so that the numbers stay small.
+    chars, at = _places(codes, 0x110000)
+    pairs, at = _places(at[:-1] * len(chars) + at[1:], len(chars) ** 2)
+    found, at = _places((at[:-2] * len(pairs) + at[2:])[within], len(pairs) ** 2)
+    halves = pairs[np.stack(np.divmod(found, len(pairs)), 1)]
+    points = chars[np.stack(np.divmod(halves, len(chars)), 2)].reshape(-1, ORDER)
+    return points.astype("<u4").view(f"<U{ORDER}").ravel(), at
+
+
+def _strings(grams: np.ndarray) -> pa.Array:
+    """The n-grams as Arrow strings of full length, also where they end in null characters."""
+    joined = grams.tobytes().decode("utf-32-le")
+    return pa.array([joined[i:i + ORDER] for i in range(0, len(joined), ORDER)], pa.string())
 
 
 def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(ngram, n) over all texts. A task sends each n-gram once, so the shuffle is small."""
+    """(gram, n) over all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS ** ORDER, np.int64)
         for batch in slices(batches):
-            found = [ngrams(t) for t in batch.column("text").to_pylist()]
-            total += np.bincount(np.concatenate(found), minlength=len(total))
-        seen = np.flatnonzero(total)
-        for i in range(0, len(seen), 100_000):
-            part = seen[i:i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], ["ngram", "n"])
-
-    return docs.select(text_column(docs, text).alias("text")).mapInArrow(run, "ngram int, n long").groupBy(
-        "ngram").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class Model:
-    """For each order from 1: sorted n-grams with their log probabilities; and sorted contexts with their back-off weights."""
-
-    ngrams: list[np.ndarray]
-    logs: list[np.ndarray]
-    contexts: list[np.ndarray]
-    backoffs: list[np.ndarray]
-
-    def score(self, packed: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Natural log of the probability of each n-gram's last symbol after the others."""
-        if order == 0:
-            return np.full(len(packed), -np.log(SYMBOLS))
-        out, found = _look_up(self.ngrams[order - 1], self.logs[order - 1], packed)
-        if not found.all():
-            rest = packed[~found]
-            weight, known = _look_up(self.contexts[order - 1], self.backoffs[order - 1], rest // SYMBOLS)
-            out[~found] = np.where(known, weight, 0.0) + self.score(rest % SYMBOLS ** (order - 1), order - 1)
-        return out
-
+            grams, at = ngrams(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([_strings(grams), pa.array(np.bincount(at, minlength=len(grams)))], ["gram", "n"])
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(keys):
-        return np.zeros(len(wanted)), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return values[at].astype(np.float64), keys[at] == wanted
+    return docs.select(text_column(docs, text).alias("text")).mapInArrow(run, "gram string, n long").groupBy(
+        "gram").agg(F.sum("n").alias("n"))
 
 
-def kneser_ney(ngram: np.ndarray, count: np.ndarray) -> Model:
-    """The modified Kneser-Ney model from the counts of the highest order.
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """(gram, n, log): the natural log of the probability of each n-gram's last character after the others.
 
-    Lower orders count in how many contexts an n-gram occurs. Each order takes
+    Lower orders count after how many characters an n-gram occurs. Each order takes
     three discounts, for counts of one, two and more, from its own counts.
     """
-    orders = [(ngram.astype(np.int64), count.astype(np.float64))]
+    orders = [counts.select("gram", "n")]
     for order in range(ORDER - 1, 0, -1):
-        shorter, contexts = np.unique(orders[0][0] % SYMBOLS ** order, return_counts=True)
-        orders.insert(0, (shorter, contexts.astype(np.float64)))
-    model = Model([], [], [], [])
-    for order, (keys, n) in enumerate(orders, 1):
-        place = np.argsort(keys)
-        keys, n = keys[place], n[place]
-        of = [max(1.0, float((n == i).sum())) for i in (1, 2, 3, 4)]
+        orders.insert(0, orders[0].groupBy(F.substring("gram", 2, order).alias("gram")).agg(F.count("*").alias("n")))
+    few = [F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]
+    totals = [x.agg(F.count("*").alias("all"), *few).first() for x in orders]
+    lower = None
+    for order, (grams, (size, *of)) in enumerate(zip(orders, totals, strict=True), 1):
+        of = [max(1, x) for x in of]
         y = of[0] / (of[0] + 2 * of[1])
-        cut = np.clip([i - (i + 1) * y * of[i] / of[i - 1] for i in (1, 2, 3)], 0.1, [0.9, 1.8, 2.7])
-        taken = np.minimum(cut[np.minimum(n, 3).astype(int) - 1], n)
-        contexts, at = np.unique(keys // SYMBOLS, return_inverse=True)
-        total, left = np.bincount(at, n), np.bincount(at, taken)
-        lower = np.exp(model.score(keys % SYMBOLS ** (order - 1), order - 1))
-        model.ngrams.append(keys.astype(np.int32))
-        model.logs.append(np.log((n - taken + left[at] * lower) / total[at]).astype(np.float32))
-        model.contexts.append(contexts.astype(np.int32))
-        model.backoffs.append(np.log(left / total).astype(np.float32))
-    return model
+        cut = np.clip([i - (i + 1) * y * of[i] / of[i - 1] for i in (1, 2, 3)], 0.1, [0.9, 1.8, 2.7]).tolist()
+        taken = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
+        context = Window.partitionBy(F.substring("gram", 1, order - 1))
+        grams = grams.select("gram", "n", (F.col("n") - taken).alias("own"), F.sum("n").over(context).alias("total"),
+                             F.sum(taken).over(context).alias("left"), F.substring("gram", 2, order - 1).alias("shorter"))
+        if lower is None:
+            grams = grams.withColumn("p", F.lit(1 / max(1, size)))
+        else:
+            grams = grams.join(lower.select(F.col("gram").alias("shorter"), "p"), "shorter")
+        lower = grams.select("gram", "n", ((F.col("own") + F.col("left") * F.col("p")) / F.col("total")).alias("p"))
+    return lower.select("gram", "n", F.log("p").cast("float").alias("log"))
+
+
+def common_ngrams(model: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams above some count, ``most`` at most, in order, with their logs."""
+    least, held = 64, 0
+    sizes = model.groupBy(F.length(F.bin("n")).alias("bits")).count()  # one row for each power of two
+    for bits, size in sorted(sizes.collect(), reverse=True):
+        held += size
+        if held > most:
+            break
+        least = bits
+    found = model.where(F.length(F.bin("n")) >= least).select("gram", "log").toArrow()
+    grams = np.frombuffer("".join(found.column("gram").to_pylist()).encode("utf-32-le"), f"<U{ORDER}")
+    place = np.argsort(grams)
+    return grams[place], found.column("log").to_numpy()[place]
 
 
 def text_counts(text: str) -> tuple[int, int, int, int, int]:
@@ -182,7 +152,7 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
     return len(words), len(text) - spaces, sum(map(text.count, SIGNS)), len(lines) - len(set(lines)), repeated
 
 
-def score_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+def score_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", common: int = COMMON) -> DataFrame:
     """For every row of ``docs``: key, the counts of ``text_counts``, base_failed, log_perplexity, its band, and kept.
 
     base_failed: fewer than 50 words, or over half of them in repeated windows.
@@ -190,27 +160,41 @@ def score_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     none. kept: the row passes the base rules and lies in its language's band;
     the bounds belong to the band. A null text counts as an empty one, a null
     language as one of its own. Keys may repeat. An empty table gives no rows.
+    ``common`` bounds what tasks hold of the model and does not change the result.
     """
-    counts = count_ngrams(docs, text).toArrow()  # at most SYMBOLS ** ORDER rows
-    model = docs.sparkSession.sparkContext.broadcast(
-        kneser_ney(np.asarray(counts.column("ngram")), np.asarray(counts.column("n"))))
+    model = materialize(kneser_ney(materialize(count_ngrams(docs, text), "character-ngrams")), "character-model")
+    known = docs.sparkSession.sparkContext.broadcast(common_ngrams(model, common))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_logs = known.value
         for batch in slices(batches):
             texts = batch.column("text").to_pylist()
             facts = zip(*map(text_counts, texts), strict=True)
-            logs = [-float(model.value.score(ngrams(t)).mean()) if t else None for t in texts]
+            grams, at = ngrams(texts)
+            logs = np.full(len(grams), np.nan)
+            if len(held):
+                place = np.minimum(np.searchsorted(held, grams), len(held) - 1)
+                logs = np.where(held[place] == grams, held_logs[place], np.nan)
+            sizes = [len(t) for t in texts]
+            row, logs = np.repeat(np.arange(len(texts)), sizes), logs[at]
+            rare = np.isnan(logs)
+            ends = np.cumsum(np.bincount(row[rare], minlength=len(texts)))
+            others, which = _places(at[rare], len(grams))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("lang"), *(pa.array(f, pa.int64()) for f in facts),
-                 pa.array(logs, pa.float64())], names)
+                [batch.column("key"), batch.column("lang"), *(pa.array(f, pa.int64()) for f in facts), pa.array(sizes, pa.int64()),
+                 pa.array(np.bincount(row, np.where(rare, 0.0, logs), len(texts))),
+                 pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), _strings(grams[others]).take(pa.array(which)))], names)
 
-    names = ["key", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"]
+    names = ["key", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "size", "common", "rare"]
     rows = docs.select(docs[key].alias("key"), F.coalesce(docs[lang].cast("string"), F.lit("")).alias("lang"),
                        text_column(docs, text).alias("text"))
     scored = rows.mapInArrow(run, f"key {docs.schema[key].dataType.simpleString()}, lang string, n_words long, word_chars long, n_symbols long, "
-                                  "n_dup_lines long, n_repeat_words long, log_perplexity double")
+                                  "n_dup_lines long, n_repeat_words long, size long, common double, rare array<string>")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    scored = materialize(scored.withColumn("base_failed", failed), "quality-scores")
+    scored = numbered(scored.withColumn("base_failed", failed), "row")
+    others = scored.select("row", F.explode("rare").alias("gram")).join(model, "gram").groupBy("row").agg(F.sum("log").alias("others"))
+    mean = -(F.col("common") + F.coalesce("others", F.lit(0.0))) / F.nullif("size", F.lit(0))
+    scored = scored.drop("rare").join(others, "row", "left").withColumn("log_perplexity", mean)
     # The outer fifths are left out of the estimate: junk lies there.
     cut = F.percentile_approx("log_perplexity", F.array(F.lit(0.2), F.lit(0.5), F.lit(0.8)), F.lit(10_000))
     bands = scored.where("NOT base_failed").groupBy("lang").agg(cut.alias("q"))

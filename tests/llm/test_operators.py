@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -176,12 +177,57 @@ def test_quality_counts(docs, empty):
     assert quality.score_quality(empty).count() == 0
 
 
-def test_model_probabilities_sum_to_one():
-    grams, counts = np.unique(quality.ngrams("the cat sat on the mat, the cat ran."), return_counts=True)
-    model = quality.kneser_ney(grams, counts)
-    context = int(grams[5]) // quality.SYMBOLS
-    after = context * quality.SYMBOLS + np.arange(quality.SYMBOLS, dtype=np.int32)
-    assert np.exp(model.score(after)).sum() == pytest.approx(1, abs=1e-4)
+def plain_probability(text: str):
+    """The probability of an n-gram's last character under the modified Kneser-Ney model of one text, in plain Python."""
+    padded = "\n\n\n" + text
+    counts = {4: Counter(padded[i:i + 4] for i in range(len(text)))}
+    for order in (3, 2, 1):
+        counts[order] = Counter(gram[1:] for gram in counts[order + 1])
+
+    def cut(order: int, n: int) -> float:
+        of = [max(1, list(counts[order].values()).count(i)) for i in (1, 2, 3, 4)]
+        i = min(n, 3)
+        return min(max(i - (i + 1) * of[0] / (of[0] + 2 * of[1]) * of[i] / of[i - 1], 0.1), 0.9 * i)
+
+    def probability(gram: str) -> float:
+        if not gram:
+            return 1 / len(counts[1])
+        after = {g: n for g, n in counts[len(gram)].items() if g[:-1] == gram[:-1]}
+        if not after:
+            return probability(gram[1:])
+        own = after[gram] - cut(len(gram), after[gram]) if gram in after else 0
+        left = sum(cut(len(gram), n) for n in after.values())
+        return (own + left * probability(gram[1:])) / sum(after.values())
+    return probability
+
+
+def test_model_probabilities_sum_to_one(spark):
+    text = "the cat sat on the mat, the cat ran."
+    model = quality.kneser_ney(quality.count_ngrams(spark.createDataFrame([(text,)], "text string"))).collect()
+    probability = plain_probability(text)
+    for context in {r["gram"][:-1] for r in model}:
+        assert sum(probability(context + c) for c in set(text)) == pytest.approx(1, abs=1e-4)
+    assert {r["gram"]: r["log"] for r in model} == {
+        r["gram"]: pytest.approx(np.log(probability(r["gram"])), abs=1e-4) for r in model}
+    assert sum(r["n"] for r in model) == len(text)
+
+
+def test_every_character_counts_as_itself(spark):
+    usual, odd = "大雨之后河水上涨 THE RIVER ROSE AFTER RAIN ", "犬兩乙後何氷土張 QXZ JVKWQ ZXQJ VWKXZ JQXV "  # both are made up
+    texts = [usual * 3] * 9 + [odd * 3, "", None, "\0a\0\0\0", "".join(map(chr, range(0x4e00, 0x6e00)))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit("zh"))
+    got = {r["doc_id"]: r["log_perplexity"] for r in quality.score_quality(docs).collect()}
+    assert got[9] > got[0] + 0.5 and got[10] is None and got[11] is None and len(got) == len(texts)
+    for common in (0, 50):  # the rest of the model is joined
+        assert {r["doc_id"]: r["log_perplexity"] for r in quality.score_quality(docs, common=common).collect()} == {
+            i: x if x is None else pytest.approx(x, abs=1e-9) for i, x in got.items()}
+
+
+def test_ngrams_of_several_texts():
+    texts = ["abab", "", "b\0\0", "".join(map(chr, range(0x4e00, 0x6e00)))]
+    grams, at = quality.ngrams(texts)
+    padded = ["\n\n\n" + t for t in texts]
+    assert [str(g).ljust(4, "\0") for g in grams[at]] == [t[i:i + 4] for t in padded for i in range(len(t) - 3)]
 
 
 def test_licenses(docs):
