@@ -22,13 +22,13 @@ def text_column(docs: DataFrame, text: str = "text") -> Column:
     return F.coalesce(docs[text].cast("string"), F.lit(""))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches of about ``SLICE_BYTES`` of text, one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches of about ``most`` bytes of text, one row at least."""
     for batch in batches:
         first, size = 0, 0
         for row, n in enumerate(pc.binary_length(batch.column(text)).to_pylist()):
             size += n or 0
-            if size >= SLICE_BYTES:
+            if size >= most:
                 yield batch.slice(first, row + 1 - first)
                 first, size = row + 1, 0
         if first < batch.num_rows:

@@ -29,6 +29,9 @@ ORDER = 4
 #: The most n-grams that are sent to all tasks; texts meet the others in a join.
 COMMON = 1_000_000
 
+#: Bytes of text whose n-grams are found at once: less than usual, as every character takes several numbers meanwhile.
+SLICE = 1 << 20
+
 #: The largest range of numbers that is ranked with a table rather than by sorting.
 TABLE = 1 << 24
 
@@ -42,12 +45,21 @@ WIDTH, LEAST = 5.0, 0.02
 def _places(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order, and the place of each value among them. All are below ``size``."""
     if size > TABLE:
-        return np.unique(values, return_inverse=True)
+        distinct, places = np.unique(values, return_inverse=True)
+        return distinct, places.astype(np.int32)
     table = np.zeros(size, np.int32)
     table[values] = 1
     distinct = np.flatnonzero(table)
     table[distinct] = np.arange(len(distinct))
-    return distinct, table[values].astype(np.int64)
+    return distinct, table[values]
+
+
+def _pairs(at: np.ndarray, gap: int, size: int) -> np.ndarray:
+    """One number for each place, below ``size``, and the place ``gap`` after it."""
+    out = at[:-gap].astype(np.int32 if size ** 2 <= TABLE else np.int64)
+    out *= size
+    out += at[gap:]
+    return out
 
 
 def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -63,8 +75,8 @@ def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         within[ends - i] = False
     # Characters, pairs and pairs of pairs are numbered in turn, so that the numbers stay small.
     chars, at = _places(codes, 0x110000)
-    pairs, at = _places(at[:-1] * len(chars) + at[1:], len(chars) ** 2)
-    found, at = _places((at[:-2] * len(pairs) + at[2:])[within], len(pairs) ** 2)
+    pairs, at = _places(_pairs(at, 1, len(chars)), len(chars) ** 2)
+    found, at = _places(_pairs(at, 2, len(pairs))[within], len(pairs) ** 2)
     halves = pairs[np.stack(np.divmod(found, len(pairs)), 1)]
     points = chars[np.stack(np.divmod(halves, len(chars)), 2)].reshape(-1, ORDER)
     return points.astype("<u4").view(f"<U{ORDER}").ravel(), at
@@ -79,7 +91,7 @@ def _strings(grams: np.ndarray) -> pa.Array:
 def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
     """(gram, n) over all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE):
             grams, at = ngrams(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([_strings(grams), pa.array(np.bincount(at, minlength=len(grams)))], ["gram", "n"])
 
@@ -167,7 +179,7 @@ def score_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_logs = known.value
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE):
             texts = batch.column("text").to_pylist()
             facts = zip(*map(text_counts, texts), strict=True)
             grams, at = ngrams(texts)
@@ -175,15 +187,17 @@ def score_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
             if len(held):
                 place = np.minimum(np.searchsorted(held, grams), len(held) - 1)
                 logs = np.where(held[place] == grams, held_logs[place], np.nan)
-            sizes = [len(t) for t in texts]
-            row, logs = np.repeat(np.arange(len(texts)), sizes), logs[at]
-            rare = np.isnan(logs)
-            ends = np.cumsum(np.bincount(row[rare], minlength=len(texts)))
-            others, which = _places(at[rare], len(grams))
+            sizes, sums, rare = [len(t) for t in texts], [], []
+            for own in np.split(at, np.cumsum(sizes)[:-1]):
+                found = logs[own]
+                sums.append(np.nansum(found, dtype=np.float64))
+                rare.append(own[np.isnan(found)])
+            others, which = _places(np.concatenate(rare), len(grams))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("lang"), *(pa.array(f, pa.int64()) for f in facts), pa.array(sizes, pa.int64()),
-                 pa.array(np.bincount(row, np.where(rare, 0.0, logs), len(texts))),
-                 pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), _strings(grams[others]).take(pa.array(which)))], names)
+                 pa.array(sums, pa.float64()),
+                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rare)]), pa.int32()),
+                                          _strings(grams[others]).take(pa.array(which)))], names)
 
     names = ["key", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "size", "common", "rare"]
     rows = docs.select(docs[key].alias("key"), F.coalesce(docs[lang].cast("string"), F.lit("")).alias("lang"),

@@ -6,6 +6,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pytest
@@ -223,6 +224,15 @@ def test_every_character_counts_as_itself(spark):
             i: x if x is None else pytest.approx(x, abs=1e-9) for i, x in got.items()}
 
 
+def test_documents_of_random_capitals_go(spark):
+    rng = Random(5)
+    texts = [" ".join(rng.choices("RIVER RAIN STONE ROSE AFTER LATE NEAR TREE ALSO THERE".split(), k=80)) for _ in range(60)]
+    made_up = re.sub("[A-Z]", lambda _: rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), texts[0])  # gibberish in words of usual length
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*texts, made_up])], "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in quality.drop_low_quality(docs).collect()}
+    assert 60 not in kept and len(kept) > 50
+
+
 def test_ngrams_of_several_texts():
     texts = ["abab", "", "b\0\0", "".join(map(chr, range(0x4e00, 0x6e00)))]
     grams, at = quality.ngrams(texts)
