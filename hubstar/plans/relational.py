build_relational_warehouse: compare tied copies once for all tables

Symptom: Five of the twelve tables each read all whole PR records again, to choose among copies that tie for the latest.
Evidence: On 10,637 PR rows, building the tables read 325,050 rows. On 107,318 PR rows, each of the five also shuffled 224 MB.
Fix: The latest PRs and issues are written once as narrow tables, and the entity and link tables read from those.
Effect: at 1 GB of input CPU 997 -> 730 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 2.12 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4982 -> 2150 s, shuffle 71.04 -> 17.14 GB, spill 0.00 -> 0.00 GB, read 28.78 -> 12.70 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1112 -> 881 s, shuffle 0.82 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 2.61 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -23,7 +23,7 @@ from hubstar.functions.timestamps import parse_utc
 from hubstar.operators.latest import latest_per_key
 from hubstar.plans import warehouse
 from hubstar.plans.current import issue_facts, latest_facts, pr_facts
-from hubstar.session import working_tables
+from hubstar.session import materialize, working_tables
 from hubstar.sinks import snapshot
 from hubstar.sources.locations import check_location
 
@@ -88,10 +88,12 @@ def _links(records: DataFrame, ids: str, left: str, right: str) -> DataFrame:
 
 
 def relational_tables(prs: DataFrame, issues: DataFrame) -> dict[str, DataFrame]:
-    """The twelve tables; the latest copies behind most of them are computed once."""
+    """The twelve tables. The latest copies behind most of them are written once and read from there:
+    where copies tie, choosing one compares whole records."""
     pr = latest_facts(prs, **pr_facts(), author_id=F.col("user.id"), repository_id=F.col("base.repo.id"),
                       assignee_ids=F.col("assignees.id"), reviewer_ids=F.col("requested_reviewers.id"))
     issue = latest_facts(issues, **issue_facts(), author_id=F.col("user.id"), assignee_ids=F.col("assignees.id"))
+    pr, issue = materialize(pr, "latest-pull-requests"), materialize(issue, "latest-issues")
     linked = issue.select(F.col("id").alias("issue_id"), F.col("pull_request_url").alias("url")).where("issue_id IS NOT NULL")
     pr_issues = pr.select(F.col("id").alias("pull_request_id"), "url").where("pull_request_id IS NOT NULL").join(linked, "url")
     return {

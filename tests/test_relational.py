@@ -10,7 +10,9 @@ import pytest
 
 from hubstar import schemas
 from hubstar.plans import current, redelivery, relational, trends, warehouse
+from hubstar.session import working_tables
 from tests import brute
+from tests.builders import issue, issues_frame, label, prs_frame, pull_request
 from tests.rawjson import classify_payload
 
 
@@ -108,6 +110,15 @@ def test_relational_warehouse(spark, tables, rows, tmp_path):
             assert len(known) == len(set(known)) and {r[column] for r in written[name].collect()} <= set(known)
 
 
+def test_tied_copies_are_compared_once_for_all_tables(spark):
+    prs = prs_frame(spark, [pull_request(1, [label(1, "a")]), pull_request(1, [label(2, "b")])])
+    with working_tables(spark):
+        found = relational.relational_tables(prs, issues_frame(spark, [issue(5, pr_id=1)]))
+        assert [tuple(r) for r in found["pull_request_labels"].collect()] == [(1, 2)]
+        for name in ("pull_requests", "pull_request_labels", "pull_request_assignees", "pull_request_reviewers"):
+            assert "Aggregate" not in found[name]._jdf.queryExecution().executedPlan().toString(), name
+
+
 def test_label_usage_adds_up(tables, rows):
     want = Counter()
     for r in latest(rows[0]).values():
