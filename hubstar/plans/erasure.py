erase_users: count landed lines by their ids, look at fewer places in texts

Symptom: Erasing people reads all fields of the landed lines again only to count them, and is slow on texts.
Evidence: Over 123,175 PRs, cleaning and writing them took 332 of the query's 598 CPU seconds; counting 30,509 lines took 8.
Fix: The count reads one id per record. The login pattern looks at the first letter before it looks at what stands before it.
Effect: at 1 GB of input CPU 3209 -> 2443 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.35 GB, longest task 148 -> 102 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 15822 -> 10486 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.30 -> 20.17 GB, longest task 201 -> 118 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2834 -> 2612 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.35 GB, longest task 118 -> 128 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -60,8 +60,11 @@ class Request:
             found |= set(map(tuple, users.where(F.col("id").isin(list(self.place)) & (F.col("login") != "")).distinct().collect()))
         for user, login in sorted(found, key=lambda x: self.place[x[0]]):
             self.aliases.setdefault(login.translate(str.maketrans(ascii_uppercase, ascii_lowercase)), self.alias(user))
-        names = "|".join(re.sub(r"([^\w])", r"\\\1", x) for x in sorted(self.aliases, key=lambda x: (-len(x), x)))
-        self.pattern = F.lit(f"(?<!{_IN_NAME})(?i:{names})(?!{_IN_NAME})")
+        escaped = lambda x: re.sub(r"([^\w])", r"\\\1", x)
+        names = "|".join(escaped(x) for x in sorted(self.aliases, key=lambda x: (-len(x), x)))
+        # Most places in a text fail on the first letter, which is quicker to look at than what stands before it.
+        first = "".join(escaped(c) for c in sorted({c for x in self.aliases for c in x[0] + x[0].upper()}))
+        self.pattern = F.lit(f"(?=[{first}])(?<!{_IN_NAME})(?i:{names})(?!{_IN_NAME})")
 
     def alias(self, user: int) -> str:
         return f"ghost-{self.place[user]}"

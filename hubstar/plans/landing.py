@@ -127,8 +127,8 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
 
 
 def landing_counts(classified: DataFrame) -> DataFrame:
-    """(entity, outcome, n): records landed and lines quarantined per entity."""
-    landed = F.coalesce(F.size("pr_records"), F.lit(0)) + F.coalesce(F.size("issue_records"), F.lit(0))
+    """(entity, outcome, n): records landed and lines quarantined per entity. Of the records only the ids are read."""
+    landed = F.coalesce(F.size("pr_records.id"), F.lit(0)) + F.coalesce(F.size("issue_records.id"), F.lit(0))
     rows = classified.select(
         "entity",
         F.when(F.col("reason").isNull(), "landed").otherwise("quarantined").alias("outcome"),

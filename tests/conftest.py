@@ -23,6 +23,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="hubstar-tests-")
     session = build_session("hubstar-tests", master="local[4]", conf={
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "10000",  # plans show whole paths and schemas
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
     })

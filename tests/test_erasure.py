@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from hubstar import schemas
 from hubstar.plans import erasure
@@ -74,6 +75,16 @@ def test_made_records(spark, tmp_path):
         erasure.erase_users(prs, issues, str(tmp_path / "c"), [])
 
 
+def test_logins_that_begin_with_a_sign(spark):
+    # Invented logins, with characters that mean something in a pattern.
+    logins = ["]x", "^y", "-z", "Éa", "&&b", "9"]
+    users = spark.createDataFrame([((i, x),) for i, x in enumerate(logins, 1)], "user struct<id:bigint,login:string>")
+    request = erasure.Request(range(1, 7), [users])
+    texts = users.select(F.concat(F.lit("by "), F.upper("user.login"), F.lit(", not q"), "user.login", F.lit("q")).alias("t"))
+    assert [r[0] for r in texts.select(request.clean_text(F.col("t"))).collect()] == [
+        f"by ghost-{i}, not q{x}q" for i, x in enumerate(logins, 1)]
+
+
 def test_exports(spark, odd, tmp_path):
     prs, issues = (spark.read.schema(s).parquet(f"{odd}/{t}.parquet") for t, s in (
         ("pull_requests", schemas.pull_request_schema()), ("issues", schemas.issue_schema())))
