@@ -42,10 +42,15 @@ def initial_state(prs: DataFrame, issues: DataFrame) -> State:
 
 
 def merged_state(state: State, landed_prs: DataFrame, landed_issues: DataFrame) -> State:
-    """``state`` with the landed records merged in; records without id are ignored."""
+    """``state`` with the landed records merged in; records without id are ignored.
+
+    Repeated lines are settled among the landed records. With one copy per id
+    on both sides, the large state is compared whole only where a line is
+    merged again.
+    """
     landed_prs, landed_issues = (df.where(F.col("id").isNotNull()) for df in (landed_prs, landed_issues))
     merged = lambda name, entity, landed: landing.current_rows(
-        state[name].unionByName(landing.raw_candidates(landed, entity)), entity)
+        state[name].unionByName(landing.current_rows(landing.raw_candidates(landed, entity), entity)), entity)
     return {
         "pull_requests": merged("pull_requests", "pull_request", landed_prs),
         "issues": merged("issues", "issue", landed_issues),

@@ -78,6 +78,21 @@ def test_refresh_needs_a_complete_earlier_base(spark, tmp_path):
     assert sorted(map(tuple, got)) == [("labels", 1, 1, 1), ("milestones", 0, 0, 0), ("pr_issues", 2, 1, 0)]
 
 
+def test_a_merge_reads_the_large_state_whole_only_once(spark, tmp_path):
+    line = {"id": 1, "url": "u", "labels": [{"id": 1, "name": "Bug"}], "updated_at": "2025-01-01T00:00:00Z"}
+    sent = [("f", 1, "pull_request", dt.datetime(2025, 1, 2), json.dumps(line))]
+    raw = spark.createDataFrame(sent * 2, "file_path string, line_no long, entity string, received_at timestamp, payload string")
+    root, landed_dir = str(tmp_path / "w"), str(tmp_path / "landed")
+    refresh.start_warehouse(prs_frame(spark, [pull_request(1, [], updated_at="2024-01-01T00:00:00Z"), pull_request(2, [])]),
+                            issues_frame(spark, [issue(5, pr_id=1)]), root, "2025-01-01")
+    landing.land_raw_exports(raw, landed_dir)
+    landed = landing.read_landed(spark, landed_dir)
+    merged = refresh.merged_state(refresh.read_state(spark, root, "2025-01-01"), landed["pull_requests"], landed["issues"])
+    assert sorted((r["id"], r["source"]) for r in merged["pull_requests"].collect()) == [(1, "raw"), (2, "export")]
+    plan = merged["pull_requests"]._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("2025-01-01/state/pull_requests") == 1
+
+
 def tables_up_to(prs, issues, date: str) -> dict[str, Counter]:
     """The batch job's tables from the copies updated on or before a date."""
     known = lambda df: df.where(F.to_date(F.try_to_timestamp("updated_at")) <= F.lit(date))

@@ -11,6 +11,7 @@ Plus an issue with no PR link and one linked to an absent PR.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from hubstar.operators.joins import balanced_left_join
 from hubstar.plans import warehouse as wh
@@ -92,7 +93,6 @@ def test_dimension_latest_and_conflicts(case):
 
 
 def test_timestamps_parse_strictly(spark):
-    from pyspark.sql import functions as F
     from hubstar.functions.timestamps import parse_utc
     values = ["2024-01-31T09:00:00Z", "2024-01-31T09:00:00.5Z", "2024-01-31T09:00:00.1234567Z",
               "0000-00-00T00:00:00Z", "2024-02-30T00:00:00Z", "2024-01-31 09:00:00Z",
@@ -119,3 +119,19 @@ def test_balanced_join_is_a_left_join(spark):
     got = balanced_left_join(left, right, "k", "j").collect()
     want = left.join(right, left["k"] == right["j"], "left").collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+
+
+def test_balanced_join_shuffles_the_left_side_once(spark):
+    key = lambda df, name: df.select(F.when(F.col("id") % 5 != 0, F.col("id") % 7).alias(name), "id")
+    left, right = key(spark.range(40), "k"), key(spark.range(4), "j").withColumnRenamed("id", "v")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        joined = balanced_left_join(left, right, "k", "j")
+        got = joined.collect()
+        want = left.join(right, left["k"] == right["j"], "left").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+    assert "ReusedExchange" in joined._jdf.queryExecution().executedPlan().toString()
